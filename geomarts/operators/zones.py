@@ -43,7 +43,12 @@ def _week_month_sums(buckets: DataFrame, names: list[str], prefixes=("week", "mo
 
 def zone_event_counts(located: DataFrame) -> DataFrame:
     """Messages, reactions and subscriptions per zone for the whole week and the month of each bucket."""
-    return _week_month_sums(bucket_counts(located), list(KINDS))
+    return zone_event_counts_from_buckets(bucket_counts(located))
+
+
+def zone_event_counts_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Week and month sums over per-(zone, month, week) counts ``n_message, n_reaction, n_subscription``."""
+    return _week_month_sums(buckets, list(KINDS))
 
 
 def user_registrations(located: DataFrame) -> DataFrame:

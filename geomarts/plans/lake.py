@@ -40,14 +40,16 @@ class Lake:
         """Flattened rows with exact copies once."""
         return distinct_flat_events(self.raw(), **kw)
 
-    def zone_frame(self) -> DataFrame:
+    def raw_zones(self) -> DataFrame:
         path = self.zones_path
-        raw = read_zone_csv(self.spark, path) if path.endswith(".csv") else read_zone_parquet(self.spark, path)
-        return load_zones(raw)
+        return read_zone_csv(self.spark, path) if path.endswith(".csv") else read_zone_parquet(self.spark, path)
+
+    def zone_frame(self) -> DataFrame:
+        return load_zones(self.raw_zones())
 
     @cached_property
     def zones(self) -> ZoneCatalog:
-        return ZoneCatalog.from_frame(self.zone_frame())
+        return ZoneCatalog.load(self.raw_zones())
 
     def located(self, with_timezone: bool = False) -> DataFrame:
         """Distinct rows with a position, flattened, with nearest zone and distance."""

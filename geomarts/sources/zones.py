@@ -8,6 +8,7 @@ stage: no join, no shuffle of events.
 
 from __future__ import annotations
 
+import math
 import zoneinfo
 from dataclasses import dataclass
 
@@ -88,22 +89,35 @@ def typed_zones(raw: DataFrame) -> DataFrame:
     return typed.withColumn("problem", problem)
 
 
+def _validated_rows(raw: DataFrame, max_zones: int = None) -> tuple[DataFrame, list]:
+    limit = MAX_ZONES if max_zones is None else max_zones
+    typed = typed_zones(raw)
+    rows = typed.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise InvalidZoneTable(
+            f"more than {limit} zones; nearest-zone search needs a spatial index at that size"
+        )
+    bad = [f"{r.raw_id!r}: {r.problem}" for r in rows if r.problem is not None]
+    if bad:
+        raise InvalidZoneTable("invalid zone rows: " + "; ".join(bad[:20]))
+    seen, repeated = set(), set()
+    for r in rows:
+        (repeated if r.zone_id in seen else seen).add(r.zone_id)
+    if repeated:
+        raise InvalidZoneTable("repeated zone ids: " + ", ".join(str(z) for z in sorted(repeated)[:20]))
+    return typed.select("zone_id", "city", "zone_lat", "zone_lon", "timezone"), rows
+
+
 def load_zones(raw: DataFrame) -> DataFrame:
     """Validated zones: ``zone_id INT, city, zone_lat, zone_lon DOUBLE, timezone``.
 
     Coordinates use a decimal comma.  The whole table is rejected
     (``InvalidZoneTable``) if an id is not an integer or repeats, a coordinate
     does not parse or is out of range, or a time zone is not a known IANA id,
-    because a single bad centre would silently misplace events.
+    because a single bad centre would silently misplace events.  The table is
+    a small dimension: it is checked in one bounded collect.
     """
-    typed = typed_zones(raw)
-    bad = typed.where(F.col("problem").isNotNull()).select("raw_id", "problem").limit(20).collect()
-    if bad:
-        raise InvalidZoneTable("invalid zone rows: " + "; ".join(f"{r.raw_id!r}: {r.problem}" for r in bad))
-    repeated = typed.groupBy("zone_id").count().where(F.col("count") > 1).limit(20).collect()
-    if repeated:
-        raise InvalidZoneTable("repeated zone ids: " + ", ".join(str(r.zone_id) for r in repeated))
-    return typed.select("zone_id", "city", "zone_lat", "zone_lon", "timezone")
+    return _validated_rows(raw)[0]
 
 
 @dataclass(frozen=True)
@@ -125,6 +139,7 @@ class ZoneCatalog:
 
     @classmethod
     def from_frame(cls, zones: DataFrame, max_zones: int = MAX_ZONES) -> "ZoneCatalog":
+        """From an already validated zone frame (``load_zones`` output)."""
         rows = zones.select("zone_id", "city", "zone_lat", "zone_lon", "timezone").limit(max_zones + 1).collect()
         if len(rows) > max_zones:
             raise InvalidZoneTable(
@@ -132,6 +147,12 @@ class ZoneCatalog:
             )
         return cls([Zone(*r) for r in rows])
 
+    @classmethod
+    def load(cls, raw: DataFrame, max_zones: int = MAX_ZONES) -> "ZoneCatalog":
+        """Validates a raw city table and compiles it, with a single bounded collect."""
+        _, rows = _validated_rows(raw, max_zones)
+        return cls([Zone(r.zone_id, r.city, r.zone_lat, r.zone_lon, r.timezone) for r in rows])
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """The zones as a small DataFrame, for joins by ``zone_id``."""
         return spark.createDataFrame(
@@ -139,17 +160,6 @@ class ZoneCatalog:
             "zone_id INT, city STRING, zone_lat DOUBLE, zone_lon DOUBLE, timezone STRING",
         )
 
-    def _candidates(self, lat: Column, lon: Column) -> list[Column]:
-        return [
-            F.struct(
-                haversine_km(lat, lon, F.lit(z.zone_lat), F.lit(z.zone_lon)).alias("distance_km"),
-                F.lit(z.zone_id).alias("zone_id"),
-                F.lit(z.city).alias("city"),
-                F.lit(z.timezone).alias("timezone"),
-            )
-            for z in self.zones
-        ]
-
     def _literal_array(self) -> Column:
         return F.array(
             *[
@@ -175,17 +185,64 @@ class ZoneCatalog:
             ),
         )
 
+    def _unit_vectors(self) -> list[tuple[float, float, float]]:
+        out = []
+        for z in self.zones:
+            p, lam = math.radians(z.zone_lat), math.radians(z.zone_lon)
+            out.append((math.cos(p) * math.cos(lam), math.cos(p) * math.sin(lam), math.sin(p)))
+        return out
+
+    def _zone_array(self) -> Column:
+        return F.array(
+            *[
+                F.struct(
+                    F.lit(z.zone_id).alias("zone_id"),
+                    F.lit(z.city).alias("city"),
+                    F.lit(z.timezone).alias("timezone"),
+                    F.lit(z.zone_lat).alias("zone_lat"),
+                    F.lit(z.zone_lon).alias("zone_lon"),
+                )
+                for z in self.zones
+            ]
+        )
+
+    def nearest_index(self, lat: Column, lon: Column) -> Column:
+        """0-based position (in zone-id order) of the zone nearest to the point.
+
+        Great-circle distance grows as the dot product of the two unit vectors
+        shrinks, so the search compares five multiply-adds per zone instead of
+        a full haversine; equal products go to the lower position, that is the
+        lower zone id.  The generated code stays small enough for the JIT.
+        """
+        p, lam = F.radians(lat), F.radians(lon)
+        x, y, zc = F.cos(p) * F.cos(lam), F.cos(p) * F.sin(lam), F.sin(p)
+        vecs = self._unit_vectors()
+        if len(vecs) <= INLINE_ZONE_LIMIT:
+            cands = [
+                F.struct((-(x * F.lit(ux) + y * F.lit(uy) + zc * F.lit(uz))).alias("k"), F.lit(i).alias("i"))
+                for i, (ux, uy, uz) in enumerate(vecs)
+            ]
+            return cands[0]["i"] if len(cands) == 1 else F.least(*cands)["i"]
+        table = F.array(*[F.array(F.lit(ux), F.lit(uy), F.lit(uz)) for ux, uy, uz in vecs])
+        scored = F.transform(
+            table, lambda v, i: F.struct((-(x * v[0] + y * v[1] + zc * v[2])).alias("k"), i.alias("i"))
+        )
+        return F.array_min(scored)["i"]
+
     def nearest(self, lat: Column, lon: Column) -> Column:
-        """Struct ``(distance_km, zone_id, city, timezone)`` of the nearest zone.
+        """Struct ``(distance_km, zone_id, city, timezone)`` of the nearest zone; positions must be non-NULL.
 
-        Struct ordering compares the distance first and the zone id second, so
-        equal distances go to the lower zone id.  Positions must be non-NULL.
+        ``distance_km`` is the haversine distance to the chosen centre.
+        Struct ordering (distance, then zone id) makes the minimum of several
+        such structs the nearest zone over all of their points.
         """
-        if len(self.zones) == 1:
-            return self._candidates(lat, lon)[0]
-        if len(self.zones) <= INLINE_ZONE_LIMIT:
-            return F.least(*self._candidates(lat, lon))
-        return F.array_min(self._scored_array(lat, lon))
+        zone = F.element_at(self._zone_array(), self.nearest_index(lat, lon) + 1)
+        return F.struct(
+            haversine_km(lat, lon, zone["zone_lat"], zone["zone_lon"]).alias("distance_km"),
+            zone["zone_id"].alias("zone_id"),
+            zone["city"].alias("city"),
+            zone["timezone"].alias("timezone"),
+        )
 
     def nearest_two(self, lat: Column, lon: Column) -> Column:
         """Array of the nearest and the second-nearest zone, in (distance, zone id) order.
@@ -196,9 +253,11 @@ class ZoneCatalog:
         return F.slice(F.sort_array(self._scored_array(lat, lon)), 1, 2)
 
     def scored(self, lat: Column, lon: Column) -> Column:
-        """All zones with their distance, in zone-id order."""
-        if len(self.zones) <= INLINE_ZONE_LIMIT:
-            return F.array(*self._candidates(lat, lon))
+        """All zones with their haversine distance, in zone-id order.
+
+        A ``transform`` over the literal zone array: the plan holds the
+        distance formula once, whatever the number of zones.
+        """
         return self._scored_array(lat, lon)
 
     def timezone_of(self, zone_id: Column) -> Column:
