@@ -46,9 +46,27 @@ def normalize_events(raw: DataFrame, extra: dict[str, Column] | None = None) ->
     return raw.select(*flat_columns(extra))
 
 
+def row_identity(raw: DataFrame) -> DataFrame:
+    """The raw row with the message body replaced by its SHA-256 digest.
+
+    Two rows are exact copies when every field is equal; comparing the
+    body's digest instead of the body keeps the deduplication shuffle narrow
+    (32 bytes instead of up to tens of kilobytes per row).  No report reads
+    the body itself.
+    """
+    fields = [f.name for f in raw.schema["event"].dataType.fields]
+    payload = F.struct(
+        *[
+            (F.sha2(F.col("event.message"), 256) if f == "message" else F.col(f"event.{f}")).alias(f)
+            for f in fields
+        ]
+    )
+    return raw.withColumn("event", payload)
+
+
 def distinct_events(raw: DataFrame) -> DataFrame:
-    """Exact copies once: whole-row deduplication of the raw log (payload included)."""
-    return raw.dropDuplicates()
+    """Exact copies once: deduplication over every field of the raw row (the body by its digest)."""
+    return row_identity(raw).dropDuplicates()
 
 
 def with_position(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.ids import digits_to_long
 from geomarts.functions.timefmt import parse_event_time
+from geomarts.operators.normalize import row_identity
 from geomarts.schemas import EVENT_TYPES
 
 
@@ -23,9 +24,14 @@ def _bad_text(c: Column) -> Column:
     return c.isNotNull() & parse_event_time(c).isNull()
 
 
-def copy_counts(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with ``n``, the number of times each was delivered."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+def copy_counts(raw: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Distinct raw rows with ``n``, the number of times each was delivered.
+
+    Unless ``keep_body``, the message body is compared by its SHA-256 digest
+    (``row_identity``), which keeps the shuffle narrow.
+    """
+    rows = raw if keep_body else row_identity(raw)
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
 def event_quality_profile(raw: DataFrame) -> DataFrame:
@@ -83,7 +89,7 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     position is not a failure.  The copies are regenerated from the count
     with ``explode``, so they are streamed out, never gathered.
     """
-    g = copy_counts(raw).withColumn("reason", failure_reason())
+    g = copy_counts(raw, keep_body=True).withColumn("reason", failure_reason())
     data_cols = raw.columns
     passing = g.where(F.col("reason").isNull()).select(*data_cols)
     first_fail = g.where(F.col("reason").isNotNull()).select(*data_cols, "reason")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geomarts.functions.geo import is_position
 from geomarts.operators import social, zones
 from geomarts.operators.locate import attach_nearest_zone
-from geomarts.operators.normalize import normalize_events
+from geomarts.operators.normalize import normalize_events, row_identity
 from geomarts.schemas import RAW_EVENTS
 from geomarts.sources.zones import ZoneCatalog
 from geomarts.streaming import tables
@@ -111,15 +111,6 @@ def read_contact_pairs(spark: SparkSession, table_path: str) -> DataFrame:
     return tables.read_all_versions(spark, table_path, PAIR_SCHEMA)
 
 
-def _row_identity(raw: DataFrame) -> DataFrame:
-    """Adds the columns that identify an exact copy: every raw field, the body as its SHA-256."""
-    fields = ["message_from", "message_to", "message_id", "message_ts", "datetime", "reaction_from",
-              "reaction_type", "user", "subscription_channel"]
-    ident = [F.col(f"event.{f}").alias(f"_k_{f}") for f in fields]
-    ident.append(F.sha2(F.col("event.message"), 256).alias("_k_message"))
-    return raw.select("*", *ident)
-
-
 def zone_event_counts_stream(spark: SparkSession, staging_path: str, table_path: str, checkpoint: str,
                              zone_catalog: ZoneCatalog, available_now: bool = True,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -133,9 +124,7 @@ def zone_event_counts_stream(spark: SparkSession, staging_path: str, table_path:
     state keeps every row identity; use the RocksDB state store at scale.
     """
     raw = staged_stream(spark, staging_path, max_files_per_trigger).where(is_position("lat", "lon"))
-    keyed = _row_identity(raw)
-    key_cols = [c for c in keyed.columns if c.startswith("_k_")] + ["event_type", "lat", "lon", "date"]
-    unique = keyed.dropDuplicates(key_cols).select(*RAW_EVENTS.fieldNames())
+    unique = row_identity(raw).dropDuplicates()
     located = attach_nearest_zone(normalize_events(unique), zone_catalog)
     buckets = zones.bucket_counts(located)
 
