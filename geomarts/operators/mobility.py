@@ -78,7 +78,9 @@ def city_stays(locations: DataFrame) -> DataFrame:
 
     A stay starts at its first minute and ends where the next stay starts, or
     at the user's last minute; ``days`` is the calendar-date difference.
-    Zones are compared by id, so two cities sharing a name stay apart.
+    Zones are compared by id, so two cities sharing a name stay apart.  The
+    input is read twice (minute rows and day summaries); pass a materialised
+    frame when it is expensive to compute.
     """
     locs = locations.withColumn("day", F.to_date("minute"))
     in_day = Window.partitionBy("user_id", "day").orderBy("minute")

@@ -111,14 +111,18 @@ def last_message_time(flat: DataFrame, ts_col: str = "event_ts") -> DataFrame:
 
 
 def friend_recommendations(flat: DataFrame, zones: ZoneCatalog, radius_km: float = RADIUS_KM,
-                           as_of: dt.date | str | None = None) -> DataFrame:
+                           as_of: dt.date | str | None = None, points: DataFrame | None = None) -> DataFrame:
     """Nearby co-subscribers who never exchanged a message, with the run date and the left user's local time.
 
     ``local_time`` is the left user's latest message time as ``HH:mm:ss`` in
     the time zone of the row's zone, NULL if they never sent a timed message.
-    ``processed_dttm`` is ``as_of`` (today's date when omitted).
+    ``processed_dttm`` is ``as_of`` (today's date when omitted).  ``points``
+    may pass precomputed ``subscription_points``; they are read on both sides
+    of the pairing, so a materialised frame avoids computing them twice.
     """
-    pairs = nearby_subscribers(subscription_points(flat, zones), radius_km)
+    if points is None:
+        points = subscription_points(flat, zones)
+    pairs = nearby_subscribers(points, radius_km)
     contacts = undirected_contacts(flat)
     fresh = pairs.join(
         contacts,

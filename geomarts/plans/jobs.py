@@ -19,7 +19,7 @@ from geomarts.operators import activity, channels, graph, locate, mobility, qual
 from geomarts.operators.normalize import distinct_flat_events
 from geomarts.plans import marts
 from geomarts.plans.lake import Lake
-from geomarts.runtime import new_run_folder
+from geomarts.runtime import new_run_folder, reliable_checkpoint
 
 # Reporting date of the marts when a job is run without one: the day after
 # the log's last event day (the log covers March to May 2022).
@@ -81,7 +81,8 @@ def _locations(lake: Lake) -> DataFrame:
 
 
 def _stays(lake: Lake) -> DataFrame:
-    return mobility.city_stays(_locations(lake))
+    """Stays from user-minute locations materialised once (the stay logic reads them twice)."""
+    return mobility.city_stays(reliable_checkpoint(_locations(lake)))
 
 
 def message_points_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -141,19 +142,19 @@ def stay_stats_by_city_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def home_city_population_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    locs = _locations(lake)
+    locs = reliable_checkpoint(_locations(lake))
     return mobility.home_city_population(mobility.home_city(mobility.city_stays(locs)), mobility.current_city(locs))
 
 
 def current_city_population_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    locs = _locations(lake)
+    locs = reliable_checkpoint(_locations(lake))
     return mobility.current_city_population(mobility.current_city(locs), mobility.home_city(mobility.city_stays(locs)))
 
 
 def users_away_from_home_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    locs = _locations(lake)
+    locs = reliable_checkpoint(_locations(lake))
     return mobility.users_away_from_home(mobility.home_city(mobility.city_stays(locs)), mobility.current_city(locs), lake.zones)
 
 
@@ -174,7 +175,8 @@ def user_registrations_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 def zone_mart_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Builds the zones mart, overwrites its folder and returns the written rows."""
     lake = Lake(spark, lake_dir)
-    return marts.write_and_read(zones.zone_mart(lake.located()), new_run_folder(spark, "zones"))
+    located = reliable_checkpoint(lake.located())
+    return marts.write_and_read(zones.zone_mart(located), new_run_folder(spark, "zones"))
 
 
 def zone_daily_activity_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -208,7 +210,8 @@ def message_local_times_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 # ---- social -------------------------------------------------------------------
 
 def _points(lake: Lake) -> DataFrame:
-    return social.subscription_points(lake.flat(), lake.zones)
+    """Subscription points materialised once; the pairing reads them on both sides."""
+    return reliable_checkpoint(social.subscription_points(lake.flat(), lake.zones))
 
 
 def co_subscribers_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -231,8 +234,9 @@ def last_datetime_per_sender_job(spark: SparkSession, lake_dir: str) -> DataFram
     return social.last_message_time(Lake(spark, lake_dir).flat(), ts_col="datetime")
 
 
-def _recommendations(lake: Lake, as_of=SNAPSHOT_DATE) -> DataFrame:
-    return social.friend_recommendations(lake.flat(), lake.zones, radius_km=1.0, as_of=as_of)
+def _recommendations(lake: Lake, as_of=SNAPSHOT_DATE, points: DataFrame | None = None) -> DataFrame:
+    pts = _points(lake) if points is None else points
+    return social.friend_recommendations(lake.flat(), lake.zones, radius_km=1.0, as_of=as_of, points=pts)
 
 
 def friend_recommendations_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -247,7 +251,8 @@ def recommendations_per_zone_job(spark: SparkSession, lake_dir: str) -> DataFram
 
 def shared_channel_counts_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    return social.shared_channel_counts(_recommendations(lake), _points(lake), radius_km=1.0)
+    points = _points(lake)
+    return social.shared_channel_counts(_recommendations(lake, points=points), points, radius_km=1.0)
 
 
 def user_contact_degree_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -295,7 +300,9 @@ def reactions_per_message_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def reaction_reach_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return reactions.reaction_reach(Lake(spark, lake_dir).located())
+    lake = Lake(spark, lake_dir)
+    located = lake.located().where(F.col("message_id").isNotNull() & F.col("event_type").isin("message", "reaction"))
+    return reactions.reaction_reach(reliable_checkpoint(located))
 
 
 def user_activity_summary_job(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -33,15 +33,16 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
 
 
 def build_marts(distinct_flat: DataFrame, zone_catalog, as_of=None) -> dict[str, DataFrame]:
-    """The three marts from one deduplicated flat log."""
+    """The three marts from one deduplicated flat log (best materialised, as each mart reads it)."""
     located = attach_nearest_zone(
         distinct_flat.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), zone_catalog
     )
-    stays = mobility.city_stays(mobility.user_locations(distinct_flat, zone_catalog))
+    stays = mobility.city_stays(reliable_checkpoint(mobility.user_locations(distinct_flat, zone_catalog)))
+    points = reliable_checkpoint(social.subscription_points(distinct_flat, zone_catalog))
     return {
         "users": mobility.user_mart(stays),
         "zones": zones.zone_mart(located),
-        "friends": social.friend_recommendations(distinct_flat, zone_catalog, as_of=as_of),
+        "friends": social.friend_recommendations(distinct_flat, zone_catalog, as_of=as_of, points=points),
     }
 
 
