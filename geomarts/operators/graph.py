@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.runtime import reliable_checkpoint
+from geomarts.runtime import materialize
 
 MAX_ROUNDS = 200
 
@@ -27,11 +27,11 @@ def undirected_edges(pairs: DataFrame, left: str = "user_left", right: str = "us
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``user_id, component_id`` for every node of ``edges`` (``src, dst``, both directions)."""
-    edges = reliable_checkpoint(edges)
+    edges = materialize(edges)
     labels = edges.groupBy("src").agg(F.min("dst").alias("m")).select(
         F.col("src").alias("node"), F.least("src", "m").alias("label")
     )
-    labels = reliable_checkpoint(labels)
+    labels = materialize(labels)
     for _ in range(max_rounds):
         offered = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.min("label").alias("offer")
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         jumped = stepped.join(target, stepped.label == target.t_node, "left").select(
             "node", "old", F.least("label", F.coalesce("t_label", "label")).alias("label")
         )
-        jumped = reliable_checkpoint(jumped)
+        jumped = materialize(jumped)
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:

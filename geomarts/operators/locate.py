@@ -18,8 +18,7 @@ def attach_nearest_zone(df: DataFrame, zones: ZoneCatalog, lat: str = "lat", lon
     expression over the zone literals, so it runs in the scan stage with no
     join and no shuffle of the events.
     """
-    near = zones.nearest(F.col(lat), F.col(lon))
-    out = df.withColumn("_near", near)
+    out = zones.with_nearest(df, lat, lon, "_near")
     cols = [c for c in df.columns] + [
         F.col("_near.zone_id").alias("zone_id"),
         F.col("_near.city").alias("city"),

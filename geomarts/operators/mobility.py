@@ -48,8 +48,10 @@ def user_locations(flat: DataFrame, zones: ZoneCatalog) -> DataFrame:
     rows = usable_messages(flat).select(
         F.col("message_from").alias("user_id"),
         floor_minute("event_ts").alias("minute"),
-        zones.nearest(F.col("lat"), F.col("lon")).alias("near"),
+        "lat",
+        "lon",
     )
+    rows = zones.with_nearest(rows)
     best = rows.groupBy("user_id", "minute").agg(F.min("near").alias("near"))
     return best.select(
         "user_id", "minute",

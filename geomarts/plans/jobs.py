@@ -19,7 +19,7 @@ from geomarts.operators import activity, channels, graph, locate, mobility, qual
 from geomarts.operators.normalize import distinct_flat_events
 from geomarts.plans import marts
 from geomarts.plans.lake import Lake
-from geomarts.runtime import new_run_folder, reliable_checkpoint
+from geomarts.runtime import materialize, new_run_folder
 
 # Reporting date of the marts when a job is run without one: the day after
 # the log's last event day (the log covers March to May 2022).
@@ -82,7 +82,7 @@ def _locations(lake: Lake) -> DataFrame:
 
 def _stays(lake: Lake) -> DataFrame:
     """Stays from user-minute locations materialised once (the stay logic reads them twice)."""
-    return mobility.city_stays(reliable_checkpoint(_locations(lake)))
+    return mobility.city_stays(materialize(_locations(lake)))
 
 
 def message_points_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -142,19 +142,19 @@ def stay_stats_by_city_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def home_city_population_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    locs = reliable_checkpoint(_locations(lake))
+    locs = materialize(_locations(lake))
     return mobility.home_city_population(mobility.home_city(mobility.city_stays(locs)), mobility.current_city(locs))
 
 
 def current_city_population_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    locs = reliable_checkpoint(_locations(lake))
+    locs = materialize(_locations(lake))
     return mobility.current_city_population(mobility.current_city(locs), mobility.home_city(mobility.city_stays(locs)))
 
 
 def users_away_from_home_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    locs = reliable_checkpoint(_locations(lake))
+    locs = materialize(_locations(lake))
     return mobility.users_away_from_home(mobility.home_city(mobility.city_stays(locs)), mobility.current_city(locs), lake.zones)
 
 
@@ -175,7 +175,7 @@ def user_registrations_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 def zone_mart_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Builds the zones mart, overwrites its folder and returns the written rows."""
     lake = Lake(spark, lake_dir)
-    located = reliable_checkpoint(lake.located())
+    located = materialize(lake.located())
     return marts.write_and_read(zones.zone_mart(located), new_run_folder(spark, "zones"))
 
 
@@ -211,7 +211,7 @@ def message_local_times_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def _points(lake: Lake) -> DataFrame:
     """Subscription points materialised once; the pairing reads them on both sides."""
-    return reliable_checkpoint(social.subscription_points(lake.flat(), lake.zones))
+    return materialize(social.subscription_points(lake.flat(), lake.zones))
 
 
 def co_subscribers_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -302,7 +302,7 @@ def reactions_per_message_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 def reaction_reach_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     located = lake.located().where(F.col("message_id").isNotNull() & F.col("event_type").isin("message", "reaction"))
-    return reactions.reaction_reach(reliable_checkpoint(located))
+    return reactions.reaction_reach(materialize(located))
 
 
 def user_activity_summary_job(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from geomarts.operators import mobility, quality, social, zones
 from geomarts.operators.locate import attach_nearest_zone
 from geomarts.operators.normalize import distinct_flat_events
 from geomarts.plans.lake import Lake
-from geomarts.runtime import reliable_checkpoint
+from geomarts.runtime import materialize
 
 
 def write_mart(df: DataFrame, path: str) -> None:
@@ -37,8 +37,8 @@ def build_marts(distinct_flat: DataFrame, zone_catalog, as_of=None) -> dict[str,
     located = attach_nearest_zone(
         distinct_flat.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), zone_catalog
     )
-    stays = mobility.city_stays(reliable_checkpoint(mobility.user_locations(distinct_flat, zone_catalog)))
-    points = reliable_checkpoint(social.subscription_points(distinct_flat, zone_catalog))
+    stays = mobility.city_stays(materialize(mobility.user_locations(distinct_flat, zone_catalog)))
+    points = materialize(social.subscription_points(distinct_flat, zone_catalog))
     return {
         "users": mobility.user_mart(stays),
         "zones": zones.zone_mart(located),
@@ -51,7 +51,7 @@ def refresh_marts(spark: SparkSession, events_path: str, zones_path: str, out_di
     """Rebuilds ``users``, ``zones`` and ``friends`` under ``out_dir``; returns ``mart, rows`` as written."""
     lake = Lake(spark, events_path=events_path, zones_path=zones_path)
     catalog = lake.zones
-    shared = reliable_checkpoint(distinct_flat_events(lake.raw()))
+    shared = materialize(distinct_flat_events(lake.raw()))
     paths = {}
     for name, df in build_marts(shared, catalog, as_of=as_of).items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"

@@ -43,11 +43,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the shared checkpoint folder and cuts its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder under the shared checkpoint root and reads it back.
 
-    Unlike a cached or locally checkpointed frame, the result survives the loss
-    of any executor without recomputing its upstream shuffles.
+    The result has no lineage above the write, so it survives the loss of any
+    executor without recomputing upstream shuffles, and consumers that read
+    it more than once scan compact columnar files.  Unlike
+    ``Dataset.checkpoint`` it does not compute the plan twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

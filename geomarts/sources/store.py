@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geomarts.runtime import reliable_checkpoint
+from geomarts.runtime import materialize
 from geomarts.schemas import RAW_EVENTS
 from geomarts.sources.events import day_window, scan_events
 
@@ -89,7 +89,7 @@ def ingest_audit(spark: SparkSession, staging_path: str, store_path: str, end_da
         F.coalesce("stored_before", F.lit(0)).cast("long").alias("stored_before"),
     )
     # The counts must describe the store before this run writes to it.
-    before = reliable_checkpoint(before)
+    before = materialize(before)
     ingest_events(spark, staging_path, store_path, end_date, depth, overwrite)
     after_counts = scan_store(spark, store_path).where(F.col("date").between(F.lit(first), F.lit(last))).groupBy(
         "date"

@@ -229,14 +229,17 @@ class ZoneCatalog:
         )
         return F.array_min(scored)["i"]
 
-    def nearest(self, lat: Column, lon: Column) -> Column:
-        """Struct ``(distance_km, zone_id, city, timezone)`` of the nearest zone; positions must be non-NULL.
+    def zone_at(self, lat: Column, lon: Column, index: Column) -> Column:
+        """Struct ``(distance_km, zone_id, city, timezone)`` of the zone at ``index`` (from ``nearest_index``).
+
+        ``index`` must not be NULL: ``element_at`` over a literal array does
+        not return NULL for a NULL index.
 
-        ``distance_km`` is the haversine distance to the chosen centre.
+        ``distance_km`` is the haversine distance from the point to the centre.
         Struct ordering (distance, then zone id) makes the minimum of several
         such structs the nearest zone over all of their points.
         """
-        zone = F.element_at(self._zone_array(), self.nearest_index(lat, lon) + 1)
+        zone = F.element_at(self._zone_array(), index + 1)
         return F.struct(
             haversine_km(lat, lon, zone["zone_lat"], zone["zone_lon"]).alias("distance_km"),
             zone["zone_id"].alias("zone_id"),
@@ -244,6 +247,25 @@ class ZoneCatalog:
             zone["timezone"].alias("timezone"),
         )
 
+    def nearest(self, lat: Column, lon: Column) -> Column:
+        """The nearest zone as one expression (see ``zone_at``); positions must be non-NULL.
+
+        Each field read from the result repeats the search in the plan; on a
+        DataFrame prefer ``with_nearest``, which runs the search once per row.
+        """
+        return self.zone_at(lat, lon, self.nearest_index(lat, lon))
+
+    def with_nearest(self, df: DataFrame, lat: str = "lat", lon: str = "lon", name: str = "near") -> DataFrame:
+        """Adds struct column ``name`` with the nearest zone, searching once per row.
+
+        The zone index is computed in its own projection; because the later
+        projection reads it several times, Catalyst keeps the two apart instead
+        of inlining the search into every field.
+        """
+        idx = f"_{name}_index"
+        with_idx = df.withColumn(idx, self.nearest_index(F.col(lat), F.col(lon)))
+        return with_idx.withColumn(name, self.zone_at(F.col(lat), F.col(lon), F.col(idx))).drop(idx)
+
     def nearest_two(self, lat: Column, lon: Column) -> Column:
         """Array of the nearest and the second-nearest zone, in (distance, zone id) order.
 
