@@ -81,22 +81,42 @@ def failure_reason() -> Column:
     )
 
 
+# Copies of one row are regenerated in chunks of this size, each chunk in its own task.
+COPY_CHUNK = 100_000
+
+
+def expand_copies(groups: DataFrame, data_cols: list[str], chunk: int = COPY_CHUNK) -> DataFrame:
+    """The ``n - 1`` surplus copies of each distinct row, as rows with reason ``copy``.
+
+    A row delivered millions of times would be expanded by one task; the
+    surplus is first cut into chunks of at most ``chunk`` copies, the chunks
+    are spread over partitions by a hash of (row, chunk), and each is expanded
+    where it lands.
+    """
+    surplus = F.col("n") - 1
+    chunks = groups.where(F.col("n") > 1).select(
+        *data_cols, "n", F.explode(F.sequence(F.lit(0).cast("long"), ((surplus - 1) / chunk).cast("long"))).alias("_chunk")
+    )
+    size = F.least(F.lit(chunk).cast("long"), surplus - F.col("_chunk") * chunk)
+    spread = chunks.repartition(*data_cols, "_chunk")
+    return spread.select(
+        *data_cols, F.lit("copy").alias("reason"), F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy")
+    ).drop("_copy")
+
+
 def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits the log into passing rows (one of each set of copies) and failing rows with a ``reason``.
 
     Of n equal rows, n - 1 fail as ``copy``; the remaining one is checked for
     a known type, a valid time and an actor, in that order.  A missing
-    position is not a failure.  The copies are regenerated from the count
-    with ``explode``, so they are streamed out, never gathered.
+    position is not a failure.  Copies are counted map-side and regenerated
+    from the count (``expand_copies``), never gathered.
     """
     g = copy_counts(raw, keep_body=True).withColumn("reason", failure_reason())
     data_cols = raw.columns
     passing = g.where(F.col("reason").isNull()).select(*data_cols)
     first_fail = g.where(F.col("reason").isNotNull()).select(*data_cols, "reason")
-    copies = g.where(F.col("n") > 1).select(
-        *data_cols, F.lit("copy").alias("reason"), F.explode(F.sequence(F.lit(2), F.col("n"))).alias("_copy")
-    ).drop("_copy")
-    return passing, first_fail.unionByName(copies)
+    return passing, first_fail.unionByName(expand_copies(g, data_cols))
 
 
 def quarantine_report(raw: DataFrame) -> DataFrame:

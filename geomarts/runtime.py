@@ -23,19 +23,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or None
-    if root is None:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-            )
-        root = tempfile.mkdtemp(prefix="geomarts-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root
+    if root is not None:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="geomarts-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

@@ -95,3 +95,35 @@ def test_minute_floor_ignores_session_time_zone(spark):
         assert got == dt.datetime(2022, 3, 13, 2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_checkpoint_root_falls_back_to_a_private_folder_in_local_mode(spark, monkeypatch):
+    import geomarts.runtime as rt
+
+    class NoSetting:
+        def get(self, key, default=None):
+            return default
+
+    class Ctx:
+        master = "local[2]"
+
+        def __init__(self):
+            self.dir = None
+
+        def getCheckpointDir(self):
+            return self.dir
+
+        def setCheckpointDir(self, d):
+            self.dir = d + "/run"
+
+    class Session:
+        conf = NoSetting()
+        sparkContext = Ctx()
+
+    s = Session()
+    root = rt.checkpoint_root(s)
+    assert root.endswith("/run") and rt.checkpoint_root(s) == root
+    s.sparkContext.master = "yarn"
+    s.sparkContext.dir = None
+    with pytest.raises(RuntimeError):
+        rt.checkpoint_root(s)

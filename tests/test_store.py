@@ -89,3 +89,9 @@ def test_quarantine_writes_every_failing_copy(spark, tmp_path):
                       ("click", "bad_type"): 1, ("subscription", "no_actor"): 1}
     assert spark.read.parquet(clean).count() == 1
     assert {(r.event_type, r.reason): r.rows for r in quality.quarantine_report(raw).collect()} == report
+
+
+def test_copy_expansion_in_chunks(spark):
+    groups = spark.createDataFrame([("a", 1), ("b", 2), ("c", 23)], "k string, n long")
+    got = quality.expand_copies(groups, ["k"], chunk=5).groupBy("k").count().collect()
+    assert {r.k: r["count"] for r in got} == {"b": 1, "c": 22}
