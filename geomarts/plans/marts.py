@@ -19,6 +19,7 @@ from geomarts.operators.locate import attach_nearest_zone
 from geomarts.operators.normalize import distinct_flat_events
 from geomarts.plans.lake import Lake
 from geomarts.runtime import materialize
+from geomarts.sources.layout import write_partitioned
 
 
 def write_mart(df: DataFrame, path: str) -> None:
@@ -73,7 +74,7 @@ def quarantine_bad_events(spark: SparkSession, raw: DataFrame, clean_path: str,
     quarantine folder as written.
     """
     passing, failing = quality.quarantine_split(raw)
-    passing.write.mode("overwrite").partitionBy("date").parquet(clean_path)
-    failing.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+    write_partitioned(passing, clean_path, ["date"])
+    write_partitioned(failing, quarantine_path, ["reason"])
     stored = spark.read.parquet(quarantine_path)
     return stored.groupBy("date", "event_type", "reason").agg(F.count(F.lit(1)).alias("rows"))

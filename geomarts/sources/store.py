@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from geomarts.runtime import materialize
 from geomarts.schemas import RAW_EVENTS
 from geomarts.sources.events import day_window, scan_events
+from geomarts.sources.layout import write_partitioned
 
 
 def scan_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -41,12 +42,8 @@ def stored_days(spark: SparkSession, store_path: str, first: dt.date, last: dt.d
 
 def write_store(df: DataFrame, store_path: str, overwrite: bool = False) -> None:
     """Appends (or dynamically overwrites) ``date``/``event_type`` partitions of the store."""
-    w = df.repartition("date", "event_type").write.partitionBy("date", "event_type")
-    if overwrite:
-        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        w = w.mode("append")
-    w.parquet(store_path)
+    write_partitioned(df, store_path, ["date", "event_type"], mode="overwrite" if overwrite else "append",
+                      dynamic=overwrite)
 
 
 def ingest_events(spark: SparkSession, staging_path: str, store_path: str, end_date, depth: int = 27,
