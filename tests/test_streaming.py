@@ -15,6 +15,7 @@ T = dt.datetime
 D = dt.date
 SYD, PER = CENTRES["Sydney"], CENTRES["Perth"]
 
+# Made-up events for the test: copies, a late arrival and a row without time or position.
 ROWS = [
     event("message", when=T(2022, 5, 1, 9), pos=SYD, date=D(2022, 5, 1), message_from=1, message_to=2, message_id=10),
     event("message", when=T(2022, 5, 1, 9), pos=SYD, date=D(2022, 5, 1), message_from=1, message_to=2, message_id=10),
