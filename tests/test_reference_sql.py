@@ -72,3 +72,29 @@ def test_refresh_marts_counts(spark, lakes):
         got = {r.mart: r.rows for r in jobs.refresh_marts_job(spark, lake).collect()}
         want = {r[0]: r[1] for r in con.execute(marts_sql.REFRESH_MARTS_SQL).fetchall()}
         assert got == want
+
+
+def test_approximate_weekly_users_within_bounds(spark, lakes):
+    for lake, con in lakes.items():
+        exact = {(r[0], r[1]): r[2] for r in con.execute(zones_sql.ZONE_WEEKLY_ACTIVE_USERS_SQL).fetchall()}
+        approx = {(r.zone_id, r.week): r.active_users for r in jobs.approx_zone_weekly_active_users_job(spark, lake).collect()}
+        assert set(approx) == set(exact)
+        errors = [abs(approx[k] - v) / v for k, v in exact.items()]
+        assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+        assert max(errors) <= 0.15
+        assert all(abs(approx[k] - v) <= 1 for k, v in exact.items() if v < 100)
+
+
+def test_row_ids_unique_and_rows_complete(spark, lakes):
+    from geomarts.operators.base_sql import PRELUDE, km
+    copies_sql = PRELUDE + f""",
+    rows AS (SELECT *, row_number() OVER () AS rid FROM flat WHERE lat IS NOT NULL AND lon IS NOT NULL)
+    SELECT event_type, date, zone_id FROM (
+        SELECT r.event_type, r.date, z.zone_id,
+               row_number() OVER (PARTITION BY r.rid ORDER BY {km('r.lat', 'r.lon', 'z.zone_lat', 'z.zone_lon')}, z.zone_id) AS rn
+        FROM rows r CROSS JOIN zones z) WHERE rn = 1"""
+    for lake, con in lakes.items():
+        df = jobs.event_row_ids_job(spark, lake)
+        rows = df.collect()
+        assert len({r.event_id for r in rows}) == len(rows)
+        assert rows_of(df.select("event_type", "date", "zone_id")) == duck_rows(con, copies_sql)
