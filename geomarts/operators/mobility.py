@@ -249,3 +249,26 @@ def users_away_from_home(home: DataFrame, current: DataFrame, zones: ZoneCatalog
     hlat, hlon = zones.centre(F.col("home_zone_id"))
     alat, alon = zones.centre(F.col("act_zone_id"))
     return j.select("user_id", "home_zone_id", "act_zone_id", haversine_km(hlat, hlon, alat, alon).alias("km"))
+
+
+def user_travel_distance(stays: DataFrame, zones: ZoneCatalog) -> DataFrame:
+    """Per user with a stay: moves between consecutive stays and their total length in km.
+
+    A move goes from a stay's zone centre to the next stay's zone centre
+    (found by a self-join on ``end_ts = start_ts``, as in
+    ``city_transitions``); users who never moved have 0 moves and 0 km.
+    """
+    src = stays.select("user_id", F.col("zone_id").alias("from_zone"), F.col("end_ts").alias("at"))
+    dst = stays.select("user_id", F.col("zone_id").alias("to_zone"), F.col("start_ts").alias("at"))
+    moves = src.join(dst, ["user_id", "at"]).where(F.col("from_zone") != F.col("to_zone"))
+    flat, flon = zones.centre(F.col("from_zone"))
+    tlat, tlon = zones.centre(F.col("to_zone"))
+    per_user = moves.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("moves"), F.sum(haversine_km(flat, flon, tlat, tlon)).alias("travel_km")
+    )
+    users = stays.select("user_id").distinct()
+    return users.join(per_user, "user_id", "left").select(
+        "user_id",
+        F.coalesce("moves", F.lit(0)).cast("long").alias("moves"),
+        F.coalesce("travel_km", F.lit(0.0)).alias("travel_km"),
+    )

@@ -103,3 +103,16 @@ DISTANCE_ROUNDED_SQL = _STAYS + f"""
 SELECT p.user_id, p.minute, p.lat, p.lon, z.zone_id,
        round({km('p.lat', 'p.lon', 'z.zone_lat', 'z.zone_lon')}, 2) AS distance_km
 FROM points p CROSS JOIN zones z"""
+
+USER_TRAVEL_DISTANCE_SQL = _STAYS + f""",
+moves AS (
+    SELECT user_id, zone_id AS from_zone,
+           lead(zone_id) OVER (PARTITION BY user_id ORDER BY start_ts) AS to_zone
+    FROM stays)
+SELECT u.user_id, coalesce(m.moves, 0) AS moves, coalesce(m.travel_km, 0.0) AS travel_km
+FROM (SELECT DISTINCT user_id FROM stays) u
+LEFT JOIN (
+    SELECT mv.user_id, count(*) AS moves,
+           sum({km('fz.zone_lat', 'fz.zone_lon', 'tz.zone_lat', 'tz.zone_lon')}) AS travel_km
+    FROM moves mv JOIN zones fz ON fz.zone_id = mv.from_zone JOIN zones tz ON tz.zone_id = mv.to_zone
+    WHERE mv.to_zone IS NOT NULL GROUP BY mv.user_id) m USING (user_id)"""

@@ -189,3 +189,20 @@ def inactive_users(last: DataFrame, as_of: dt.date | str, quiet_days: int = 14)
         "user_id", "last_ts",
         F.datediff(F.lit(str(as_of)).cast("date"), F.to_date("last_ts")).alias("days_quiet"),
     )
+
+
+def recommendations_per_user(recs: DataFrame) -> DataFrame:
+    """Per user in a recommendation: rows naming them (on either side) and distinct partners and zones."""
+    sides = recs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("user_left").alias("user_id"), F.col("user_right").alias("partner"), "zone_id"),
+                F.struct(F.col("user_right").alias("user_id"), F.col("user_left").alias("partner"), "zone_id"),
+            )
+        ).alias("s")
+    ).select("s.*")
+    return sides.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("recommendations"),
+        F.count_distinct("partner").alias("partners"),
+        F.count_distinct("zone_id").alias("zones"),
+    )

@@ -96,3 +96,9 @@ reach AS (
         SELECT r.src, e.dst FROM r JOIN edges e ON r.dst = e.src)
     SELECT * FROM r)
 SELECT src AS user_id, least(src, min(dst)) AS component_id FROM reach GROUP BY src"""
+
+RECOMMENDATIONS_PER_USER_SQL = _PAIRS + """,
+sides AS (SELECT user_left AS user_id, user_right AS partner, zone_id FROM recs
+          UNION ALL SELECT user_right, user_left, zone_id FROM recs)
+SELECT user_id, count(*) AS recommendations, count(DISTINCT partner) AS partners, count(DISTINCT zone_id) AS zones
+FROM sides GROUP BY user_id"""

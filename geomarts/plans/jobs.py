@@ -132,6 +132,11 @@ def user_mart_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     return marts.write_and_read(mobility.user_mart(_stays(lake)), new_run_folder(spark, "users"))
 
 
+def user_travel_distance_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake(spark, lake_dir)
+    return mobility.user_travel_distance(_stays(lake), lake.zones)
+
+
 def city_transitions_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     return mobility.city_transitions(_stays(Lake(spark, lake_dir)))
 
@@ -249,6 +254,10 @@ def recommendations_per_zone_job(spark: SparkSession, lake_dir: str) -> DataFram
     return social.recommendations_per_zone(_recommendations(Lake(spark, lake_dir)))
 
 
+def recommendations_per_user_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return social.recommendations_per_user(_recommendations(Lake(spark, lake_dir)))
+
+
 def shared_channel_counts_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     points = _points(lake)

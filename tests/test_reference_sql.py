@@ -16,7 +16,7 @@ CASES = [
     (mobility_sql, ["message_points", "user_locations", "current_city", "city_stays", "home_city", "travel_count",
                     "travel_array", "travel_array_newest_first", "user_local_time", "user_mart",
                     "city_transitions", "stay_stats_by_city", "home_city_population", "current_city_population",
-                    "users_away_from_home", "distance_rounded"]),
+                    "users_away_from_home", "distance_rounded", "user_travel_distance"]),
     (zones_sql, ["locate_events", "normalize_events", "zone_event_counts", "zone_registrations",
                  "user_registrations", "zone_mart", "zone_daily_activity", "zone_weekly_active_users",
                  "zone_hourly_local_activity", "top_zones_monthly", "top_senders_by_zone", "message_local_times",
@@ -24,7 +24,7 @@ CASES = [
     (social_sql, ["co_subscribers", "nearby_subscribers", "contact_pairs", "last_message_time",
                   "last_datetime_per_sender", "friend_recommendations", "recommendations_per_zone",
                   "shared_channel_counts", "user_contact_degree", "contact_pair_strength", "inactive_users",
-                  "contact_components"]),
+                  "contact_components", "recommendations_per_user"]),
     (channels_sql, ["channel_sizes", "channel_zone_audience", "channel_weekly_new_subscribers"]),
     (reactions_sql, ["reactions_per_message", "reaction_reach"]),
     (activity_sql, ["user_activity_summary"]),
