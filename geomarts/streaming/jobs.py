@@ -47,18 +47,34 @@ def staged_stream(spark: SparkSession, staging_path: str, max_files_per_trigger:
     return reader.parquet(staging_path)
 
 
-def _run(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool, name: str) -> StreamingQuery:
+def _run(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool, name: str,
+         state_partitions: int | None = None) -> StreamingQuery:
+    """Starts the query; ``state_partitions`` sets the partitions of its state store.
+
+    Spark fixes the number of state partitions when a query first starts and
+    keeps it in the checkpoint, so the session setting is changed only while
+    the query starts and restored afterwards.
+    """
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).queryName(name).foreachBatch(sink)
     if available_now:
         w = w.trigger(availableNow=True)
-    q = w.start()
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        q = w.start()
+    finally:
+        spark.conf.set(key, previous)
     if available_now:
         q.awaitTermination()
     return q
 
 
 def last_message_time_stream(spark: SparkSession, staging_path: str, table_path: str, checkpoint: str,
-                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             available_now: bool = True, max_files_per_trigger: int | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Keeps ``user_id, last_ts`` (each sender's latest message time) current in ``table_path``.
 
     The per-sender maximum lives in the state store; each batch's changed
@@ -74,7 +90,7 @@ def last_message_time_stream(spark: SparkSession, staging_path: str, table_path:
         merged = base.unionByName(batch.select("user_id", "last_ts")).groupBy("user_id").agg(F.max("last_ts").alias("last_ts"))
         tables.write_version(merged, table_path, batch_id)
 
-    return _run(latest, "update", checkpoint, merge, available_now, "last_message_time")
+    return _run(latest, "update", checkpoint, merge, available_now, "last_message_time", state_partitions)
 
 
 def read_last_message_time(spark: SparkSession, table_path: str) -> DataFrame:
@@ -82,7 +98,8 @@ def read_last_message_time(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def contact_pairs_stream(spark: SparkSession, staging_path: str, table_path: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             available_now: bool = True, max_files_per_trigger: int | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Appends each directed contact pair the first time it is seen; the table holds every pair once.
 
     Streaming ``dropDuplicates`` keeps the pairs already emitted in the state
@@ -104,7 +121,7 @@ def contact_pairs_stream(spark: SparkSession, staging_path: str, table_path: str
     def append(batch: DataFrame, batch_id: int) -> None:
         tables.write_version(batch, table_path, batch_id)
 
-    return _run(both, "append", checkpoint, append, available_now, "contact_pairs")
+    return _run(both, "append", checkpoint, append, available_now, "contact_pairs", state_partitions)
 
 
 def read_contact_pairs(spark: SparkSession, table_path: str) -> DataFrame:
@@ -113,7 +130,8 @@ def read_contact_pairs(spark: SparkSession, table_path: str) -> DataFrame:
 
 def zone_event_counts_stream(spark: SparkSession, staging_path: str, table_path: str, checkpoint: str,
                              zone_catalog: ZoneCatalog, available_now: bool = True,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Keeps the weekly and monthly event counts per zone current as staged rows arrive.
 
     Exact copies are dropped across batches by streaming ``dropDuplicates``
@@ -138,7 +156,7 @@ def zone_event_counts_stream(spark: SparkSession, staging_path: str, table_path:
         counts = zones.zone_event_counts_from_buckets(current)
         tables.write_version(counts.join(current, keys), table_path, batch_id)
 
-    return _run(buckets, "update", checkpoint, merge, available_now, "zone_event_counts")
+    return _run(buckets, "update", checkpoint, merge, available_now, "zone_event_counts", state_partitions)
 
 
 def read_zone_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
