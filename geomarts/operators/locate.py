@@ -54,13 +54,13 @@ def border_events(located: DataFrame, zones: ZoneCatalog, margin_km: float = 0.5
 
     The second zone is the next in (distance, zone id) order.
     """
-    two = located.select("event_type", "date", "lat", "lon", zones.nearest_two(F.col("lat"), F.col("lon")).alias("_two"))
+    two = zones.with_nearest_two(located.select("event_type", "date", "lat", "lon"))
     both = two.select(
         "event_type", "date", "lat", "lon",
-        F.col("_two")[0]["zone_id"].alias("zone_id"),
-        F.col("_two")[1]["zone_id"].alias("second_zone_id"),
-        F.col("_two")[0]["distance_km"].alias("distance_km"),
-        F.col("_two")[1]["distance_km"].alias("second_km"),
+        F.col("first.zone_id").alias("zone_id"),
+        F.col("second.zone_id").alias("second_zone_id"),
+        F.col("first.distance_km").alias("distance_km"),
+        F.col("second.distance_km").alias("second_km"),
     )
     return both.where(F.col("second_zone_id").isNotNull() & (F.col("second_km") - F.col("distance_km") < margin_km))
 

@@ -266,13 +266,25 @@ class ZoneCatalog:
         with_idx = df.withColumn(idx, self.nearest_index(F.col(lat), F.col(lon)))
         return with_idx.withColumn(name, self.zone_at(F.col(lat), F.col(lon), F.col(idx))).drop(idx)
 
-    def nearest_two(self, lat: Column, lon: Column) -> Column:
-        """Array of the nearest and the second-nearest zone, in (distance, zone id) order.
+    def with_nearest_two(self, df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+        """Adds ``first`` and ``second``: the nearest and second-nearest zone structs (see ``zone_at``).
 
-        Built as ``transform`` over the literal zone array and sorted, so the
-        point's coordinates appear once in the plan whatever the zone count.
+        Both come from one sorted ``transform`` of (negated dot product,
+        position) pairs: a single compact expression, so filters that Catalyst
+        pushes below the projection copy little, and the second search never
+        refers back to the first.  ``second`` is NULL with a single zone.
         """
-        return F.slice(F.sort_array(self._scored_array(lat, lon)), 1, 2)
+        la, lo = F.col(lat), F.col(lon)
+        p, lam = F.radians(la), F.radians(lo)
+        x, y, zc = F.cos(p) * F.cos(lam), F.cos(p) * F.sin(lam), F.sin(p)
+        table = F.array(*[F.array(F.lit(u[0]), F.lit(u[1]), F.lit(u[2])) for u in self._unit_vectors()])
+        ranked = F.sort_array(F.transform(
+            table, lambda v, i: F.struct((-(x * v[0] + y * v[1] + zc * v[2])).alias("k"), i.alias("i"))))
+        step = df.withColumn("_two", F.slice(ranked, 1, 2))
+        second = F.when(F.size("_two") > 1, self.zone_at(la, lo, F.element_at("_two", -1)["i"]))
+        return step.withColumn("first", self.zone_at(la, lo, F.element_at("_two", 1)["i"])).withColumn(
+            "second", second
+        ).drop("_two")
 
     def scored(self, lat: Column, lon: Column) -> Column:
         """All zones with their haversine distance, in zone-id order.
