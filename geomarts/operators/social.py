@@ -23,7 +23,9 @@ RADIUS_KM = 1.0
 # Cube side slightly above the radius, so rounding in the Cartesian
 # coordinates can never push a pair under the radius two cubes apart.
 _CELL_SLACK = 1.0 + 1e-9
-_NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
+# The own cube and the 13 neighbours that come after it in lexicographic
+# order: every unordered pair of neighbouring cubes is visited exactly once.
+_FORWARD_NEIGHBOURS = [d for d in itertools.product((-1, 0, 1), repeat=3) if d >= (0, 0, 0)]
 
 
 def subscription_points(flat: DataFrame, zones: ZoneCatalog) -> DataFrame:
@@ -47,28 +49,39 @@ def co_subscribers(points: DataFrame) -> DataFrame:
 def nearby_point_pairs(points: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """Pairs of points on one channel, ``user_left < user_right``, strictly closer than ``radius_km``.
 
-    Columns: ``channel, user_left, user_right, zone_id`` (the left point's zone).
+    Columns: ``channel, user_left, user_right, zone_id`` (the zone of
+    ``user_left``'s point).  One side is replicated to its own cube and the 13
+    forward neighbours only, so each pair of cubes is joined once; the pair is
+    then ordered by user id.  Two points in the same cube meet in both
+    directions, so rows may repeat; callers take distinct rows.
     """
     side = radius_km * _CELL_SLACK
     cx, cy, cz = unit_cube_cell(F.col("lat"), F.col("lon"), side)
     cells = points.select("channel", "user_id", "lat", "lon", "zone_id", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
-    left = cells.select(
-        "channel", F.col("user_id").alias("user_left"), F.col("lat").alias("l_lat"), F.col("lon").alias("l_lon"),
-        "zone_id", "cx", "cy", "cz",
+    a = cells.select(
+        "channel", F.col("user_id").alias("a_user"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
+        F.col("zone_id").alias("a_zone"), "cx", "cy", "cz",
     )
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in _NEIGHBOURS])
-    right = cells.select(
-        "channel", F.col("user_id").alias("user_right"), F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"),
-        "cx", "cy", "cz", F.explode(offsets).alias("o"),
+    offsets = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.lit(k).alias("c"))
+                        for i, j, k in _FORWARD_NEIGHBOURS])
+    b = cells.select(
+        "channel", F.col("user_id").alias("b_user"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
+        F.col("zone_id").alias("b_zone"), "cx", "cy", "cz", F.explode(offsets).alias("o"),
     ).select(
-        "channel", "user_right", "r_lat", "r_lon",
+        "channel", "b_user", "b_lat", "b_lon", "b_zone",
         (F.col("cx") + F.col("o.a")).alias("cx"),
         (F.col("cy") + F.col("o.b")).alias("cy"),
         (F.col("cz") + F.col("o.c")).alias("cz"),
     )
-    joined = left.join(right, ["channel", "cx", "cy", "cz"]).where(F.col("user_left") < F.col("user_right"))
-    close = joined.where(haversine_km("l_lat", "l_lon", "r_lat", "r_lon") < radius_km)
-    return close.select("channel", "user_left", "user_right", "zone_id")
+    joined = a.join(b, ["channel", "cx", "cy", "cz"]).where(F.col("a_user") != F.col("b_user"))
+    close = joined.where(haversine_km("a_lat", "a_lon", "b_lat", "b_lon") < radius_km)
+    a_first = F.col("a_user") < F.col("b_user")
+    return close.select(
+        "channel",
+        F.least("a_user", "b_user").alias("user_left"),
+        F.greatest("a_user", "b_user").alias("user_right"),
+        F.when(a_first, F.col("a_zone")).otherwise(F.col("b_zone")).alias("zone_id"),
+    )
 
 
 def nearby_subscribers(points: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
