@@ -10,6 +10,7 @@ executor never forces them again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +54,13 @@ def refresh_marts(spark: SparkSession, events_path: str, zones_path: str, out_di
     lake = Lake(spark, events_path=events_path, zones_path=zones_path)
     catalog = lake.zones
     shared = materialize(distinct_flat_events(lake.raw()))
-    paths = {}
-    for name, df in build_marts(shared, catalog, as_of=as_of).items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        write_mart(df, paths[name])
+    built = build_marts(shared, catalog, as_of=as_of)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in built}
+    # The marts are independent: submitting the three writes together lets
+    # the scheduler fill the cluster with all of their tasks at once.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        for f in [pool.submit(write_mart, df, paths[name]) for name, df in built.items()]:
+            f.result()
     counts = [
         spark.read.parquet(p).groupBy().count().select(F.lit(name).alias("mart"), F.col("count").alias("rows"))
         for name, p in paths.items()
