@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.timefmt import week_start
-from geomarts.operators.locate import attach_nearest_zone
 from geomarts.sources.zones import ZoneCatalog
 
 

@@ -20,15 +20,12 @@ from geomarts.operators.normalize import distinct_flat_events
 from geomarts.plans import marts
 from geomarts.plans.lake import Lake
 from geomarts.runtime import materialize, new_run_folder
+from geomarts.schemas import FLAT_EVENT_COLUMNS
 
 # Reporting date of the marts when a job is run without one: the day after
 # the log's last event day (the log covers March to May 2022).
 SNAPSHOT_DATE = dt.date(2022, 6, 1)
 
-FLAT_OUT = [
-    "event_type", "date", "event_ts", "datetime", "message_from", "message_to", "message_id",
-    "subscriber", "reaction_from", "channel", "lat", "lon",
-]
 
 
 # ---- inputs -------------------------------------------------------------
@@ -40,7 +37,7 @@ def load_zones_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def normalize_events_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every staged row as a flat, typed event."""
-    return Lake(spark, lake_dir).flat().select(*FLAT_OUT)
+    return Lake(spark, lake_dir).flat().select(*FLAT_EVENT_COLUMNS)
 
 
 def event_quality_profile_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -59,7 +56,7 @@ def quarantine_bad_events_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def locate_events_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Distinct located rows with nearest zone and distance."""
-    return Lake(spark, lake_dir).located().select(*FLAT_OUT, "zone_id", "city", "distance_km")
+    return Lake(spark, lake_dir).located().select(*FLAT_EVENT_COLUMNS, "zone_id", "city", "distance_km")
 
 
 def event_row_ids_job(spark: SparkSession, lake_dir: str) -> DataFrame:

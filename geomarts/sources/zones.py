@@ -153,13 +153,6 @@ class ZoneCatalog:
         _, rows = _validated_rows(raw, max_zones)
         return cls([Zone(r.zone_id, r.city, r.zone_lat, r.zone_lon, r.timezone) for r in rows])
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        """The zones as a small DataFrame, for joins by ``zone_id``."""
-        return spark.createDataFrame(
-            [tuple(z.__dict__.values()) for z in self.zones],
-            "zone_id INT, city STRING, zone_lat DOUBLE, zone_lon DOUBLE, timezone STRING",
-        )
-
     def _literal_array(self) -> Column:
         return F.array(
             *[

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from geomarts.operators import social, zones as zone_ops
 from geomarts.operators.locate import locate_events

@@ -3,9 +3,9 @@
 import pytest
 
 from geomarts.operators.locate import attach_nearest_zone, locate_events
-from geomarts.sources.zones import InvalidZoneTable, ZoneCatalog, load_zones
+from geomarts.sources.zones import InvalidZoneTable, load_zones
 
-from helpers import CENTRES, HAND_ZONES, IN_SYDNEY, event, events_frame, zone_catalog
+from helpers import CENTRES, HAND_ZONES, event, events_frame, zone_catalog
 
 SCHEMA = "id STRING, city STRING, lat STRING, lng STRING, timezone STRING"
 
