@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the per-user activity summary."""
+"""Brute-force DuckDB statements of the per-user activity summary."""
 
 from geomarts.operators.base_sql import PRELUDE
 

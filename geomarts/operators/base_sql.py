@@ -1,8 +1,8 @@
-"""Shared parts of the reference SQL (DuckDB dialect) over views ``geo_events`` and ``cities``.
+"""Shared parts of the DuckDB statements over views ``geo_events`` and ``cities``.
 
-The reference statements are deliberately brute force: every row is
-measured against every zone and every pair of a channel's points is formed,
-so they check the optimised Spark plans independently.
+The statements say what each report returns in the plainest way: every row
+is measured against every zone and every pair of a channel's points is
+formed, so they check the optimised Spark plans independently.
 """
 
 # Accepted time text: yyyy-MM-dd HH:mm:ss, optionally a dot and one to six digits.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the channel reports."""
+"""Brute-force DuckDB statements of the channel reports."""
 
 from geomarts.operators.base_sql import PRELUDE, km
 

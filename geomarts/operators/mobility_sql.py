@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the mobility reports, written with plain per-user windows."""
+"""Brute-force DuckDB statements of the mobility reports, written with plain per-user windows."""
 
 from geomarts.operators.base_sql import PRELUDE, km, local
 

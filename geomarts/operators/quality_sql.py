@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality reports, numbering copies with a window."""
+"""Brute-force DuckDB statements of the data-quality reports, numbering copies with a window."""
 
 from geomarts.operators.base_sql import PRELUDE, TIME_RE
 

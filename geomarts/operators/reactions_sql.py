@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the reaction reports."""
+"""Brute-force DuckDB statements of the reaction reports."""
 
 from geomarts.operators.base_sql import PRELUDE, km
 

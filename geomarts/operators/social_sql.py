@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for contacts, co-subscribers and friend recommendations.
+"""Brute-force DuckDB statements of contacts, co-subscribers and friend recommendations.
 
 Pairs are formed as a plain self-join on the channel, every pair measured.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for locating events and the zone reports."""
+"""Brute-force DuckDB statements of locating events and the zone reports."""
 
 from geomarts.operators.base_sql import PRELUDE, km, local
 

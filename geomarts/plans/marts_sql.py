@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the row counts a full mart refresh writes."""
+"""Brute-force DuckDB statements of the row counts a full mart refresh writes."""
 
 from geomarts.operators.mobility_sql import USER_MART_SQL
 from geomarts.operators.social_sql import FRIEND_RECOMMENDATIONS_SQL

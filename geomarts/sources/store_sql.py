@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ingest audit over ``geo_events`` (staging) and ``ods_events`` (the store).
+"""Brute-force DuckDB statements of the ingest audit over ``geo_events`` (staging) and ``ods_events`` (the store).
 
 Window: the 27 days ending 2022-05-21.  A day the store holds is skipped and
 keeps its rows; any other staged day is copied whole.

@@ -22,11 +22,11 @@ from geomarts.schemas import RAW_ZONES
 # over literal structs; above it a literal array is searched with
 # ``transform``/``array_min``, which keeps the plan small.
 INLINE_ZONE_LIMIT = 64
-# The zone table is collected to the driver; refuse tables beyond this size.
+# The zone table is collected to the Spark driver; refuse tables beyond this size.
 MAX_ZONES = 50_000
 
-# Cities that the original rule maps to Brisbane time when a city table has no
-# time-zone column; any other city name becomes ``Australia/<city>``.
+# City files without a time-zone column follow a naming rule: these cities get
+# Brisbane time, any other city name becomes ``Australia/<city>``.
 BRISBANE_TIME_CITIES = [
     "Gold Coast", "Cranbourne", "Newcastle", "Wollongong", "Geelong", "Townsville",
     "Ipswich", "Cairns", "Toowoomba", "Ballarat", "Bendigo", "Launceston",
@@ -55,7 +55,7 @@ def read_zone_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def derived_timezone(city: Column) -> Column:
-    """Time zone by the original naming rule, for city tables that carry none."""
+    """Time zone by the naming rule, for city tables that carry none."""
     return F.when(city.isin(BRISBANE_TIME_CITIES), F.lit("Australia/Brisbane")).otherwise(
         F.concat(F.lit("Australia/"), city)
     )

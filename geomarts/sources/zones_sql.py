@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the typed zone table."""
+"""Brute-force DuckDB statements of the typed zone table."""
 
 from geomarts.operators.base_sql import ZONE_TABLE
 

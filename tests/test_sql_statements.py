@@ -56,7 +56,7 @@ def lakes(data_root):
 
 
 @pytest.mark.parametrize("module,name", PARAMS, ids=[n for _, n in PARAMS])
-def test_matches_reference_sql(spark, lakes, module, name):
+def test_matches_sql_statement(spark, lakes, module, name):
     sql = getattr(module, name.upper() + "_SQL")
     for lake, con in lakes.items():
         df = getattr(jobs, name + "_job")(spark, lake)
