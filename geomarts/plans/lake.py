@@ -22,12 +22,11 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, events_path: str | None = None,
-                 zones_path: str | None = None, store_path: str | None = None):
+                 zones_path: str | None = None):
         self.spark = spark
         self.root = root
         self.events_path = events_path or os.path.join(root, "geo_events.parquet")
         self.zones_path = zones_path or os.path.join(root, "cities.parquet")
-        self.store_path = store_path or (os.path.join(root, "ods_events.parquet") if root else None)
 
     def raw(self) -> DataFrame:
         return scan_events(self.spark, self.events_path)

@@ -87,3 +87,20 @@ def test_dot_product_search_matches_exhaustive_haversine(spark):
         finally:
             if not inline:
                 zmod.INLINE_ZONE_LIMIT = limit
+
+
+def test_city_csv_with_and_without_time_zones(spark, tmp_path):
+    from geomarts.plans.lake import Lake
+    from geomarts.sources.zones import read_zone_csv
+
+    # Made-up city file in the semicolon, decimal-comma layout.
+    plain = tmp_path / "cities.csv"
+    plain.write_text("id;city;lat;lng\n1;Sydney;-33,87;151,21\n6;Gold Coast;-28,02;153,40\n", encoding="utf-8")
+    got = {r.zone_id: (r.city, r.zone_lat, r.zone_lon, r.timezone)
+           for r in load_zones(read_zone_csv(spark, str(plain))).collect()}
+    assert got == {1: ("Sydney", -33.87, 151.21, "Australia/Sydney"),
+                   6: ("Gold Coast", -28.02, 153.4, "Australia/Brisbane")}
+    typed = tmp_path / "typed.csv"
+    typed.write_text("id;city;lat;lng;timezone\n2;Melbourne;-37,81;144,96;Australia/Melbourne\n", encoding="utf-8")
+    lake = Lake(spark, events_path=str(tmp_path / "none.parquet"), zones_path=str(typed))
+    assert [(z.zone_id, z.timezone) for z in lake.zones.zones] == [(2, "Australia/Melbourne")]
