@@ -95,3 +95,18 @@ def test_copy_expansion_in_chunks(spark):
     groups = spark.createDataFrame([("a", 1), ("b", 2), ("c", 23)], "k string, n long")
     got = quality.expand_copies(groups, ["k"], chunk=5).groupBy("k").count().collect()
     assert {r.k: r["count"] for r in got} == {"b": 1, "c": 22}
+
+
+def test_command_line_refresh_and_ingest(spark, tmp_path, data_root):
+    from geomarts.__main__ import main
+
+    lake = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "marts")
+    assert main(["refresh", f"{lake}/geo_events.parquet", f"{lake}/cities.parquet", out, "--as-of", "2022-06-01"]) == 0
+    assert sorted(os.listdir(out)) == ["friends", "users", "zones"]
+    assert main(["users", f"{lake}/geo_events.parquet", f"{lake}/cities.parquet", str(tmp_path / "u")]) == 0
+    assert spark.read.parquet(str(tmp_path / "u")).count() == spark.read.parquet(f"{out}/users").count()
+    staging, store_path = str(tmp_path / "staging"), str(tmp_path / "ods")
+    _staged(spark, staging)
+    assert main(["ingest", staging, store_path, "--end-date", "2022-05-21", "--depth", "2"]) == 0
+    assert sorted(p for p in os.listdir(store_path) if p.startswith("date=")) == ["date=2022-05-20", "date=2022-05-21"]
