@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.operators.locate import attach_nearest_zone
+from geomarts.runtime import tune_session
 from geomarts.operators.normalize import distinct_flat_events, normalize_events
 from geomarts.sources.events import scan_events
 from geomarts.sources.zones import ZoneCatalog, load_zones, read_zone_csv, read_zone_parquet
@@ -23,6 +24,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None, events_path: str | None = None,
                  zones_path: str | None = None):
+        tune_session(spark)
         self.spark = spark
         self.root = root
         self.events_path = events_path or os.path.join(root, "geo_events.parquet")

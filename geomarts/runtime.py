@@ -53,3 +53,19 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_run_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# HotSpot does not JIT-compile methods above 8,000 bytes of bytecode.  Spark's
+# default limit for whole-stage generated methods is the JVM maximum (65,535),
+# so a wide fused stage (scan, time parsing, zone search) can be generated as
+# one method that then runs interpreted.  At 8,000 Spark falls back to
+# per-operator code for such stages instead, which the JIT compiles.
+JIT_METHOD_LIMIT = "8000"
+_SPARK_DEFAULT_METHOD_LIMIT = "65535"
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Applies settings that change speed, never results, unless the session already overrides them."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, _SPARK_DEFAULT_METHOD_LIMIT) == _SPARK_DEFAULT_METHOD_LIMIT:
+        spark.conf.set(key, JIT_METHOD_LIMIT)

@@ -199,16 +199,20 @@ class ZoneCatalog:
             ]
         )
 
-    def nearest_index(self, lat: Column, lon: Column) -> Column:
-        """0-based position (in zone-id order) of the zone nearest to the point.
+    @staticmethod
+    def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+        """The point as a unit vector ``(x, y, z)`` (latitude and longitude in degrees)."""
+        p, lam = F.radians(lat), F.radians(lon)
+        return F.cos(p) * F.cos(lam), F.cos(p) * F.sin(lam), F.sin(p)
+
+    def index_from_vector(self, x: Column, y: Column, zc: Column) -> Column:
+        """0-based position (in zone-id order) of the zone nearest to unit vector ``(x, y, z)``.
 
         Great-circle distance grows as the dot product of the two unit vectors
         shrinks, so the search compares five multiply-adds per zone instead of
         a full haversine; equal products go to the lower position, that is the
-        lower zone id.  The generated code stays small enough for the JIT.
+        lower zone id.
         """
-        p, lam = F.radians(lat), F.radians(lon)
-        x, y, zc = F.cos(p) * F.cos(lam), F.cos(p) * F.sin(lam), F.sin(p)
         vecs = self._unit_vectors()
         if len(vecs) <= INLINE_ZONE_LIMIT:
             cands = [
@@ -222,6 +226,10 @@ class ZoneCatalog:
         )
         return F.array_min(scored)["i"]
 
+    def nearest_index(self, lat: Column, lon: Column) -> Column:
+        """0-based position (in zone-id order) of the zone nearest to the point, as one expression."""
+        return self.index_from_vector(*self.unit_vector(lat, lon))
+
     def zone_at(self, lat: Column, lon: Column, index: Column) -> Column:
         """Struct ``(distance_km, zone_id, city, timezone)`` of the zone at ``index`` (from ``nearest_index``).
 
@@ -251,13 +259,16 @@ class ZoneCatalog:
     def with_nearest(self, df: DataFrame, lat: str = "lat", lon: str = "lon", name: str = "near") -> DataFrame:
         """Adds struct column ``name`` with the nearest zone, searching once per row.
 
-        The zone index is computed in its own projection; because the later
-        projection reads it several times, Catalyst keeps the two apart instead
-        of inlining the search into every field.
+        Three projections: the point's unit vector, the zone index, the zone
+        struct.  Each later one reads the earlier columns several times, so
+        Catalyst keeps them apart instead of inlining the trigonometry into
+        every candidate or the search into every field.
         """
-        idx = f"_{name}_index"
-        with_idx = df.withColumn(idx, self.nearest_index(F.col(lat), F.col(lon)))
-        return with_idx.withColumn(name, self.zone_at(F.col(lat), F.col(lon), F.col(idx))).drop(idx)
+        vx, vy, vz, idx = f"_{name}_x", f"_{name}_y", f"_{name}_z", f"_{name}_index"
+        x, y, zc = self.unit_vector(F.col(lat), F.col(lon))
+        step = df.withColumns({vx: x, vy: y, vz: zc})
+        step = step.withColumn(idx, self.index_from_vector(F.col(vx), F.col(vy), F.col(vz))).drop(vx, vy, vz)
+        return step.withColumn(name, self.zone_at(F.col(lat), F.col(lon), F.col(idx))).drop(idx)
 
     def with_nearest_two(self, df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
         """Adds ``first`` and ``second``: the nearest and second-nearest zone structs (see ``zone_at``).

@@ -17,6 +17,7 @@ from geomarts.functions.geo import is_position
 from geomarts.operators import social, zones
 from geomarts.operators.locate import attach_nearest_zone
 from geomarts.operators.normalize import normalize_events, row_identity
+from geomarts.runtime import tune_session
 from geomarts.schemas import RAW_EVENTS
 from geomarts.sources.zones import ZoneCatalog
 from geomarts.streaming import tables
@@ -41,6 +42,7 @@ ZONE_COUNT_COLUMNS = [
 
 def staged_stream(spark: SparkSession, staging_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The staging folder as a stream of raw events; ``date`` comes from the folder names."""
+    tune_session(spark)
     reader = spark.readStream.schema(RAW_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
