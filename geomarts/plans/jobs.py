@@ -312,7 +312,16 @@ def reaction_reach_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def user_activity_summary_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return activity.user_activity_summary(Lake(spark, lake_dir).distinct_flat())
+    lake = Lake(spark, lake_dir)
+    # Only rows whose actor field is set can have an actor; dropping the rest first keeps the
+    # deduplication shuffle small.
+    kind = F.col("event_type")
+    with_actor_field = (
+        ((kind == "message") & F.col("event.message_from").isNotNull())
+        | ((kind == "reaction") & F.col("event.reaction_from").isNotNull())
+        | ((kind == "subscription") & F.col("event.user").isNotNull())
+    )
+    return activity.user_activity_summary(distinct_flat_events(lake.raw().where(with_actor_field)))
 
 
 # ---- all marts --------------------------------------------------------------------

@@ -127,3 +127,18 @@ def test_checkpoint_root_falls_back_to_a_private_folder_in_local_mode(spark, mon
     s.sparkContext.dir = None
     with pytest.raises(RuntimeError):
         rt.checkpoint_root(s)
+
+
+def test_tuning_keeps_an_explicit_setting(spark):
+    from geomarts.runtime import tune_session
+    key = "spark.sql.codegen.hugeMethodLimit"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "65535")
+        tune_session(spark)
+        assert spark.conf.get(key) == "8000"
+        spark.conf.set(key, "4000")
+        tune_session(spark)
+        assert spark.conf.get(key) == "4000"
+    finally:
+        spark.conf.set(key, old)
