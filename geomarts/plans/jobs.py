@@ -22,8 +22,10 @@ from geomarts.plans.lake import Lake
 from geomarts.runtime import materialize, new_run_folder
 from geomarts.schemas import FLAT_EVENT_COLUMNS
 
-# Reporting date of the marts when a job is run without one: the day after
-# the log's last event day (the log covers March to May 2022).
+# Reporting date of the lake snapshot these jobs report on: the day after the
+# log's last event day (the log covers March to May 2022).  It is the friends
+# mart's ``processed_dttm`` and the reference point of the inactivity report;
+# the operators themselves take the date as a parameter.
 SNAPSHOT_DATE = dt.date(2022, 6, 1)
 
 
