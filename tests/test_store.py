@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from geomarts.operators import quality
@@ -110,3 +112,14 @@ def test_command_line_refresh_and_ingest(spark, tmp_path, data_root):
     _staged(spark, staging)
     assert main(["ingest", staging, store_path, "--end-date", "2022-05-21", "--depth", "2"]) == 0
     assert sorted(p for p in os.listdir(store_path) if p.startswith("date=")) == ["date=2022-05-20", "date=2022-05-21"]
+
+
+@pytest.mark.parametrize("command", ["zones", "friends"])
+def test_command_line_single_marts(spark, tmp_path, data_root, command):
+    from geomarts.__main__ import main
+
+    lake = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / command)
+    extra = ["--as-of", "2022-06-01"] if command == "friends" else []
+    assert main([command, f"{lake}/geo_events.parquet", f"{lake}/cities.parquet", out] + extra) == 0
+    assert spark.read.parquet(out).columns[:2] == (["month", "week"] if command == "zones" else ["user_left", "user_right"])
