@@ -123,3 +123,16 @@ def test_command_line_single_marts(spark, tmp_path, data_root, command):
     extra = ["--as-of", "2022-06-01"] if command == "friends" else []
     assert main([command, f"{lake}/geo_events.parquet", f"{lake}/cities.parquet", out] + extra) == 0
     assert spark.read.parquet(out).columns[:2] == (["month", "week"] if command == "zones" else ["user_left", "user_right"])
+
+
+def test_quality_profile_hand_case(spark):
+    d = D(2022, 5, 3)
+    copy = event("message", when="2022-05-01 10:00:00", date=d, message_from=1, pos=(1.0, 2.0))
+    rows = [
+        copy, copy, copy,
+        event("message", when="2022-05-03 09:00:00", date=d, message_from=2, pos=(float("nan"), 2.0)),
+        event("message", when="unknown", message_ts="2022-04-30 23:00:00", date=d, message_from=3),
+        event("message", when="0000-00-00 00:00:00", date=d, message_from=4, pos=(1.0, 2.0)),
+    ]
+    got = quality.event_quality_profile(events_frame(spark, rows)).collect()
+    assert [tuple(r) for r in got] == [(d, "message", 6, 2, 1, 2, 2, 4, 3)]
