@@ -14,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.runtime import materialize
-
-MAX_ROUNDS = 200
+from geomarts.runtime import Scratch, materialize
 
 
 def undirected_edges(pairs: DataFrame, left: str = "user_left", right: str = "user_right") -> DataFrame:
@@ -25,29 +23,33 @@ def undirected_edges(pairs: DataFrame, left: str = "user_left", right: str = "us
     return p.unionByName(p.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``user_id, component_id`` for every node of ``edges`` (``src, dst``, both directions)."""
-    edges = materialize(edges)
-    labels = edges.groupBy("src").agg(F.min("dst").alias("m")).select(
-        F.col("src").alias("node"), F.least("src", "m").alias("label")
-    )
-    labels = materialize(labels)
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.min("label").alias("offer")
-        ).withColumnRenamed("dst", "node")
-        stepped = labels.join(offered, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-        )
-        target = stepped.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        jumped = stepped.join(target, stepped.label == target.t_node, "left").select(
-            "node", "old", F.least("label", F.coalesce("t_label", "label")).alias("label")
-        )
-        jumped = materialize(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component_id"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``user_id, component_id`` for every node of ``edges`` (``src, dst``, both directions).
+
+    Rounds go on until no label moves; labels only fall, so the loop ends by itself.
+    Only the final labels stay on disk.
+    """
+    with Scratch(edges.sparkSession, "components") as scratch:
+        edges = scratch.keep(edges)
+        labels = scratch.keep(edges.groupBy("src").agg(F.min("dst").alias("m")).select(
+            F.col("src").alias("node"), F.least("src", "m").alias("label")
+        ))
+        moved = True
+        while moved:
+            offered = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+                F.min("label").alias("offer")
+            ).withColumnRenamed("dst", "node")
+            stepped = scratch.keep(labels.join(offered, "node", "left").select(
+                "node",
+                F.col("label").alias("old"),
+                F.least("label", F.coalesce("offer", "label")).alias("label"),
+            ))
+            target = stepped.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
+            jumped = scratch.keep(stepped.join(target, stepped.label == target.t_node, "left").select(
+                "node", "old", F.least("label", F.coalesce("t_label", "label")).alias("label")
+            ))
+            moved = not jumped.where(F.col("label") != F.col("old")).isEmpty()
+            scratch.drop(stepped)
+            scratch.drop(labels)
+            labels = jumped
+        return materialize(labels.select(F.col("node").alias("user_id"), F.col("label").alias("component_id")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    if not sc.master.startswith("local"):
+    if sc.master.startswith("local-cluster") or not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="geomarts-checkpoints-"))
     return sc.getCheckpointDir()
@@ -52,7 +53,52 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_run_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, deleted together when the job no longer reads them.
+
+    Use as a context manager around the steps that read the tables.  A table
+    that the returned result still reads is written with :func:`materialize`
+    instead.  Only the folder this object created is removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str = "scratch"):
+        self.spark = spark
+        self.path = new_run_folder(spark, name)
+        self._tables = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def table_path(self) -> str:
+        """A fresh path inside the scratch folder."""
+        self._tables += 1
+        return f"{self.path}/t{self._tables:05d}"
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Writes ``df`` as Parquet into the scratch folder and reads it back under the same schema."""
+        path = self.table_path()
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, df: DataFrame) -> None:
+        """Deletes one table that :meth:`keep` returned, ahead of the rest."""
+        for folder in {name.rsplit("/", 1)[0] for name in df.inputFiles()}:
+            if f"{self.path.rstrip('/').rsplit('/', 1)[-1]}/t" in folder:
+                delete_folder(self.spark, folder)
+
+    def __exit__(self, kind: type[BaseException] | None, error: BaseException | None,
+                 trace: TracebackType | None) -> None:
+        if self._tables:
+            delete_folder(self.spark, self.path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the calling job created earlier in the same run."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
 # HotSpot does not JIT-compile methods above 8,000 bytes of bytecode.  Spark's
