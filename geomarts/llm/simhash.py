@@ -236,7 +236,7 @@ def verified_links(keys: DataFrame, max_distance: int) -> DataFrame:
     return hubs.where("a != b").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parts: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parts: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are linked;
