@@ -169,7 +169,7 @@ hippocratic | 1 | hippocratic | hippocratic license( (version )?[123] [01])?
 openrail | 1 | rail | (bigscience |creativeml )?open ?rail( m| s)?( license)?
 openrail | 1 | openrail | (bigscience |creativeml )?openrail( m| s)?( license)?
 cc0-1.0 | 0 | cc0 | spdx license identifier cc0 1 0
-cc0-1.0 | 0 | cc0 | creativecommons org publicdomain zero 1 0
+cc0-1.0 | 0 | publicdomain | creativecommons org publicdomain zero 1 0
 cc0-1.0 | 1 | cc0 | (creative commons )?cc0( 1 0)?( universal)?
 cc0-1.0 | 1 | zero | creative commons zero( (version |v)?1 0)?
 cc-by-nc-nd | 0 | creativecommons | creativecommons org licenses by nc nd( [1234] [05])?

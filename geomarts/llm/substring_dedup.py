@@ -192,15 +192,13 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         return materialize(spans, "repeated-spans")
 
 
-def merged(spans: list[dict]) -> list[tuple[int, int]]:
+def merged(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
     """Overlapping or touching spans as one, in order."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], stop))
-        else:
-            out.append((start, stop))
-    return out
+    order = np.argsort(starts, kind="stable")
+    starts, reached = starts[order], np.maximum.accumulate(stops[order])
+    fresh = np.append(True, starts[1:] > reached[:-1])[: len(starts)]
+    last = np.append(fresh[1:], True)[: len(starts)]
+    return list(zip(starts[fresh].tolist(), reached[last].tolist()))
 
 
 def remaining(data: bytes, cuts: list[tuple[int, int]]) -> bytes:
@@ -218,15 +216,18 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES, carried: tuple[
     """
     spans = repeated_spans(keyed(docs), window)
     found = keyed(docs, carried).join(spans, KEY, "left").select(
-        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), *carried, "text", "spans"
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), *carried, "text",
+        F.coalesce("spans", F.array().cast("array<struct<start:long,stop:long>>")).alias("spans"),
     )
     size = len(carried) + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, found in zip(batch.column(size), batch.column(size + 1)):
-                data, cuts = text.as_py(), merged(found.as_py() or [])
+            rows, lists = [], batch.column(size + 1)
+            edges = lists.offsets.to_numpy()
+            starts, stops = (lists.values.field(name).to_numpy() for name in ("start", "stop"))
+            for text, a, b in zip(batch.column(size), edges[:-1], edges[1:]):
+                data, cuts = text.as_py(), merged(starts[a:b], stops[a:b])
                 rows.append((len(data), sum(b - a for a, b in cuts), len(cuts), remaining(data, cuts)))
             sizes, removed, counts, kept = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import string
+import struct
 from functools import lru_cache
 
 REMEMBERED_PARTS = 250_000
@@ -35,7 +36,7 @@ class TokenEncoder(dict):
     def whole(self, text: str) -> bytes:
         """The ids that the library gives for the text, without special tokens added."""
         ids = self.library.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, part: str) -> bytes | None:
         if len(self) >= REMEMBERED_PARTS:  # parts used since the last turnover are found again in the older half
