@@ -48,7 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"geomarts-{args.command}").getOrCreate()
     if args.command == "ingest":
-        ingest_events(spark, args.staging, args.store, args.end_date, args.depth, args.overwrite)
+        outcome = ingest_events(spark, args.staging, args.store, args.end_date, args.depth, args.overwrite)
+        for name in ("copied", "skipped", "missing"):
+            print(name, *outcome[name], sep="\t")
         return 0
     lake = Lake(spark, events_path=args.events, zones_path=args.cities)
     if args.command == "refresh":

@@ -17,15 +17,12 @@ def channel_sizes(distinct_flat: DataFrame, zones: ZoneCatalog) -> DataFrame:
     """
     subs = distinct_flat.where((F.col("event_type") == "subscription") & F.col("channel").isNotNull())
     located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    # The search runs on every row (a missing position is searched as 0, 0)
-    # and the guard sits outside it: the index passed on is never NULL.
-    idx = zones.nearest_index(F.coalesce("lat", F.lit(0.0)), F.coalesce("lon", F.lit(0.0)))
-    ids = F.array(*[F.lit(z.zone_id) for z in zones.zones])
-    rows = subs.select(
-        "channel", "subscriber",
-        located.alias("located"),
-        F.when(located, F.element_at(ids, idx + 1)).alias("zone_id"),
+    # The search runs on every row (a missing position is searched as 0, 0) and its result is used where there is one.
+    placed = subs.select(
+        "channel", "subscriber", located.alias("located"),
+        F.coalesce("lat", F.lit(0.0)).alias("lat"), F.coalesce("lon", F.lit(0.0)).alias("lon"),
     )
+    rows = zones.with_nearest(placed).withColumn("zone_id", F.when(F.col("located"), F.col("near.zone_id")))
     return rows.groupBy("channel").agg(
         F.count(F.lit(1)).alias("subscriptions"),
         F.count_distinct("subscriber").alias("subscribers"),

@@ -99,14 +99,15 @@ def city_stays(locations: DataFrame) -> DataFrame:
         ).alias("first_change"),
     )
     by_day = Window.partitionBy("user_id").orderBy("day")
-    after = by_day.rowsBetween(1, Window.unboundedFollowing)
+    # Newest day first, the days after a row are a growing frame: one pass per user.
+    after = Window.partitionBy("user_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("last_zone").over(by_day)
     days = days.withColumn(
         "opens_with_start", prev_last.isNull() | (prev_last != F.col("first_zone"))
     ).withColumn(
         "first_start", F.when(F.col("opens_with_start"), F.col("first_minute")).otherwise(F.col("first_change"))
     ).withColumn(
-        "next_start_after", F.first("first_start", ignorenulls=True).over(after)
+        "next_start_after", F.last("first_start", ignorenulls=True).over(after)
     ).withColumn(
         "user_last_minute", F.max("last_minute").over(Window.partitionBy("user_id"))
     ).select("user_id", "day", "opens_with_start", "next_start_after", "user_last_minute")

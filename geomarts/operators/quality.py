@@ -7,6 +7,8 @@ the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,15 +106,16 @@ def expand_copies(groups: DataFrame, data_cols: list[str], chunk: int = COPY_CHU
     ).drop("_copy")
 
 
-def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quarantine_split(raw: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
     """Splits the log into passing rows (one of each set of copies) and failing rows with a ``reason``.
 
     Of n equal rows, n - 1 fail as ``copy``; the remaining one is checked for
     a known type, a valid time and an actor, in that order.  A missing
     position is not a failure.  Copies are counted map-side and regenerated
-    from the count (``expand_copies``), never gathered.
+    from the count (``expand_copies``), never gathered.  ``keep`` may write the
+    grouped rows, which both results read, so the log is scanned once.
     """
-    g = copy_counts(raw, keep_body=True).withColumn("reason", failure_reason())
+    g = keep(copy_counts(raw, keep_body=True).withColumn("reason", failure_reason()))
     data_cols = raw.columns
     passing = g.where(F.col("reason").isNull()).select(*data_cols)
     first_fail = g.where(F.col("reason").isNotNull()).select(*data_cols, "reason")

@@ -28,16 +28,20 @@ _CELL_SLACK = 1.0 + 1e-9
 _FORWARD_NEIGHBOURS = [d for d in itertools.product((-1, 0, 1), repeat=3) if d >= (0, 0, 0)]
 
 
-def subscription_points(flat: DataFrame, zones: ZoneCatalog) -> DataFrame:
-    """Distinct ``(channel, user_id, lat, lon)`` of subscriptions with a position, a channel and a subscriber, with their zone."""
-    pts = flat.where(
+def located_subscriptions(flat: DataFrame) -> DataFrame:
+    """``channel, user_id, lat, lon`` of subscriptions with a position, a channel and a subscriber; rows may repeat."""
+    return flat.where(
         (F.col("event_type") == "subscription")
         & F.col("channel").isNotNull()
         & F.col("subscriber").isNotNull()
         & F.col("lat").isNotNull()
         & F.col("lon").isNotNull()
-    ).select("channel", F.col("subscriber").alias("user_id"), "lat", "lon").distinct()
-    return attach_nearest_zone(pts, zones)
+    ).select("channel", F.col("subscriber").alias("user_id"), "lat", "lon")
+
+
+def subscription_points(flat: DataFrame, zones: ZoneCatalog) -> DataFrame:
+    """Distinct located subscriptions with their zone."""
+    return attach_nearest_zone(located_subscriptions(flat).distinct(), zones)
 
 
 def co_subscribers(points: DataFrame) -> DataFrame:

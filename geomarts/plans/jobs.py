@@ -169,11 +169,11 @@ def zone_event_counts_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def zone_registrations_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return zones.zone_registrations(Lake(spark, lake_dir).located())
+    return zones.zone_registrations(Lake(spark, lake_dir).located_rows())
 
 
 def user_registrations_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return zones.user_registrations(Lake(spark, lake_dir).located())
+    return zones.user_registrations(Lake(spark, lake_dir).located_rows())
 
 
 def zone_mart_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -188,11 +188,11 @@ def zone_daily_activity_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def zone_weekly_active_users_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return zones.zone_weekly_active_users(Lake(spark, lake_dir).located())
+    return zones.zone_weekly_active_users(Lake(spark, lake_dir).located_rows())
 
 
 def approx_zone_weekly_active_users_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return zones.approx_zone_weekly_active_users(Lake(spark, lake_dir).located())
+    return zones.approx_zone_weekly_active_users(Lake(spark, lake_dir).located_rows())
 
 
 def zone_hourly_local_activity_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def _points(lake: Lake) -> DataFrame:
 
 
 def co_subscribers_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return social.co_subscribers(_points(Lake(spark, lake_dir)))
+    return social.co_subscribers(social.located_subscriptions(Lake(spark, lake_dir).flat()))
 
 
 def nearby_subscribers_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -302,9 +302,9 @@ def channel_weekly_new_subscribers_job(spark: SparkSession, lake_dir: str) -> Da
 
 def reactions_per_message_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    rows = lake.raw().where(F.col("event.message_id").isNotNull() & F.col("event_type").isin("reaction", "message"))
+    rows = lake.raw().where(F.col("event.message_id").isNotNull() & (F.col("event_type") == "reaction"))
     flat = distinct_flat_events(rows, extra={"reaction_type": F.col("event.reaction_type")})
-    return reactions.reactions_per_message(flat)
+    return reactions.reactions_per_message(flat, messages=lake.flat())
 
 
 def reaction_reach_job(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.operators.locate import attach_nearest_zone
 from geomarts.runtime import tune_session
-from geomarts.operators.normalize import distinct_flat_events, normalize_events
+from geomarts.operators.normalize import distinct_flat_events, normalize_events, with_position
 from geomarts.sources.events import scan_events
 from geomarts.sources.zones import ZoneCatalog, load_zones, read_zone_csv, read_zone_parquet
 
@@ -52,6 +52,10 @@ class Lake:
     def zones(self) -> ZoneCatalog:
         return ZoneCatalog.load(self.raw_zones())
 
+    def located_rows(self) -> DataFrame:
+        """Every row with a position, copies kept, with its nearest zone: for distinct counts and minima."""
+        return attach_nearest_zone(normalize_events(with_position(self.raw())), self.zones)
+
     def located(self, with_timezone: bool = False) -> DataFrame:
         """Distinct rows with a position, flattened, with nearest zone and distance."""
         flat = distinct_flat_events(self.raw(), located_only=True)

@@ -10,6 +10,7 @@ executor never forces them again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from geomarts.operators import mobility, quality, social, zones
 from geomarts.operators.locate import attach_nearest_zone
 from geomarts.operators.normalize import distinct_flat_events
 from geomarts.plans.lake import Lake
-from geomarts.runtime import materialize
+from geomarts.runtime import Scratch, materialize
 from geomarts.sources.layout import write_partitioned
 
 
@@ -34,13 +35,17 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def build_marts(distinct_flat: DataFrame, zone_catalog, as_of=None) -> dict[str, DataFrame]:
-    """The three marts from one deduplicated flat log (best materialised, as each mart reads it)."""
+def build_marts(distinct_flat: DataFrame, zone_catalog, as_of=None,
+                keep: Callable[[DataFrame], DataFrame] = materialize) -> dict[str, DataFrame]:
+    """The three marts from one deduplicated flat log (best materialised, as each mart reads it).
+
+    ``keep`` writes an intermediate table that a mart reads twice.
+    """
     located = attach_nearest_zone(
         distinct_flat.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), zone_catalog
     )
-    stays = mobility.city_stays(materialize(mobility.user_locations(distinct_flat, zone_catalog)))
-    points = materialize(social.subscription_points(distinct_flat, zone_catalog))
+    stays = mobility.city_stays(keep(mobility.user_locations(distinct_flat, zone_catalog)))
+    points = keep(social.subscription_points(distinct_flat, zone_catalog))
     return {
         "users": mobility.user_mart(stays),
         "zones": zones.zone_mart(located),
@@ -53,14 +58,15 @@ def refresh_marts(spark: SparkSession, events_path: str, zones_path: str, out_di
     """Rebuilds ``users``, ``zones`` and ``friends`` under ``out_dir``; returns ``mart, rows`` as written."""
     lake = Lake(spark, events_path=events_path, zones_path=zones_path)
     catalog = lake.zones
-    shared = materialize(distinct_flat_events(lake.raw()))
-    built = build_marts(shared, catalog, as_of=as_of)
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in built}
-    # The marts are independent: submitting the three writes together lets
-    # the scheduler fill the cluster with all of their tasks at once.
-    with ThreadPoolExecutor(max_workers=len(built)) as pool:
-        for f in [pool.submit(write_mart, df, paths[name]) for name, df in built.items()]:
-            f.result()
+    with Scratch(spark, "refresh") as scratch:
+        shared = scratch.keep(distinct_flat_events(lake.raw()))
+        built = build_marts(shared, catalog, as_of=as_of, keep=scratch.keep)
+        paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in built}
+        # The marts are independent: submitting the three writes together lets
+        # the scheduler fill the cluster with all of their tasks at once.
+        with ThreadPoolExecutor(max_workers=len(built)) as pool:
+            for f in [pool.submit(write_mart, df, paths[name]) for name, df in built.items()]:
+                f.result()
     counts = [
         spark.read.parquet(p).groupBy().count().select(F.lit(name).alias("mart"), F.col("count").alias("rows"))
         for name, p in paths.items()
@@ -77,8 +83,10 @@ def quarantine_bad_events(spark: SparkSession, raw: DataFrame, clean_path: str,
     Returns failing rows per ``date, event_type, reason``, counted from the
     quarantine folder as written.
     """
-    passing, failing = quality.quarantine_split(raw)
-    write_partitioned(passing, clean_path, ["date"])
-    write_partitioned(failing, quarantine_path, ["reason"])
-    stored = spark.read.parquet(quarantine_path)
+    with Scratch(spark, "quarantine") as scratch:
+        passing, failing = quality.quarantine_split(raw, keep=scratch.keep)
+        write_partitioned(passing, clean_path, ["date"])
+        write_partitioned(failing, quarantine_path, ["reason"])
+    # A clean log leaves no file to infer the columns from.
+    stored = spark.read.schema(raw.schema.add("reason", "string")).parquet(quarantine_path)
     return stored.groupBy("date", "event_type", "reason").agg(F.count(F.lit(1)).alias("rows"))

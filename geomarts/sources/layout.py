@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 
 def cluster_for_partitioned_write(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """Range-partitions rows on the folder columns, then a row hash.
+    """Brings the rows of a folder together, in as few tasks as their size allows.
 
-    After a hash shuffle every task holds rows of every folder and writes a
-    file into each (tasks x folders small files).  Ranging on the folder
-    columns gives each task a contiguous slice of folders; the trailing hash
-    lets a large folder (a busy day) be split over several tasks instead of
-    landing in one.
+    The hint shuffles once, without sampling the input first; adaptive
+    execution then merges small folders into one task and splits a large one
+    (a busy day) over several.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(*[F.col(c) for c in partition_cols], row_hash)
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "overwrite",

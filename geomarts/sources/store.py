@@ -50,8 +50,9 @@ def ingest_events(spark: SparkSession, staging_path: str, store_path: str, end_d
                   overwrite: bool = False) -> dict:
     """Copies the ``depth`` staged days ending at ``end_date`` into the store, split by event type.
 
-    Returns the window, the days found already stored, and the days written.
     Days the store already holds are skipped unless ``overwrite`` is set.
+    Returns ``first`` and ``last`` of the window and its days by outcome:
+    ``copied``, ``skipped`` (already stored) and ``missing`` (in neither place).
     """
     first, last = day_window(end_date, depth)
     before = stored_days(spark, store_path, first, last)
@@ -59,7 +60,12 @@ def ingest_events(spark: SparkSession, staging_path: str, store_path: str, end_d
     todo = staged if overwrite or not before else staged.where(~F.col("date").isin(before))
     cols = ["event", "lat", "lon", "date", "event_type"]
     write_store(todo.select(*cols), store_path, overwrite=overwrite)
-    return {"first": first, "last": last, "stored_before": before}
+    found = {r.date for r in staged.select("date").distinct().collect()}  # at most the days of the window
+    skipped = [] if overwrite else before
+    copied = sorted(found - set(skipped))
+    window = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    missing = [day for day in window if day not in found and day not in before]
+    return {"first": first, "last": last, "copied": copied, "skipped": skipped, "missing": missing}
 
 
 def ingest_audit(spark: SparkSession, staging_path: str, store_path: str, end_date, depth: int = 27,

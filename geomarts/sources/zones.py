@@ -1,8 +1,8 @@
 """The zone dimension: city centres with their time zones.
 
 The table is small and does not grow with the event log, so after validation
-it is collected once (behind a size check) and its rows are compiled into
-column expressions.  Nearest-zone lookups then run inside each event's scan
+nearest-zone searches collect it once (behind a size check) and compile its
+rows into column expressions.  Nearest-zone lookups then run inside each event's scan
 stage: no join, no shuffle of events.
 """
 
@@ -22,16 +22,21 @@ from geomarts.schemas import RAW_ZONES
 # over literal structs; above it a literal array is searched with
 # ``transform``/``array_min``, which keeps the plan small.
 INLINE_ZONE_LIMIT = 64
-# The zone table is collected to the Spark driver; refuse tables beyond this size.
+# Nearest-zone searches collect the zone table to the Spark driver; they refuse tables beyond this size.
 MAX_ZONES = 50_000
 
-# City files without a time-zone column follow a naming rule: these cities get
-# Brisbane time, any other city name becomes ``Australia/<city>``.
-BRISBANE_TIME_CITIES = [
-    "Gold Coast", "Cranbourne", "Newcastle", "Wollongong", "Geelong", "Townsville",
-    "Ipswich", "Cairns", "Toowoomba", "Ballarat", "Bendigo", "Launceston",
-    "Mackay", "Rockhampton", "Maitland", "Bunbury",
-]
+# Time zones for city files without a time-zone column.
+CITY_TIMEZONES = {
+    "Australia/Adelaide": ["Adelaide"],
+    "Australia/Brisbane": ["Brisbane", "Cairns", "Gold Coast", "Ipswich", "Mackay", "Rockhampton", "Toowoomba", "Townsville"],
+    "Australia/Darwin": ["Darwin"],
+    "Australia/Hobart": ["Hobart", "Launceston"],
+    "Australia/Melbourne": ["Ballarat", "Bendigo", "Cranbourne", "Geelong", "Melbourne"],
+    "Australia/Perth": ["Bunbury", "Perth"],
+    "Australia/Sydney": ["Canberra", "Maitland", "Newcastle", "Sydney", "Wollongong"],
+}
+# Dot products are compared in steps of its inverse, so that rounding errors don't decide between equal distances.
+PRODUCT_STEPS = 1e12
 
 
 class InvalidZoneTable(ValueError):
@@ -55,20 +60,20 @@ def read_zone_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def derived_timezone(city: Column) -> Column:
-    """Time zone by the naming rule, for city tables that carry none."""
-    return F.when(city.isin(BRISBANE_TIME_CITIES), F.lit("Australia/Brisbane")).otherwise(
-        F.concat(F.lit("Australia/"), city)
-    )
+    """Time zone of a listed city, for city tables that carry none; NULL, hence invalid, for any other name."""
+    return F.coalesce(*[F.when(city.isin(names), F.lit(zone)) for zone, names in CITY_TIMEZONES.items()])
 
 
 def _decimal_comma(c: Column) -> Column:
-    return F.regexp_replace(F.trim(c), ",", ".").try_cast("double")
+    """A plain decimal number with a comma or a dot; any other text gives NULL."""
+    text = F.trim(c)
+    return F.when(text.rlike(r"^[+-]?[0-9]+([.,][0-9]+)?\z"), F.regexp_replace(text, ",", ".").try_cast("double"))
 
 
 def typed_zones(raw: DataFrame) -> DataFrame:
     """Typed zone columns plus ``problem``: the reason a row is invalid, or NULL."""
     known = sorted(zoneinfo.available_timezones())
-    zone_id = F.when(F.trim(F.col("id")).rlike(r"^[+-]?[0-9]+$"), F.trim(F.col("id")).try_cast("int"))
+    zone_id = F.when(F.trim(F.col("id")).rlike(r"^[+-]?[0-9]+\z"), F.trim(F.col("id")).try_cast("int"))
     lat = _decimal_comma(F.col("lat"))
     lon = _decimal_comma(F.col("lng"))
     typed = raw.select(
@@ -89,35 +94,29 @@ def typed_zones(raw: DataFrame) -> DataFrame:
     return typed.withColumn("problem", problem)
 
 
-def _validated_rows(raw: DataFrame, max_zones: int = None) -> tuple[DataFrame, list]:
-    limit = MAX_ZONES if max_zones is None else max_zones
-    typed = typed_zones(raw)
-    rows = typed.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise InvalidZoneTable(
-            f"more than {limit} zones; nearest-zone search needs a spatial index at that size"
-        )
-    bad = [f"{r.raw_id!r}: {r.problem}" for r in rows if r.problem is not None]
-    if bad:
-        raise InvalidZoneTable("invalid zone rows: " + "; ".join(bad[:20]))
-    seen, repeated = set(), set()
-    for r in rows:
-        (repeated if r.zone_id in seen else seen).add(r.zone_id)
-    if repeated:
-        raise InvalidZoneTable("repeated zone ids: " + ", ".join(str(z) for z in sorted(repeated)[:20]))
-    return typed.select("zone_id", "city", "zone_lat", "zone_lon", "timezone"), rows
-
-
 def load_zones(raw: DataFrame) -> DataFrame:
     """Validated zones: ``zone_id INT, city, zone_lat, zone_lon DOUBLE, timezone``.
 
     Coordinates use a decimal comma.  The whole table is rejected
     (``InvalidZoneTable``) if an id is not an integer or repeats, a coordinate
     does not parse or is out of range, or a time zone is not a known IANA id,
-    because a single bad centre would silently misplace events.  The table is
-    a small dimension: it is checked in one bounded collect.
+    because a single bad centre would silently misplace events.  The checks
+    run as Spark aggregates, so a table of any size can be loaded; the error
+    names the first few faults.
     """
-    return _validated_rows(raw)[0]
+    typed = typed_zones(raw)
+    bad = typed.where("problem is not null").select("raw_id", "problem").limit(20).collect()
+    if bad:
+        raise InvalidZoneTable("invalid zone rows: " + "; ".join(f"{r.raw_id!r}: {r.problem}" for r in bad))
+    repeated = typed.groupBy("zone_id").count().where("count > 1").orderBy("zone_id").limit(20).collect()
+    if repeated:
+        raise InvalidZoneTable("repeated zone ids: " + ", ".join(str(r.zone_id) for r in repeated))
+    return typed.select("zone_id", "city", "zone_lat", "zone_lon", "timezone")
+
+
+def _rank_key(product: Column) -> Column:
+    """Smaller for a larger dot product, equal for products that differ by rounding only."""
+    return (F.lit(-PRODUCT_STEPS) * product).cast("long")
 
 
 @dataclass(frozen=True)
@@ -149,9 +148,8 @@ class ZoneCatalog:
 
     @classmethod
     def load(cls, raw: DataFrame, max_zones: int = MAX_ZONES) -> "ZoneCatalog":
-        """Validates a raw city table and compiles it, with a single bounded collect."""
-        _, rows = _validated_rows(raw, max_zones)
-        return cls([Zone(r.zone_id, r.city, r.zone_lat, r.zone_lon, r.timezone) for r in rows])
+        """Validates a raw city table and compiles it."""
+        return cls.from_frame(load_zones(raw), max_zones)
 
     def _literal_array(self) -> Column:
         return F.array(
@@ -216,22 +214,18 @@ class ZoneCatalog:
         vecs = self._unit_vectors()
         if len(vecs) <= INLINE_ZONE_LIMIT:
             cands = [
-                F.struct((-(x * F.lit(ux) + y * F.lit(uy) + zc * F.lit(uz))).alias("k"), F.lit(i).alias("i"))
+                F.struct(_rank_key(x * F.lit(ux) + y * F.lit(uy) + zc * F.lit(uz)).alias("k"), F.lit(i).alias("i"))
                 for i, (ux, uy, uz) in enumerate(vecs)
             ]
             return cands[0]["i"] if len(cands) == 1 else F.least(*cands)["i"]
         table = F.array(*[F.array(F.lit(ux), F.lit(uy), F.lit(uz)) for ux, uy, uz in vecs])
         scored = F.transform(
-            table, lambda v, i: F.struct((-(x * v[0] + y * v[1] + zc * v[2])).alias("k"), i.alias("i"))
+            table, lambda v, i: F.struct(_rank_key(x * v[0] + y * v[1] + zc * v[2]).alias("k"), i.alias("i"))
         )
         return F.array_min(scored)["i"]
 
-    def nearest_index(self, lat: Column, lon: Column) -> Column:
-        """0-based position (in zone-id order) of the zone nearest to the point, as one expression."""
-        return self.index_from_vector(*self.unit_vector(lat, lon))
-
     def zone_at(self, lat: Column, lon: Column, index: Column) -> Column:
-        """Struct ``(distance_km, zone_id, city, timezone)`` of the zone at ``index`` (from ``nearest_index``).
+        """Struct ``(distance_km, zone_id, city, timezone)`` of the zone at ``index`` (in zone-id order).
 
         ``index`` must not be NULL: ``element_at`` over a literal array does
         not return NULL for a NULL index.
@@ -248,14 +242,6 @@ class ZoneCatalog:
             zone["timezone"].alias("timezone"),
         )
 
-    def nearest(self, lat: Column, lon: Column) -> Column:
-        """The nearest zone as one expression (see ``zone_at``); positions must be non-NULL.
-
-        Each field read from the result repeats the search in the plan; on a
-        DataFrame prefer ``with_nearest``, which runs the search once per row.
-        """
-        return self.zone_at(lat, lon, self.nearest_index(lat, lon))
-
     def with_nearest(self, df: DataFrame, lat: str = "lat", lon: str = "lon", name: str = "near") -> DataFrame:
         """Adds struct column ``name`` with the nearest zone, searching once per row.
 
@@ -276,14 +262,15 @@ class ZoneCatalog:
         Both come from one sorted ``transform`` of (negated dot product,
         position) pairs: a single compact expression, so filters that Catalyst
         pushes below the projection copy little, and the second search never
-        refers back to the first.  ``second`` is NULL with a single zone.
+        refers back to the first.  Products are rounded, so equal distances go
+        by zone id.  ``second`` is NULL with a single zone.
         """
         la, lo = F.col(lat), F.col(lon)
         p, lam = F.radians(la), F.radians(lo)
         x, y, zc = F.cos(p) * F.cos(lam), F.cos(p) * F.sin(lam), F.sin(p)
         table = F.array(*[F.array(F.lit(u[0]), F.lit(u[1]), F.lit(u[2])) for u in self._unit_vectors()])
         ranked = F.sort_array(F.transform(
-            table, lambda v, i: F.struct((-(x * v[0] + y * v[1] + zc * v[2])).alias("k"), i.alias("i"))))
+            table, lambda v, i: F.struct(_rank_key(x * v[0] + y * v[1] + zc * v[2]).alias("k"), i.alias("i"))))
         step = df.withColumn("_two", F.slice(ranked, 1, 2))
         second = F.when(F.size("_two") > 1, self.zone_at(la, lo, F.element_at("_two", -1)["i"]))
         return step.withColumn("first", self.zone_at(la, lo, F.element_at("_two", 1)["i"])).withColumn(
