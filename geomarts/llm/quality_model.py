@@ -23,7 +23,7 @@ from geomarts.llm.labelled import held_out, training_rows
 FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
 NGRAM_BYTES = 4
-MAX_TRAINING_ROWS = 6000
+MAX_TRAINING_ROWS = 5000
 _PIECE = 1 << 20
 # Documents are also grouped by the size of their n-gram set and how much of it is new text rather than repetition.
 SIZE_STEPS, NOVELTY_STEPS = 12, 12
@@ -87,7 +87,7 @@ def dual_coordinate_descent(rows: list[np.ndarray], scale: np.ndarray, signs: np
     """
     weights, common, own, duals = np.zeros(FEATURES), 0.0, np.zeros(SHAPES), np.zeros(len(rows))
     shapes, rows = [int(f[0]) for f in rows], [f[1:] for f in rows]
-    inputs = [scale[f] / np.sqrt(max(len(f), 1)) for f in rows]
+    inputs = [(scale[f] / np.sqrt(max(len(f), 1))).astype(np.float32) for f in rows]
     norms = np.array([float(x @ x) + 2 for x in inputs])
     order = np.random.default_rng(seed)
     for _ in range(epochs):

@@ -89,9 +89,12 @@ def window_runs(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """Values of a column that occur more than once."""
-    return rows.groupBy(column).agg(F.count("*").alias("n")).where("n > 1").select(column)
+def repeated_values(rows: DataFrame, column: str, scratch: Scratch) -> DataFrame:
+    """Values of a column that occur more than once.
+
+    They are written first: a join with a plain table lets Spark split a value that very many rows hold.
+    """
+    return scratch.keep(rows.groupBy(column).agg(F.count("*").alias("n")).where("n > 1").select(column))
 
 
 def unsettled_windows(texts: DataFrame, runs: DataFrame, scratch: Scratch, window: int) -> DataFrame:
@@ -156,10 +159,10 @@ def unsettled_windows(texts: DataFrame, runs: DataFrame, scratch: Scratch, windo
 
     schema = "content long, back int, digit long"
     blocks = scratch.keep(held.mapInArrow(digits(BLOCK_WINDOWS, False), schema))
-    alive = blocks.join(repeated_values(blocks, "digit"), "digit").groupBy("content").agg(F.collect_list("back").alias("blocks"))
+    alive = blocks.join(repeated_values(blocks, "digit", scratch), "digit").groupBy("content").agg(F.collect_list("back").alias("blocks"))
     left = held.join(alive, "content").select("content", "more", "anchor", "data", "blocks")
     windows = scratch.keep(left.mapInArrow(digits(1, True), schema))
-    found = windows.join(repeated_values(windows, "digit"), "digit").groupBy("content").agg(
+    found = windows.join(repeated_values(windows, "digit", scratch), "digit").groupBy("content").agg(
         F.collect_list("back").alias("backs")  # at most the windows of one run
     )
     return runs.join(found, "content").select(*KEY, F.explode("backs").alias("back"), "first", "anchor").select(
@@ -177,7 +180,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         raise ValueError(f"a window needs at least {GRAM + BLOCK_WINDOWS} bytes")
     with Scratch(texts.sparkSession, "repeats") as scratch:
         runs = scratch.keep(window_runs(texts, window))
-        shared = scratch.keep(runs.join(repeated_values(runs, "gram"), "gram"))
+        shared = scratch.keep(runs.join(repeated_values(runs, "gram", scratch), "gram"))
         scratch.drop(runs)
         contents = scratch.keep(shared.groupBy("content").agg(
             F.count("*").alias("n"), F.min(F.struct(*KEY, "first", "more", "anchor", "gram")).alias("run")
@@ -186,7 +189,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
             *KEY, F.col("first").alias("start"), (F.col("first") + F.col("more") + window).alias("stop")
         )
         # One run per distinct content, where several contents share a gram: only these need finer digits.
-        several = contents.join(repeated_values(contents, "gram"), "gram")
+        several = contents.join(repeated_values(contents, "gram", scratch), "gram")
         edges = unsettled_windows(texts, several, scratch, window)
         spans = settled.unionByName(edges).groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
         return materialize(spans, "repeated-spans")
