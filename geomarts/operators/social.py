@@ -127,6 +127,16 @@ def last_message_time(flat: DataFrame, ts_col: str = "event_ts") -> DataFrame:
     return m.groupBy(F.col("message_from").alias("user_id")).agg(F.max(ts_col).alias("last_ts"))
 
 
+def _without_contacts(pairs: DataFrame, flat: DataFrame) -> DataFrame:
+    """Rows of ``pairs`` whose two users never exchanged a message."""
+    contacts = undirected_contacts(flat)
+    return pairs.join(
+        contacts,
+        (pairs.user_left == contacts.user_a) & (pairs.user_right == contacts.user_b),
+        "left_anti",
+    )
+
+
 def friend_recommendations(flat: DataFrame, zones: ZoneCatalog, radius_km: float = RADIUS_KM,
                            as_of: dt.date | str | None = None, points: DataFrame | None = None) -> DataFrame:
     """Nearby co-subscribers who never exchanged a message, with the run date and the left user's local time.
@@ -139,13 +149,7 @@ def friend_recommendations(flat: DataFrame, zones: ZoneCatalog, radius_km: float
     """
     if points is None:
         points = subscription_points(flat, zones)
-    pairs = nearby_subscribers(points, radius_km)
-    contacts = undirected_contacts(flat)
-    fresh = pairs.join(
-        contacts,
-        (pairs.user_left == contacts.user_a) & (pairs.user_right == contacts.user_b),
-        "left_anti",
-    )
+    fresh = _without_contacts(nearby_subscribers(points, radius_km), flat)
     last = last_message_time(flat).withColumnRenamed("user_id", "user_left")
     recs = fresh.join(last, "user_left", "left")
     run_date: Column = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
@@ -164,12 +168,15 @@ def recommendations_per_zone(recs: DataFrame) -> DataFrame:
     )
 
 
-def shared_channel_counts(recs: DataFrame, points: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
-    """For each recommended pair, the channels on which the two subscribed closer than the radius."""
-    chans = nearby_point_pairs(points, radius_km).select("user_left", "user_right", "channel").distinct()
-    counts = chans.groupBy("user_left", "user_right").agg(F.count(F.lit(1)).alias("channels"))
-    wanted = recs.select("user_left", "user_right").distinct()
-    return wanted.join(counts, ["user_left", "user_right"]).select("user_left", "user_right", "channels")
+def shared_channel_counts(flat: DataFrame, points: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """For each recommended pair, the channels on which the two subscribed closer than the radius.
+
+    A recommended pair is a nearby pair without contact, so one radius join
+    gives both the pairs and their channels.
+    """
+    shared = nearby_point_pairs(points, radius_km).select("user_left", "user_right", "channel").distinct()
+    counts = shared.groupBy("user_left", "user_right").agg(F.count(F.lit(1)).alias("channels"))
+    return _without_contacts(counts, flat)
 
 
 def user_contact_degree(pairs: DataFrame) -> DataFrame:

@@ -238,9 +238,8 @@ def last_datetime_per_sender_job(spark: SparkSession, lake_dir: str) -> DataFram
     return social.last_message_time(Lake(spark, lake_dir).flat(), ts_col="datetime")
 
 
-def _recommendations(lake: Lake, as_of=SNAPSHOT_DATE, points: DataFrame | None = None) -> DataFrame:
-    pts = _points(lake) if points is None else points
-    return social.friend_recommendations(lake.flat(), lake.zones, radius_km=1.0, as_of=as_of, points=pts)
+def _recommendations(lake: Lake, as_of=SNAPSHOT_DATE) -> DataFrame:
+    return social.friend_recommendations(lake.flat(), lake.zones, radius_km=1.0, as_of=as_of, points=_points(lake))
 
 
 def friend_recommendations_job(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -259,8 +258,7 @@ def recommendations_per_user_job(spark: SparkSession, lake_dir: str) -> DataFram
 
 def shared_channel_counts_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    points = _points(lake)
-    return social.shared_channel_counts(_recommendations(lake, points=points), points, radius_km=1.0)
+    return social.shared_channel_counts(lake.flat(), _points(lake), radius_km=1.0)
 
 
 def user_contact_degree_job(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -94,3 +94,15 @@ def test_components_chain_and_star(spark):
     assert all(got[i] == 50 for i in range(50, 81))
     assert all(got[j] == 7 for j in [7] + list(range(200, 230)))
     assert 5 not in got
+
+
+def test_shared_channels_of_pairs_without_contact(spark):
+    points = spark.createDataFrame(
+        [(1, 10, -33.0, 151.0, 1), (1, 11, -33.001, 151.0, 1),  # near on channel 1
+         (2, 10, -33.0, 151.0, 1), (2, 11, -33.0, 151.001, 1), (2, 10, -33.0005, 151.0, 2),  # and on 2, twice
+         (3, 10, -33.0, 151.0, 1), (3, 11, -34.0, 151.0, 1),  # far apart on 3
+         (1, 12, -33.0, 151.0, 1)],
+        "channel long, user_id long, lat double, lon double, zone_id int")
+    flat = normalize_events(events_frame(spark, [event("message", when=T(2022, 5, 1), message_from=12, message_to=10)]))
+    got = {tuple(r) for r in social.shared_channel_counts(flat, points, 1.0).collect()}
+    assert got == {(10, 11, 2), (11, 12, 1)}
