@@ -39,7 +39,7 @@ from geomarts.llm.tokens import encoder
 BLOCK_IDS = 1 << 19
 LEAST_USES = 6
 THRESHOLD_STEP = 16
-_SLOTS_BITS = 20
+_SLOTS_BITS = 18
 BLOCK_SCHEMA = (
     "shard int, start long, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "first_rule int, rules binary, spans binary, symbols binary"
