@@ -1,10 +1,12 @@
 """Training documents that hold passages of benchmark items, found by spaced seeds.
 
-A seed hashes the words of a short window that a fixed mask selects and
-ignores the others, so a passage is still hit when the ignored words were
-changed.  Seeds of the benchmark are joined with the seeds at every word of
-every document.  Around each hit the words of both sides are compared on the
-same alignment, and the passage counts when enough of a longer stretch agree.
+A seed hashes the words of a short window that a mask selects and ignores the
+others, so a passage is still hit when the ignored words were changed.  The
+masks are chosen so that, whichever words of a passage were changed, one of
+them fits between the changes.  Seeds of the benchmark are joined with the
+seeds at every word of every document.  Around each hit the words of both
+sides are compared on the same alignment, and the passage counts when enough of
+a longer stretch agree.
 
 The benchmark's seeds are broadcast in blocks of a bounded number of words, so
 a benchmark of any size fits; documents are never shuffled.
@@ -12,14 +14,20 @@ a benchmark of any size fits; documents are never shuffled.
 
 from __future__ import annotations
 
+from functools import cache, reduce
+from itertools import combinations
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 1: the word counts, 0: it may differ.  Every mask spans the same number of words.
-MASKS = ("11101011", "11011101", "10110111")
-SPAN = len(MASKS[0])
+# Items of fewer words must occur unchanged: one other word makes another question of them.
+LEAST_CHANGEABLE = 8
+# Words that a seed compares, if that takes no more masks than this.
+SEED_WORDS = 6
+MOST_MASKS = 4
+WIDEST_SEARCH = 13
 WORDS_PER_BROADCAST = 500_000
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -30,76 +38,125 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(hashes: Column, at: Column) -> Column:
-    """One hash per mask of the window that starts at a position counted from 0."""
-    return F.array(*[
-        F.xxhash64(F.lit(k), *[F.get(hashes, at + offset) for offset, bit in enumerate(mask) if bit == "1"])
-        for k, mask in enumerate(MASKS)
-    ])
+@cache
+def seed_masks(window: int, changes: int) -> tuple[str, ...]:
+    """Masks (1: the word counts, 0: it may differ) of which one fits somewhere in any ``window`` words.
+
+    That holds whichever ``changes`` of the words differ, as long as one is equal.
+    """
+    parts = changes // 3 + 1  # of so many equal parts, one has its share of the changes at most, which is two or fewer
+    window, changes = min(window // parts, WIDEST_SEARCH), changes // parts
+    changed = list(combinations(range(window), changes))
+    for weight in range(min(SEED_WORDS, window), 1, -1):
+        fits = {}
+        for span in range(weight, window + 1):
+            for inner in combinations(range(1, span - 1), weight - 2):
+                mask = (0, *inner, span - 1)
+                fits[mask] = {c for c in changed if any(
+                    all(start + k not in c for k in mask) for start in range(window - span + 1)
+                )}
+        left, chosen = set(changed), []
+        while left and len(chosen) < MOST_MASKS:
+            chosen.append(max(fits, key=lambda mask: len(fits[mask] & left)))
+            left -= fits[chosen[-1]]
+        if not left:
+            return tuple("".join("01"[k in mask] for k in range(mask[-1] + 1)) for mask in chosen)
+    return ("1",)
+
+
+def _masks_in_use(sizes: list[tuple[int, int]]) -> dict[str, Column]:
+    """The masks for items of the given windows and numbers of equal words, and which items use each."""
+    used: dict[str, list[Column]] = {}
+    for window, needed in sizes:
+        changes = window - needed
+        # Masks for a narrow window serve wider ones too, so documents need one set for each number of changes.
+        narrow = min(w for w, n in sizes if w - n == changes) if changes else window
+        for mask in seed_masks(narrow, changes):
+            used.setdefault(mask, []).append((F.col("window") == window) & (F.col("needed") == needed))
+    return {mask: reduce(or_, items) for mask, items in used.items()}
+
+
+def _seed(hashes: Column, at: Column, mask: str) -> Column:
+    """The hash of the words that the mask selects from a position on, counted from 0; null if it does not fit."""
+    chosen = [F.get(hashes, at + offset) for offset, bit in enumerate(mask) if bit == "1"]
+    return F.when(at + len(mask) <= F.size(hashes), F.xxhash64(F.lit(int(mask, 2)), *chosen))
 
 
 def _positions(hashes: Column) -> Column:
-    """Starts of all full windows; none in a text shorter than a window."""
-    return F.when(F.size(hashes) >= SPAN, F.sequence(F.lit(0), F.size(hashes) - SPAN))
+    return F.sequence(F.lit(0), F.size(hashes) - 1)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, agreement: float = 0.8) -> DataFrame:
     """``doc_id, item_id, first_word, agreeing`` for every document that holds a passage of a benchmark item.
 
-    A passage is a stretch of ``stretch`` words (the whole item if that is shorter, but at least a seed's
-    span) of which a share of ``agreement`` equals the item's words in place.  ``first_word`` is the first
-    such word of the document, from 0, and ``agreeing`` the most equal words in one stretch.
+    A passage is a stretch of ``stretch`` words (the whole item if that is shorter) of which a share of
+    ``agreement`` equals the item's words in place.  An item of fewer than ``LEAST_CHANGEABLE`` words is
+    found wherever all its words follow each other unchanged, so an item of one word is found in every
+    document that has the word.  ``first_word`` is the first such word of the document, from 0, and
+    ``agreeing`` the most equal words in one stretch.
 
     Null and empty texts hold nothing; null ids are left out; repeated rows count once; other columns are
     ignored.  Without matches or without benchmark items the result is empty.
     """
+    window = F.least(F.lit(stretch), F.size("item"))
+    short = F.size("item") < LEAST_CHANGEABLE
     items = benchmark.where("item_id is not null").select(
         F.col("item_id").cast("long"), word_hashes(F.col("text")).alias("item")
-    ).where(F.size("item") >= SPAN)
+    ).where(F.get("item", F.lit(0)) != F.xxhash64(F.lit(""))).select(
+        "item_id", "item", F.when(short, F.size("item")).otherwise(window).alias("window"),
+        F.when(short, F.size("item")).otherwise(F.ceil(window * agreement)).cast("int").alias("needed"),
+    )
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), word_hashes(F.col("text")).alias("words")
     )
+    sizes = items.groupBy("window", "needed").agg(F.sum(F.size("item"))).collect()  # one row per length up to a stretch
+    masks = _masks_in_use(sorted((window, needed) for window, needed, _ in sizes) or [(stretch, stretch)])
     placed = texts.select("doc_id", "words", F.explode(_positions(F.col("words"))).alias("at"))
-    seeded = placed.select("doc_id", "words", "at", F.explode(_seeds(F.col("words"), F.col("at"))).alias("seed"))
+    seeded = placed.select("doc_id", "words", "at", F.explode(F.array(*[
+        _seed(F.col("words"), F.col("at"), mask) for mask in masks
+    ])).alias("seed"))
 
-    words = items.agg(F.sum(F.size("item"))).first()[0] or 0
-    blocks = max(ceil(words / WORDS_PER_BROADCAST), 1)
+    blocks = max(ceil(sum(words for _, _, words in sizes) / WORDS_PER_BROADCAST), 1)
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        starts = part.select("item_id", "item", F.explode(_positions(F.col("item"))).alias("item_at"))
-        seeds = starts.select("item_id", "item_at", F.explode(_seeds(F.col("item"), F.col("item_at"))).alias("seed"))
+        starts = part.select("*", F.explode(_positions(F.col("item"))).alias("item_at"))
+        seeds = starts.select("item_id", "item_at", F.explode(F.array(*[
+            F.when(uses, F.struct(_seed(F.col("item"), F.col("item_at"), mask).alias("seed"), F.lit(len(mask)).alias("span")))
+            for mask, uses in masks.items()
+        ])).alias("s")).select("item_id", "item_at", "s.seed", "s.span").where("seed is not null")
         hits = seeded.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "item_id")
-        verified = _verified(hits, stretch, agreement)
+        verified = _verified(hits)
         found = verified if found is None else found.unionByName(verified)
     return found.groupBy("doc_id", "item_id").agg(
         F.min("first_word").alias("first_word"), F.max("agreeing").alias("agreeing")
     )
 
 
-def _verified(hits: DataFrame, stretch: int, agreement: float) -> DataFrame:
+def _verified(hits: DataFrame) -> DataFrame:
     """Hits around which a long enough stretch agrees, with its place and its number of equal words."""
-    window = F.least(F.lit(stretch), F.size("item"))
-    reach = F.greatest(window - SPAN, F.lit(0))
+    reach = F.col("window") - F.col("span")
     left = F.least("at", "item_at", reach)
-    right = F.least(F.size("words") - F.col("at") - SPAN, F.size("item") - F.col("item_at") - SPAN, reach)
+    right = F.least(
+        F.size("words") - F.col("at") - F.col("span"), F.size("item") - F.col("item_at") - F.col("span"), reach
+    )
     around = hits.select(
-        "doc_id", "item_id", window.alias("window"), (F.col("at") - left).alias("from"),
+        "doc_id", "item_id", "window", "needed", (F.col("at") - left).alias("from"),
         F.zip_with(
-            F.slice("words", F.col("at") - left + 1, left + SPAN + right),
-            F.slice("item", F.col("item_at") - left + 1, left + SPAN + right),
+            F.slice("words", F.col("at") - left + 1, left + F.col("span") + right),
+            F.slice("item", F.col("item_at") - left + 1, left + F.col("span") + right),
             lambda a, b: (a == b).cast("int"),
         ).alias("equal"),
     ).where(F.size("equal") >= F.col("window"))
-    counted = around.select("doc_id", "item_id", "window", "from", F.transform(
+    counted = around.select("doc_id", "item_id", "needed", "from", F.transform(
         F.sequence(F.lit(0), F.size("equal") - F.col("window")),
         lambda s: F.struct(
             F.aggregate(F.slice("equal", s + 1, F.col("window")), F.lit(0), lambda n, e: n + e).alias("agreeing"),
             (-s).alias("place"),
         ),
     ).alias("stretches"))
-    best = counted.select("doc_id", "item_id", "window", "from", F.array_max("stretches").alias("best"))
-    return best.where(F.col("best.agreeing") >= F.ceil(F.col("window") * agreement)).select(
+    best = counted.select("doc_id", "item_id", "needed", "from", F.array_max("stretches").alias("best"))
+    return best.where(F.col("best.agreeing") >= F.col("needed")).select(
         "doc_id", "item_id", (F.col("from") - F.col("best.place")).cast("long").alias("first_word"),
         F.col("best.agreeing").cast("long").alias("agreeing"),
     )

@@ -2,10 +2,11 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
-from geomarts.llm.decontamination import contaminated
+from geomarts.llm.decontamination import contaminated, seed_masks
 from geomarts.llm.license_signatures import BASE_PHRASES, signatures
 from geomarts.llm.licenses import license_notices
 from geomarts.llm.quality_rules import longest_repeats, quality_rules
@@ -92,10 +93,38 @@ def test_decontamination_tolerates_substitutions(spark, documents):
         (44, "well: one two three four FIVE six seven eight nine ten!"), *ODD,
     ]
     got = {(r.doc_id, r.item_id) for r in contaminated(documents(rows), items).collect()}
-    assert got == {(40, 1), (44, 4), (4, 1), (5, 1), (6, 1)}
+    assert got == {(40, 1), (42, 2), (44, 4), (4, 1), (5, 1), (6, 1)}
     assert contaminated(documents(rows), items.where("false")).count() == 0
 
 
+def test_some_mask_fits_between_any_changes():
+    for window, changes in [(13, 2), (12, 2), (11, 2), (10, 2), (9, 1), (8, 1), (7, 0), (1, 0), (13, 6), (30, 6), (4, 3)]:
+        for changed in combinations(range(window), changes) if window < 30 else [range(2, 30, 5), range(12, 18)]:
+            assert any(
+                all(bit == "0" or start + k not in changed for k, bit in enumerate(mask))
+                for mask in seed_masks(window, changes) for start in range(window - len(mask) + 1)
+            )
+
+
+def test_decontamination_finds_passages_with_any_allowed_change(spark, documents):
+    allowed = {16: 2, 13: 2, 12: 2, 11: 2, 10: 2, 9: 1, 8: 1, 7: 0, 3: 0, 1: 0}
+    for sizes in ([13], list(allowed)):
+        items = spark.createDataFrame(
+            [(n, " ".join(f"w{n}x{k}" for k in range(n))) for n in sizes] + [(99, ""), (98, "?!")], "item_id long, text string"
+        )
+        rows, expected = [(0, ""), (1, None), (2, "!")], set()
+        for n in sizes:
+            for changes in range(allowed[n] + 2):
+                for changed in combinations(range(n), changes):
+                    passage = ["other" if k in changed else f"w{n}x{k}" for k in range(n)]
+                    # A stretch of 13 words decides, so a longer passage may have more changes outside it.
+                    if any(sum(k in changed for k in range(s, s + min(n, 13))) <= allowed[n] for s in range(max(n - 12, 1))):
+                        expected.add((len(rows), n))
+                    rows.append((len(rows), " ".join(["before", *passage, "after"])))
+        got = {(r.doc_id, r.item_id) for r in contaminated(documents(rows), items).collect()}
+        assert got == expected
+
+
 def cut(rows, window):
     texts = [(i, (t or "").encode()) for i, t in rows]
     starts = Counter(t[k : k + window] for _, t in texts for k in range(len(t) - window + 1))
