@@ -84,42 +84,49 @@ def compress(ids: np.ndarray, first_rule: int) -> Grammar:
     """A Re-Pair grammar of the ids: pairs used most are replaced first, then rarer ones, round by round.
 
     A round replaces every pair that occurs at least as often as its threshold, left to right where
-    pairs overlap.  Thresholds fall until a new rule would cost more than it saves.
+    pairs overlap.  Thresholds fall to ``LEAST_USES``, below which a new rule would cost more than it
+    saves, and rounds go on until no pair of neighbours occurs that often.
     """
     symbols = ids.astype(np.uint32)
     rules, spans = [np.zeros((0, 2), np.uint32)], [np.zeros(0, np.uint32)]
+    owner = np.zeros(1 << _SLOTS_BITS, np.uint64)
+    rule_of = np.zeros(1 << _SLOTS_BITS, np.uint32)
     made, threshold = 0, None
-    while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+    live = np.arange(len(symbols) - 1)  # where pairs start that may occur often enough
+    while len(live):
+        pairs = symbols[live].astype(np.uint64) << np.uint64(32) | symbols[live + 1]
         slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS_BITS)).astype(np.int64)
-        owner = np.zeros(1 << _SLOTS_BITS, np.uint64)
-        owner[slots] = pairs  # one pair per slot is counted; a pair that lost its slot gets its turn in a later round
+        owner[slots] = pairs  # one pair per slot is counted; a pair that lost its slot stays live for a later round
         owned = owner[slots] == pairs
-        uses = np.bincount(slots[owned], minlength=1 << _SLOTS_BITS)
-        most = int(uses.max())
-        if most < LEAST_USES:
-            break
+        counts = np.bincount(slots[owned], minlength=1 << _SLOTS_BITS)
+        uses = counts[slots]
+        most = int(counts.max())
         threshold = max(min(threshold or most, most) // THRESHOLD_STEP, LEAST_USES)
-        chosen = owned & (uses[slots] >= threshold)
+        still = live[~owned | (uses >= LEAST_USES)]
+        chosen = np.flatnonzero(owned & (uses >= threshold))
+        if not len(chosen):
+            live = still
+            continue
         # Of chosen pairs that overlap in a row, every other one is replaced.
-        at = np.flatnonzero(chosen)
-        fresh = np.append(True, np.diff(at) > 1)
-        run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
-        taken = np.unique(slots[at])
-        rule_of = np.zeros(1 << _SLOTS_BITS, np.uint32)
+        fresh = np.append(True, np.diff(live[chosen]) > 1)
+        run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(chosen)), 0))
+        chosen = chosen[(np.arange(len(chosen)) - run_start) % 2 == 0]
+        at, slots = live[chosen], slots[chosen]
+        taken = np.flatnonzero(np.bincount(slots, minlength=1 << _SLOTS_BITS))
         rule_of[taken] = first_rule + made + np.arange(len(taken), dtype=np.uint32)
         body = np.stack([owner[taken] >> np.uint64(32), owner[taken] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         known = Grammar(first_rule, np.concatenate(rules), np.concatenate(spans), symbols)
         spans.append((known._widths(body[:, 0]) + known._widths(body[:, 1])).astype(np.uint32))
         rules.append(body)
         made += len(taken)
-        symbols[at] = rule_of[slots[at]]
+        symbols[at] = rule_of[slots]
         keep = np.ones(len(symbols), np.bool_)
         keep[at + 1] = False
+        # Pairs with a new symbol are new; all others occur at most as often as before.
+        again = np.zeros(len(symbols), np.bool_)
+        again[still] = again[at] = again[np.maximum(at - 1, 0)] = True
         symbols = symbols[keep]
-        if threshold == LEAST_USES:
-            break
+        live = np.flatnonzero(again[keep][:-1])
     return Grammar(first_rule, np.concatenate(rules), np.concatenate(spans), symbols)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from geomarts.llm.packing import best_fit, pack_documents, piece_bounds
 from geomarts.llm.token_counts import CountingTransducer, token_counts
-from geomarts.llm.token_files import compress, read_token_files, write_token_files
+from geomarts.llm.token_files import LEAST_USES, compress, read_token_files, write_token_files
 from geomarts.llm.tokens import TokenEncoder
 from odd_texts import ODD
 
@@ -37,6 +37,16 @@ def test_grammar_round_trip():
             assert len(grammar.symbols) < len(ids)
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(2)
+    phrases = [rng.integers(0, 5000, 40) for _ in range(50)]
+    for ids in (np.concatenate([phrases[k] for k in rng.integers(0, 50, 2000)]), rng.zipf(1.3, 200000) % 5000):
+        grammar = compress(ids.astype(np.uint32), 5000)
+        assert np.array_equal(grammar.ids(), ids)
+        left = grammar.symbols.astype(np.uint64)
+        assert np.unique(left[:-1] << np.uint64(32) | left[1:], return_counts=True)[1].max() < LEAST_USES
+
+
 def test_token_files_read_back(documents, spark, tokenizer, library, tmp_path):
     path = str(tmp_path / "files")
     write_token_files(documents(ODD), path, tokenizer)
