@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geomarts.llm.decontamination import contaminated
 from geomarts.llm.packing import pack_documents
 from geomarts.llm.quality_model import train_quality_model, with_quality_score
-from geomarts.llm.simhash import near_duplicates
+from geomarts.llm.simhash import fingerprint, near_duplicate_rows
 from geomarts.llm.substring_dedup import without_repeats
 from geomarts.llm.tokens import default_tokenizer
 from geomarts.runtime import Scratch, materialize
@@ -34,14 +34,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; a repeated row stays once."""
+    """The document with the smallest id of each near-duplicate group; a repeated row stays once.
+
+    Different texts under one id are judged each for itself.
+    """
     docs = docs.select(*COLUMNS)
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    rows = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
-    copies = rows.where("component_id != doc_id").select("doc_id")
-    repeated = rows.where("component_id = doc_id and rows > 1").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(copies.unionByName(repeated), "doc_id", "left_anti").unionByName(once).select(*COLUMNS)
+    groups = near_duplicate_rows(docs, shingle_words=3, max_distance=2)
+    rows = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("is_first").alias("any_first"))
+    copies = rows.where("not any_first").select("doc_id")
+    repeated = rows.where("any_first and rows > 1").select("doc_id")
+    firsts = groups.where("is_first").join(repeated, "doc_id", "left_semi").select("doc_id", "fingerprint").distinct()
+    once = docs.join(repeated, "doc_id", "left_semi").withColumn("fingerprint", fingerprint(F.col("text"))).join(
+        firsts, ["doc_id", "fingerprint"], "left_semi"
+    ).dropDuplicates(["doc_id", "fingerprint"]).select(*COLUMNS)
+    return docs.join(copies.unionByName(repeated), "doc_id", "left_anti").select(*COLUMNS).unionByName(once)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

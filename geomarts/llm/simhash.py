@@ -23,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.operators.graph import connected_components, undirected_edges
@@ -218,7 +218,7 @@ def with_candidates(keys: DataFrame, scratch: Scratch, max_distance: int, parts:
 
 
 def verified_links(keys: DataFrame, max_distance: int) -> DataFrame:
-    """``a, b``: representatives of fingerprints at most ``max_distance`` bits apart, enough to connect all that are.
+    """``a, b``: the ``node`` of fingerprints at most ``max_distance`` bits apart, enough to connect all that are.
 
     Each fingerprint is filed under every value within half the distance.  The owners of such
     a value are linked to the smallest of them, so links stay linear in the fingerprints.
@@ -227,39 +227,55 @@ def verified_links(keys: DataFrame, max_distance: int) -> DataFrame:
     masks = [sum(1 << b for b in c) for d in range(radius + 1) for c in combinations(range(BITS), d)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     filed = keys.select(
-        F.col("doc_id"),
+        F.col("node"),
         F.explode(F.array(*[F.col("simhash").bitwiseXOR(F.lit(m).cast("long")) for m in signed])).alias("midpoint"),
     )
     # A midpoint has at most len(masks) owners, so its list is bounded whatever the corpus.
-    shared = filed.groupBy("midpoint").agg(F.collect_list("doc_id").alias("owners")).where(F.size("owners") > 1)
+    shared = filed.groupBy("midpoint").agg(F.collect_list("node").alias("owners")).where(F.size("owners") > 1)
     hubs = shared.select(F.array_min("owners").alias("a"), F.explode("owners").alias("b"))
     return hubs.where("a != b").distinct()
 
 
+def fingerprint(text: Column, shingle_words: int = 3) -> Column:
+    """The fingerprint of a text as ``near_duplicates`` returns it; a null text counts as empty."""
+    hashed = F.udf(lambda t: f"{simhash(bytes(t or b''), shingle_words):016x}", "string")
+    return hashed(text.cast("binary"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parts: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are linked;
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document included.
+    Different texts under one ``doc_id`` are not linked by it.
     ``max_distance`` must be even, because links are verified through midpoints.
 
     A null or blank text has fingerprint zero and links like any other.  Rows with a null
     ``doc_id`` are left out; repeated rows each return a row.  Other columns are ignored.
     """
+    return near_duplicate_rows(docs, shingle_words, max_distance, parts).drop("is_first")
+
+
+def near_duplicate_rows(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parts: int = 2) -> DataFrame:
+    """``near_duplicates`` with ``is_first``: whether the row has the id and fingerprint that stand for its group."""
     if max_distance % 2 or max_distance < 0:
         raise ValueError("max_distance must be an even number of bits")
     prints = materialize(fingerprints(docs.where("doc_id is not null"), shingle_words), "simhash")
     with Scratch(prints.sparkSession, "simhash") as scratch:
         keys = scratch.keep(prints.groupBy("simhash").agg(F.min("doc_id").alias("doc_id")))
+        # Ordered by id; the fingerprint keeps different texts under one id apart.
+        node = F.struct("doc_id", "simhash")
         near = scratch.keep(with_candidates(keys, scratch, max_distance, parts))
-        links = verified_links(near, max_distance)
+        links = verified_links(near.withColumn("node", node), max_distance)
         components = connected_components(undirected_edges(links, "a", "b"))
         classes = materialize(
-            keys.join(components, keys.doc_id == components.user_id, "left").select(
-                "simhash", F.coalesce("component_id", "doc_id").alias("component_id")
+            keys.withColumn("user_id", node).join(components, "user_id", "left").select(
+                "simhash", F.coalesce("component_id", "user_id").alias("first")
             ),
             "simhash-classes",
         )
     return prints.join(classes, "simhash").select(
-        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"),
+        ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.simhash") == F.col("simhash"))).alias("is_first"),
     )
