@@ -1,10 +1,9 @@
 """Removes every stretch of text that also occurs elsewhere in the corpus.
 
 A byte goes when it lies in a ``window`` of bytes that starts at two or more
-places.  Suffixes are ordered only as far as a window reaches, digit by digit
-from the most significant one, as in a radix sort; a suffix leaves the sort as
-soon as it stands alone, and what is still equal at full depth is exactly the
-repeated windows.  The passes are:
+places.  Windows are grouped by hashes of ever longer stretches and never sorted;
+a window is left out as soon as it stands alone, and what is still equal over its
+whole length is exactly the repeated windows.  The passes are:
 
 1. the gram at a window's anchor (see ``repeated_windows``), one row for each
    run of windows with a common anchor;
