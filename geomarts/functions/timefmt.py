@@ -46,3 +46,10 @@ def week_start(d) -> Column:
 def month_start(d) -> Column:
     """First day of the date's month."""
     return F.trunc(_col(d), "month")
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970 of an NTZ timestamp, read as UTC."""
+    t = _col(ts)
+    minutes = (F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")

@@ -29,3 +29,25 @@ joins AS (SELECT channel, subscriber, min(event_ts) AS joined FROM flat
             AND event_ts IS NOT NULL GROUP BY ALL)
 SELECT channel, CAST(date_trunc('week', CAST(joined AS DATE)) AS DATE) AS week, count(*) AS new_subscribers
 FROM joins GROUP BY ALL"""
+
+CHANNEL_GEO_SPREAD_SQL = PRELUDE + f""",
+points AS (
+    SELECT channel, lat, lon, cos(radians(lat)) * cos(radians(lon)) AS x, cos(radians(lat)) * sin(radians(lon)) AS y,
+           sin(radians(lat)) AS z
+    FROM dflat WHERE event_type = 'subscription' AND channel IS NOT NULL AND subscriber IS NOT NULL
+                 AND lat IS NOT NULL AND lon IS NOT NULL),
+sums AS (
+    SELECT channel, count(*) AS points, count(DISTINCT (lat, lon)) AS spots, any_value(lat) AS a, any_value(lon) AS b,
+           sum(x) AS x, sum(y) AS y, sum(z) AS z
+    FROM points GROUP BY channel),
+centres AS (
+    SELECT channel, points,
+           CASE WHEN spots = 1 THEN a WHEN sqrt(x * x + y * y + z * z) > 1e-12 * points
+                THEN degrees(atan2(z, sqrt(x * x + y * y))) END AS centroid_lat,
+           CASE WHEN spots = 1 THEN b WHEN sqrt(x * x + y * y + z * z) > 1e-12 * points
+                THEN degrees(atan2(y, x)) END AS centroid_lon
+    FROM sums)
+SELECT channel, any_value(c.points) AS points, any_value(centroid_lat) AS centroid_lat, any_value(centroid_lon) AS centroid_lon,
+       avg({km('centroid_lat', 'centroid_lon', 'p.lat', 'p.lon')}) AS mean_km,
+       max({km('centroid_lat', 'centroid_lon', 'p.lat', 'p.lon')}) AS max_km
+FROM points p JOIN centres c USING (channel) GROUP BY channel"""

@@ -14,9 +14,7 @@ def attach_nearest_zone(df: DataFrame, zones: ZoneCatalog, lat: str = "lat", lon
                         with_timezone: bool = False) -> DataFrame:
     """Adds ``zone_id, city, distance_km`` (and ``timezone``) of the zone nearest to each position.
 
-    Rows must have a position.  There is no maximum distance.  The search is an
-    expression over the zone literals, so it runs in the scan stage with no
-    join and no shuffle of the events.
+    Rows must have a position.  There is no maximum distance.
     """
     out = zones.with_nearest(df, lat, lon, "_near")
     cols = [c for c in df.columns] + [
@@ -54,26 +52,16 @@ def border_events(located: DataFrame, zones: ZoneCatalog, margin_km: float = 0.5
 
     The second zone is the next in (distance, zone id) order.
     """
-    two = zones.with_nearest_two(located.select("event_type", "date", "lat", "lon"))
-    both = two.select(
+    near = zones.with_nearest_two(located.select("event_type", "date", "lat", "lon"), margin_km)
+    return near.select(
         "event_type", "date", "lat", "lon",
-        F.col("first.zone_id").alias("zone_id"),
-        F.col("second.zone_id").alias("second_zone_id"),
-        F.col("first.distance_km").alias("distance_km"),
-        F.col("second.distance_km").alias("second_km"),
+        F.col("first.zone_id").alias("zone_id"), F.col("second.zone_id").alias("second_zone_id"),
+        F.col("first.distance_km").alias("distance_km"), F.col("second.distance_km").alias("second_km"),
     )
-    return both.where(F.col("second_zone_id").isNotNull() & (F.col("second_km") - F.col("distance_km") < margin_km))
 
 
 def distance_rounded(points: DataFrame, zones: ZoneCatalog) -> DataFrame:
-    """Every point paired with every zone, the distance rounded to 10 m (halves away from zero).
-
-    The pairing is an ``explode`` of the literal zone array, so each point is
-    expanded where it is read, without a join.
-    """
-    scored = points.withColumn("_z", F.explode(zones.scored(F.col("lat"), F.col("lon"))))
-    return scored.select(
-        "user_id", "minute", "lat", "lon",
-        F.col("_z.zone_id").alias("zone_id"),
-        F.round(F.col("_z.distance_km"), 2).alias("distance_km"),
+    """Every point paired with every zone, the distance rounded to 10 m (halves away from zero)."""
+    return zones.with_every_zone(points).select(
+        "user_id", "minute", "lat", "lon", "zone_id", F.round("distance_km", 2).alias("distance_km")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
-from geomarts.functions.timefmt import floor_minute, utc_to_local
+from geomarts.functions.timefmt import floor_minute, utc_to_local, week_start
+from geomarts.runtime import materialize
 from geomarts.sources.zones import ZoneCatalog
 
 HOME_MIN_DAYS = 28
@@ -39,20 +40,20 @@ def message_points(flat: DataFrame) -> DataFrame:
 
 
 def user_locations(flat: DataFrame, zones: ZoneCatalog) -> DataFrame:
-    """One zone per user and minute: the zone nearest to any of the minute's positions.
+    """One zone per user and minute: the zone nearest to any of the minute's positions."""
+    rows = usable_messages(flat).select("message_from", "event_ts", "lat", "lon")
+    return located_minutes(zones.with_nearest(rows))
 
-    The nearest zone is found per row in the scan stage; one aggregation per
-    (user, minute), with map-side partial minimums, then keeps the smallest
+
+def located_minutes(rows: DataFrame) -> DataFrame:
+    """``user_locations`` of messages whose nearest zone is known already (column ``near``).
+
+    One aggregation per (user, minute), with map-side partial minimums, keeps the smallest
     (distance, zone id).  Repeated points need no prior ``distinct``.
     """
-    rows = usable_messages(flat).select(
-        F.col("message_from").alias("user_id"),
-        floor_minute("event_ts").alias("minute"),
-        "lat",
-        "lon",
+    best = rows.groupBy(F.col("message_from").alias("user_id"), floor_minute("event_ts").alias("minute")).agg(
+        F.min("near").alias("near")
     )
-    rows = zones.with_nearest(rows)
-    best = rows.groupBy("user_id", "minute").agg(F.min("near").alias("near"))
     return best.select(
         "user_id", "minute",
         F.col("near.zone_id").alias("zone_id"),
@@ -247,9 +248,13 @@ def users_away_from_home(home: DataFrame, current: DataFrame, zones: ZoneCatalog
     j = home.select("user_id", F.col("zone_id").alias("home_zone_id")).join(
         current.select("user_id", F.col("zone_id").alias("act_zone_id")), "user_id"
     ).where(F.col("home_zone_id") != F.col("act_zone_id"))
-    hlat, hlon = zones.centre(F.col("home_zone_id"))
-    alat, alon = zones.centre(F.col("act_zone_id"))
-    return j.select("user_id", "home_zone_id", "act_zone_id", haversine_km(hlat, hlon, alat, alon).alias("km"))
+    return _between_centres(j, zones, "home_zone_id", "act_zone_id").select("user_id", "home_zone_id", "act_zone_id", "km")
+
+
+def _between_centres(df: DataFrame, zones: ZoneCatalog, a: str, b: str) -> DataFrame:
+    """Adds ``km``, the distance between the centres of two zones."""
+    both = zones.with_fields(zones.with_fields(df, a, a_lat="zone_lat", a_lon="zone_lon"), b, b_lat="zone_lat", b_lon="zone_lon")
+    return both.withColumn("km", haversine_km("a_lat", "a_lon", "b_lat", "b_lon"))
 
 
 def user_travel_distance(stays: DataFrame, zones: ZoneCatalog) -> DataFrame:
@@ -262,10 +267,8 @@ def user_travel_distance(stays: DataFrame, zones: ZoneCatalog) -> DataFrame:
     src = stays.select("user_id", F.col("zone_id").alias("from_zone"), F.col("end_ts").alias("at"))
     dst = stays.select("user_id", F.col("zone_id").alias("to_zone"), F.col("start_ts").alias("at"))
     moves = src.join(dst, ["user_id", "at"]).where(F.col("from_zone") != F.col("to_zone"))
-    flat, flon = zones.centre(F.col("from_zone"))
-    tlat, tlon = zones.centre(F.col("to_zone"))
-    per_user = moves.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("moves"), F.sum(haversine_km(flat, flon, tlat, tlon)).alias("travel_km")
+    per_user = _between_centres(moves, zones, "from_zone", "to_zone").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("moves"), F.sum("km").alias("travel_km")
     )
     users = stays.select("user_id").distinct()
     return users.join(per_user, "user_id", "left").select(
@@ -273,3 +276,91 @@ def user_travel_distance(stays: DataFrame, zones: ZoneCatalog) -> DataFrame:
         F.coalesce("moves", F.lit(0)).cast("long").alias("moves"),
         F.coalesce("travel_km", F.lit(0.0)).alias("travel_km"),
     )
+
+
+def zone_pair_co_presence(locations: DataFrame) -> DataFrame:
+    """Pairs of zones that some user was in during the same week (Monday to Sunday, UTC).
+
+    Returns ``zone_a < zone_b, user_weeks, users``.  Each user's week is one small set of zones, from
+    which its pairs are formed; the log is not joined with itself.
+    """
+    weeks = locations.groupBy("user_id", week_start(F.to_date("minute")).alias("week")).agg(
+        F.sort_array(F.collect_set("zone_id")).alias("zones")
+    ).where(F.size("zones") > 1)
+    first = weeks.select("user_id", "zones", F.posexplode("zones").alias("at", "zone_a"))
+    pairs = first.select("user_id", "zone_a", F.explode(F.slice("zones", F.col("at") + 2, F.size("zones"))).alias("zone_b"))
+    per_user = pairs.groupBy("zone_a", "zone_b", "user_id").agg(F.count("*").alias("weeks"))
+    return per_user.groupBy("zone_a", "zone_b").agg(F.sum("weeks").alias("user_weeks"), F.count("*").alias("users"))
+
+
+def user_home_distance_profile(distinct_flat: DataFrame, home: DataFrame, zones: ZoneCatalog) -> DataFrame:
+    """Per user with a home city: number of located messages and how far from the home centre they were sent.
+
+    ``median_km`` and ``p90_km`` are exact: the smallest distance that at least that share of the messages
+    does not exceed.  Distances are counted by value, then by metre, so the one window over a user
+    ranks metres and not messages; the value is then looked up among those of one metre.
+    Expects exact copies already removed.
+    """
+    homes = zones.with_fields(home.select("user_id", F.col("zone_id").alias("home_zone_id")), "home_zone_id",
+                              home_lat="zone_lat", home_lon="zone_lon")
+    sent = distinct_flat.where(
+        F.col("message_from").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    ).groupBy(F.col("message_from").alias("user_id"), "lat", "lon").agg(F.count("*").alias("n"))
+    km = haversine_km("lat", "lon", "home_lat", "home_lon")
+    values = sent.join(homes, "user_id").groupBy("user_id", "home_zone_id", km.alias("km")).agg(F.sum("n").alias("n"))
+    values = values.withColumn("metre", F.floor(F.col("km") * 1000))
+    totals = values.groupBy("user_id", "home_zone_id").agg(
+        F.sum("n").alias("messages"), (F.sum(F.col("km") * F.col("n")) / F.sum("n")).alias("mean_km"), F.max("km").alias("max_km")
+    )
+
+    user = Window.partitionBy("user_id")
+    metres = values.groupBy("user_id", "metre").agg(F.sum("n").alias("n")).withColumns({
+        "upto": F.sum("n").over(user.orderBy("metre")), "all": F.sum("n").over(user)
+    })
+    shares = F.explode(F.array(F.lit(50), F.lit(90)))
+    # The rank of the wanted message, counted from 1, and how many messages lie in nearer metres.
+    wanted = metres.withColumn("share", shares).withColumn("rank", F.ceil(F.col("all") * F.col("share") / 100)).where(
+        (F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("n") < F.col("rank"))
+    ).select("user_id", "metre", "share", (F.col("rank") - F.col("upto") + F.col("n")).alias("rank"))
+    within = Window.partitionBy("user_id", "share").orderBy("km")
+    found = values.join(wanted, ["user_id", "metre"]).withColumn("upto", F.sum("n").over(within)).where("upto >= rank")
+    percentiles = found.groupBy("user_id").agg(
+        F.min(F.when(F.col("share") == 50, F.col("km"))).alias("median_km"),
+        F.min(F.when(F.col("share") == 90, F.col("km"))).alias("p90_km"),
+    )
+    return totals.join(percentiles, "user_id").select(
+        "user_id", "home_zone_id", "messages", "median_km", "p90_km", "mean_km", "max_km"
+    )
+
+
+def minutes_of_two_snapshots(flat: DataFrame, zones: ZoneCatalog, before) -> tuple[DataFrame, DataFrame]:
+    """``user_locations`` of the rows staged before a date, and of all rows, from one scan and one zone search.
+
+    Both come from one written table, so the log is not read again for the second.
+    """
+    rows = zones.with_nearest(usable_messages(flat).select("message_from", "event_ts", "date", "lat", "lon"))
+    earlier = F.col("date") < F.lit(str(before)).cast("date")
+    best = materialize(rows.groupBy(F.col("message_from").alias("user_id"), floor_minute("event_ts").alias("minute")).agg(
+        F.min(F.when(earlier, F.col("near"))).alias("previous"), F.min("near").alias("near")
+    ), "minutes")
+
+    def locations(column: str) -> DataFrame:
+        fields = [F.col(f"{column}.{name}").alias(name) for name in ("zone_id", "city", "timezone")]
+        return best.where(F.col(column).isNotNull()).select("user_id", "minute", *fields)
+
+    return locations("previous"), locations("near")
+
+
+def user_mart_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Users of the ``current`` users mart who are new or whose current city, home city or travel count changed.
+
+    Missing values equal each other.
+    """
+    compared = ("act_city", "home_city", "travel_count")
+    old = previous.select("user_id", F.lit(True).alias("known"), *[F.col(c).alias(f"previous_{c}") for c in compared])
+    same = F.col("known").isNotNull()
+    for c in compared:
+        same &= F.col(c).eqNullSafe(F.col(f"previous_{c}"))
+    return current.join(old, "user_id", "left").where(~same).select(
+        "user_id", *[name for c in compared for name in (f"previous_{c}", c)]
+    )

@@ -116,3 +116,30 @@ LEFT JOIN (
            sum({km('fz.zone_lat', 'fz.zone_lon', 'tz.zone_lat', 'tz.zone_lon')}) AS travel_km
     FROM moves mv JOIN zones fz ON fz.zone_id = mv.from_zone JOIN zones tz ON tz.zone_id = mv.to_zone
     WHERE mv.to_zone IS NOT NULL GROUP BY mv.user_id) m USING (user_id)"""
+
+ZONE_PAIR_CO_PRESENCE_SQL = _STAYS + """,
+weeks AS (SELECT DISTINCT user_id, date_trunc('week', minute) AS week, zone_id FROM locs)
+SELECT a.zone_id AS zone_a, b.zone_id AS zone_b, count(*) AS user_weeks, count(DISTINCT user_id) AS users
+FROM weeks a JOIN weeks b USING (user_id, week) WHERE a.zone_id < b.zone_id GROUP BY a.zone_id, b.zone_id"""
+
+USER_HOME_DISTANCE_PROFILE_SQL = _STAYS + f""",
+sent AS (
+    SELECT h.user_id, h.zone_id, {km('d.lat', 'd.lon', 'z.zone_lat', 'z.zone_lon')} AS km
+    FROM dflat d JOIN home h ON d.message_from = h.user_id JOIN zones z ON z.zone_id = h.zone_id
+    WHERE d.lat IS NOT NULL AND d.lon IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY km) AS n, count(*) OVER (PARTITION BY user_id) AS messages
+    FROM sent)
+SELECT user_id, zone_id AS home_zone_id, any_value(messages) AS messages,
+       min(km) FILTER (2 * n >= messages) AS median_km, min(km) FILTER (10 * n >= 9 * messages) AS p90_km,
+       avg(km) AS mean_km, max(km) AS max_km
+FROM ranked GROUP BY user_id, zone_id"""
+
+# The same mart over the rows staged before May, as a statement of its own.
+_PREVIOUS_MART_SQL = USER_MART_SQL.replace("geo_events", "(SELECT * FROM geo_events WHERE date < DATE '2022-05-01')")
+
+USER_MART_CHANGES_SQL = f"""
+SELECT user_id, p.act_city AS previous_act_city, c.act_city, p.home_city AS previous_home_city, c.home_city,
+       p.travel_count AS previous_travel_count, c.travel_count
+FROM ({USER_MART_SQL}) c LEFT JOIN ({_PREVIOUS_MART_SQL}) p USING (user_id)
+WHERE (p.act_city, p.home_city, p.travel_count) IS DISTINCT FROM (c.act_city, c.home_city, c.travel_count)"""

@@ -28,15 +28,18 @@ _CELL_SLACK = 1.0 + 1e-9
 _FORWARD_NEIGHBOURS = [d for d in itertools.product((-1, 0, 1), repeat=3) if d >= (0, 0, 0)]
 
 
-def located_subscriptions(flat: DataFrame) -> DataFrame:
-    """``channel, user_id, lat, lon`` of subscriptions with a position, a channel and a subscriber; rows may repeat."""
+def located_subscriptions(flat: DataFrame, *more: str) -> DataFrame:
+    """``channel, user_id, lat, lon`` and ``more`` columns of subscriptions with a position, a channel and a subscriber.
+
+    Rows may repeat.
+    """
     return flat.where(
         (F.col("event_type") == "subscription")
         & F.col("channel").isNotNull()
         & F.col("subscriber").isNotNull()
         & F.col("lat").isNotNull()
         & F.col("lon").isNotNull()
-    ).select("channel", F.col("subscriber").alias("user_id"), "lat", "lon")
+    ).select("channel", F.col("subscriber").alias("user_id"), "lat", "lon", *more)
 
 
 def subscription_points(flat: DataFrame, zones: ZoneCatalog) -> DataFrame:
@@ -151,9 +154,9 @@ def friend_recommendations(flat: DataFrame, zones: ZoneCatalog, radius_km: float
         points = subscription_points(flat, zones)
     fresh = _without_contacts(nearby_subscribers(points, radius_km), flat)
     last = last_message_time(flat).withColumnRenamed("user_id", "user_left")
-    recs = fresh.join(last, "user_left", "left")
+    recs = zones.with_fields(fresh.join(last, "user_left", "left"), "zone_id", timezone="timezone")
     run_date: Column = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
-    local = F.date_format(utc_to_local(F.col("last_ts"), zones.timezone_of(F.col("zone_id"))), "HH:mm:ss")
+    local = F.date_format(utc_to_local(F.col("last_ts"), "timezone"), "HH:mm:ss")
     return recs.select(
         "user_left", "user_right", run_date.alias("processed_dttm"), "zone_id", local.alias("local_time")
     )

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import activity, channels, graph, locate, mobility, quality, reactions, social, zones
+from geomarts.operators import activity, channels, graph, locate, mobility, movements, quality, reactions, social, zones
 from geomarts.operators.normalize import distinct_flat_events
 from geomarts.plans import marts
 from geomarts.plans.lake import Lake
@@ -27,6 +27,8 @@ from geomarts.schemas import FLAT_EVENT_COLUMNS
 # mart's ``processed_dttm`` and the reference point of the inactivity report;
 # the operators themselves take the date as a parameter.
 SNAPSHOT_DATE = dt.date(2022, 6, 1)
+# Staging date from which rows are new to the users mart when its changes are reported.
+PREVIOUS_MART_DATE = dt.date(2022, 5, 1)
 
 
 
@@ -324,6 +326,46 @@ def user_activity_summary_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     return activity.user_activity_summary(distinct_flat_events(lake.raw().where(with_actor_field)))
 
 
+def weekly_retention_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return activity.weekly_retention(Lake(spark, lake_dir).flat())
+
+
+def channel_geo_spread_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake(spark, lake_dir)
+    return channels.channel_geo_spread(distinct_flat_events(lake.raw().where(F.col("event_type") == "subscription")))
+
+
+# ---- movements -------------------------------------------------------------------
+
+def user_encounters_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Pairs of users less than 1 km apart within 15 minutes."""
+    return movements.user_encounters(materialize(movements.sightings(Lake(spark, lake_dir).flat())), radius_km=1.0, minutes=15)
+
+
+def impossible_moves_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Moves of at least 100 km at more than 1,000 km/h."""
+    seen = materialize(movements.sightings(Lake(spark, lake_dir).flat()))
+    return movements.impossible_moves(seen, least_km=100.0, km_per_hour=1000.0)
+
+
+def zone_pair_co_presence_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return mobility.zone_pair_co_presence(_locations(Lake(spark, lake_dir)))
+
+
+def user_home_distance_profile_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake(spark, lake_dir)
+    home = mobility.home_city(_stays(lake))
+    sent = distinct_flat_events(lake.raw().where(F.col("event.message_from").isNotNull()), located_only=True)
+    return mobility.user_home_distance_profile(sent, home, lake.zones)
+
+
+def user_mart_changes_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What the users mart over all rows changes against the one over the rows staged before May."""
+    lake = Lake(spark, lake_dir)
+    snapshots = mobility.minutes_of_two_snapshots(lake.flat(), lake.zones, PREVIOUS_MART_DATE)
+    return mobility.user_mart_changes(*[mobility.user_mart(mobility.city_stays(minutes)) for minutes in snapshots])
+
+
 # ---- all marts --------------------------------------------------------------------
 
 def refresh_marts_job(spark: SparkSession, lake_dir: str) -> DataFrame:

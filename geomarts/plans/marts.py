@@ -1,10 +1,10 @@
 """Writing the marts: users, zones and friends, together or one at a time.
 
 Marts are snapshots: each run replaces the folder's content.  The refresh
-job deduplicates and flattens the log once, checkpoints that narrow table to
+job deduplicates, flattens and locates the log once, writes that narrow table to
 the shared checkpoint folder, and builds all three marts from it, so the
-full-width scan and shuffle of the payload happen once per refresh and a lost
-executor never forces them again.
+full-width scan, the shuffle of the payload and the zone search happen once per
+refresh and a lost executor never forces them again.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import mobility, quality, social, zones
-from geomarts.operators.locate import attach_nearest_zone
 from geomarts.operators.normalize import distinct_flat_events
 from geomarts.plans.lake import Lake
 from geomarts.runtime import Scratch, materialize
 from geomarts.sources.layout import write_partitioned
+from geomarts.sources.zones import ZoneCatalog
 
 
 def write_mart(df: DataFrame, path: str) -> None:
@@ -35,21 +35,30 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def build_marts(distinct_flat: DataFrame, zone_catalog, as_of=None,
+def located_log(distinct_flat: DataFrame, zone_catalog: ZoneCatalog) -> DataFrame:
+    """The flat log with ``near``, each row's nearest zone (see ``ZoneCatalog.with_nearest``), NULL without a position."""
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    # Rows without a position are searched at (0, 0), so that the log is read once.
+    searched = distinct_flat.withColumns({"_lat": F.when(placed, F.col("lat")).otherwise(0.0),
+                                          "_lon": F.when(placed, F.col("lon")).otherwise(0.0)})
+    found = zone_catalog.with_nearest(searched, "_lat", "_lon").drop("_lat", "_lon")
+    return found.withColumn("near", F.when(placed, F.col("near")))
+
+
+def build_marts(log: DataFrame, zone_catalog: ZoneCatalog, as_of=None,
                 keep: Callable[[DataFrame], DataFrame] = materialize) -> dict[str, DataFrame]:
-    """The three marts from one deduplicated flat log (best materialised, as each mart reads it).
+    """The three marts from one deduplicated ``located_log`` (best materialised, as each mart reads it).
 
     ``keep`` writes an intermediate table that a mart reads twice.
     """
-    located = attach_nearest_zone(
-        distinct_flat.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), zone_catalog
-    )
-    stays = mobility.city_stays(keep(mobility.user_locations(distinct_flat, zone_catalog)))
-    points = keep(social.subscription_points(distinct_flat, zone_catalog))
+    located = log.where("near is not null")
+    stays = mobility.city_stays(keep(mobility.located_minutes(mobility.usable_messages(located))))
+    zoned = located.withColumn("zone_id", F.col("near.zone_id"))
+    points = keep(social.located_subscriptions(zoned, "zone_id").distinct())
     return {
         "users": mobility.user_mart(stays),
-        "zones": zones.zone_mart(located),
-        "friends": social.friend_recommendations(distinct_flat, zone_catalog, as_of=as_of, points=points),
+        "zones": zones.zone_mart(zoned),
+        "friends": social.friend_recommendations(log, zone_catalog, as_of=as_of, points=points),
     }
 
 
@@ -59,7 +68,7 @@ def refresh_marts(spark: SparkSession, events_path: str, zones_path: str, out_di
     lake = Lake(spark, events_path=events_path, zones_path=zones_path)
     catalog = lake.zones
     with Scratch(spark, "refresh") as scratch:
-        shared = scratch.keep(distinct_flat_events(lake.raw()))
+        shared = scratch.keep(located_log(distinct_flat_events(lake.raw()), catalog))
         built = build_marts(shared, catalog, as_of=as_of, keep=scratch.keep)
         paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in built}
         # The marts are independent: submitting the three writes together lets

@@ -68,6 +68,27 @@ def ingest_events(spark: SparkSession, staging_path: str, store_path: str, end_d
     return {"first": first, "last": last, "copied": copied, "skipped": skipped, "missing": missing}
 
 
+def resume_ingest(spark: SparkSession, staging_path: str, store_path: str, end_date, depth: int = 27) -> None:
+    """Brings every day of the window up to its staged rows, after a copy that stopped partway.
+
+    A row staged n times and stored m times is added n - m times if that is positive, so nothing is lost or
+    repeated and a second run adds nothing.  Rows are equal if all values are, missing and NaN ones
+    included.  Stored rows and days outside the window stay as they are.
+    """
+    first, last = day_window(end_date, depth)
+    cols = ["event", "lat", "lon", "date", "event_type"]
+    lacking = scan_events(spark, staging_path).where(F.col("date").between(F.lit(first), F.lit(last))).select(*cols)
+    if _store_exists(spark, store_path):
+        stored = scan_store(spark, store_path).where(F.col("date").between(F.lit(first), F.lit(last))).select(*cols)
+        lacking = lacking.exceptAll(stored)
+    write_store(lacking, store_path)
+
+
+def store_rows(spark: SparkSession, store_path: str) -> DataFrame:
+    """Every row of the store as given, the fields of ``event`` each under its own name."""
+    return scan_store(spark, store_path).select("event_type", "date", "lat", "lon", "event.*")
+
+
 def ingest_audit(spark: SparkSession, staging_path: str, store_path: str, end_date, depth: int = 27,
                  overwrite: bool = False) -> DataFrame:
     """Runs the ingest and reports per window date: staged, stored before and after, status, incomplete.

@@ -19,3 +19,14 @@ SELECT d.date,
        coalesce(o.n, 0) > 0 AND coalesce(o.n, 0) < coalesce(s.n, 0) AS incomplete
 FROM dates d LEFT JOIN staged s USING (date) LEFT JOIN stored o USING (date)
 """
+
+_COLUMNS = "event_type, date, lat, lon, unnest(event)"
+_STAGED = "(SELECT * FROM geo_events WHERE date BETWEEN DATE '2022-04-25' AND DATE '2022-05-21')"
+
+INGEST_EVENTS_SQL = f"""
+SELECT {_COLUMNS} FROM ods_events
+UNION ALL SELECT {_COLUMNS} FROM {_STAGED} WHERE date NOT IN (SELECT date FROM ods_events)"""
+
+RESUME_INGEST_SQL = f"""
+SELECT {_COLUMNS} FROM ods_events
+UNION ALL (SELECT {_COLUMNS} FROM {_STAGED} EXCEPT ALL SELECT {_COLUMNS} FROM ods_events)"""

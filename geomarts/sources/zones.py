@@ -1,29 +1,35 @@
 """The zone dimension: city centres with their time zones.
 
-The table is small and does not grow with the event log, so after validation
-nearest-zone searches collect it once (behind a size check) and compile its
-rows into column expressions.  Nearest-zone lookups then run inside each event's scan
-stage: no join, no shuffle of events.
+A nearest-zone search looks only at zones that can be nearest.  The earth's surface
+is cut into cubes, and a table gives each cube the zones that are nearest to some
+point of it.  A position finds its cube by arithmetic, joins that table and measures
+the exact distance to the few zones of the cube.  Spark sends the table to the events
+while it is small and shuffles both when it is not.
 """
 
 from __future__ import annotations
 
 import math
 import zoneinfo
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import haversine_km
+from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km
+from geomarts.runtime import materialize
 from geomarts.schemas import RAW_ZONES
 
-# Up to this many zones the nearest-zone search is one codegen'd ``least``
-# over literal structs; above it a literal array is searched with
-# ``transform``/``array_min``, which keeps the plan small.
-INLINE_ZONE_LIMIT = 64
-# Nearest-zone searches collect the zone table to the Spark driver; they refuse tables beyond this size.
-MAX_ZONES = 50_000
+# The first cubes are as small as FIRST_PAIRS pairs of cube and zone allow; a cube with more than CANDIDATES
+# zones is then cut in eight, down to FINEST_LEVEL (24 m).  All of it steers speed, never results.
+FIRST_PAIRS = 1 << 18
+CANDIDATES = 32
+FINEST_LEVEL = 19
+# In earth radii; added to every reach, far above the rounding error of a distance.
+SLACK = 1e-7
+
+# Zones measured against each copy of a point when all of them are wanted.
+BLOCK_ZONES = 64
 
 # Time zones for city files without a time-zone column.
 CITY_TIMEZONES = {
@@ -35,8 +41,6 @@ CITY_TIMEZONES = {
     "Australia/Perth": ["Bunbury", "Perth"],
     "Australia/Sydney": ["Canberra", "Maitland", "Newcastle", "Sydney", "Wollongong"],
 }
-# Dot products are compared in steps of its inverse, so that rounding errors don't decide between equal distances.
-PRODUCT_STEPS = 1e12
 
 
 class InvalidZoneTable(ValueError):
@@ -105,197 +109,173 @@ def load_zones(raw: DataFrame) -> DataFrame:
     names the first few faults.
     """
     typed = typed_zones(raw)
-    bad = typed.where("problem is not null").select("raw_id", "problem").limit(20).collect()
-    if bad:
-        raise InvalidZoneTable("invalid zone rows: " + "; ".join(f"{r.raw_id!r}: {r.problem}" for r in bad))
-    repeated = typed.groupBy("zone_id").count().where("count > 1").orderBy("zone_id").limit(20).collect()
-    if repeated:
-        raise InvalidZoneTable("repeated zone ids: " + ", ".join(str(r.zone_id) for r in repeated))
+    faults = typed.groupBy("zone_id").agg(
+        F.count("*").alias("rows"), F.min(F.when(F.col("problem").isNotNull(), F.struct("raw_id", "problem"))).alias("bad")
+    ).where("bad is not null or rows > 1").limit(20).collect()
+    if faults:
+        raise InvalidZoneTable("invalid zone rows: " + "; ".join(
+            f"{r.bad.raw_id!r}: {r.bad.problem}" if r.bad else f"{r.zone_id}: id repeats" for r in faults
+        ))
     return typed.select("zone_id", "city", "zone_lat", "zone_lon", "timezone")
 
 
-def _rank_key(product: Column) -> Column:
-    """Smaller for a larger dot product, equal for products that differ by rounding only."""
-    return (F.lit(-PRODUCT_STEPS) * product).cast("long")
+def _unit_vector(lat: Column, lon: Column) -> list[Column]:
+    p, lam = F.radians(lat), F.radians(lon)
+    return [F.cos(p) * F.cos(lam), F.cos(p) * F.sin(lam), F.sin(p)]
 
 
-@dataclass(frozen=True)
-class Zone:
-    zone_id: int
-    city: str
-    zone_lat: float
-    zone_lon: float
-    timezone: str
+def _cube_id(i: Column, j: Column, k: Column, level: int) -> Column:
+    """One number for a cube; level ``level`` cuts each axis of the earth into 2^level."""
+    return ((i * (1 << level) + j) * (1 << level) + k) * 32 + level
 
 
-class ZoneCatalog:
-    """A validated, size-checked zone table compiled into column expressions."""
+def _cube_of(vector: list[Column], level: int) -> Column:
+    steps = 1 << level
+    return _cube_id(*[F.least(F.floor((c + 1) * (steps / 2)), F.lit(steps - 1)) for c in vector], level)
 
-    def __init__(self, zones: list[Zone]):
-        if not zones:
-            raise InvalidZoneTable("the zone table is empty")
-        self.zones = sorted(zones, key=lambda z: z.zone_id)
 
-    @classmethod
-    def from_frame(cls, zones: DataFrame, max_zones: int = MAX_ZONES) -> "ZoneCatalog":
-        """From an already validated zone frame (``load_zones`` output)."""
-        rows = zones.select("zone_id", "city", "zone_lat", "zone_lon", "timezone").limit(max_zones + 1).collect()
-        if len(rows) > max_zones:
-            raise InvalidZoneTable(
-                f"more than {max_zones} zones; nearest-zone search needs a spatial index at that size"
-            )
-        return cls([Zone(*r) for r in rows])
+def _on_surface(level: int) -> Column:
+    """Whether the cube ``i, j, k`` holds points of the sphere."""
+    side = 2.0 / (1 << level)
+    low = [F.col(axis) * side - 1 for axis in "ijk"]
+    nearest = sum(F.pow(F.greatest(c, -(c + side), F.lit(0.0)), 2) for c in low)
+    farthest = sum(F.pow(F.greatest(F.abs(c), F.abs(c + side)), 2) for c in low)
+    return (nearest <= 1 + SLACK) & (farthest >= 1 - SLACK)
 
-    @classmethod
-    def load(cls, raw: DataFrame, max_zones: int = MAX_ZONES) -> "ZoneCatalog":
-        """Validates a raw city table and compiles it."""
-        return cls.from_frame(load_zones(raw), max_zones)
-
-    def _literal_array(self) -> Column:
-        return F.array(
-            *[
-                F.struct(
-                    F.lit(z.zone_id).alias("zone_id"),
-                    F.lit(z.city).alias("city"),
-                    F.lit(z.zone_lat).alias("zone_lat"),
-                    F.lit(z.zone_lon).alias("zone_lon"),
-                    F.lit(z.timezone).alias("timezone"),
-                )
-                for z in self.zones
-            ]
-        )
 
-    def _scored_array(self, lat: Column, lon: Column) -> Column:
-        return F.transform(
-            self._literal_array(),
-            lambda z: F.struct(
-                haversine_km(lat, lon, z["zone_lat"], z["zone_lon"]).alias("distance_km"),
-                z["zone_id"].alias("zone_id"),
-                z["city"].alias("city"),
-                z["timezone"].alias("timezone"),
-            ),
-        )
+class ZoneCells:
+    """For every cube the zones that are nearest, or less than ``margin_km`` farther, for some point of it.
+
+    Of zones with the same centre only the ``per_place`` lowest ids are kept.
+    """
 
-    def _unit_vectors(self) -> list[tuple[float, float, float]]:
-        out = []
-        for z in self.zones:
-            p, lam = math.radians(z.zone_lat), math.radians(z.zone_lon)
-            out.append((math.cos(p) * math.cos(lam), math.cos(p) * math.sin(lam), math.sin(p)))
-        return out
-
-    def _zone_array(self) -> Column:
-        return F.array(
-            *[
-                F.struct(
-                    F.lit(z.zone_id).alias("zone_id"),
-                    F.lit(z.city).alias("city"),
-                    F.lit(z.timezone).alias("timezone"),
-                    F.lit(z.zone_lat).alias("zone_lat"),
-                    F.lit(z.zone_lon).alias("zone_lon"),
-                )
-                for z in self.zones
-            ]
+    def __init__(self, zones: DataFrame, count: int, margin_km: float = 0.0, per_place: int = 1):
+        vector = dict(zip(("x", "y", "z"), _unit_vector(F.col("zone_lat"), F.col("zone_lon"))))
+        place = Window.partitionBy("zone_lat", "zone_lon").orderBy("zone_id")
+        zones = zones.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= per_place).drop("rank")
+        points = zones.select("zone_id", *[c.alias(axis) for axis, c in vector.items()], F.lit(0).alias("one"))
+        # A level has about five cubes on the surface for each square of an axis' steps.
+        level = min(max((FIRST_PAIRS // (5 * count)).bit_length() // 2, 2), 6)
+        cubes = zones.sparkSession.range(1 << (3 * level)).select(
+            F.shiftright("id", 2 * level).alias("i"), F.shiftright("id", level).bitwiseAND((1 << level) - 1).alias("j"),
+            F.col("id").bitwiseAND((1 << level) - 1).alias("k"), (F.col("id") * 0).cast("int").alias("one"),
+        ).where(_on_surface(level))
+        pairs = cubes.join(points, "one")
+        levels, done = [], None
+        while True:
+            levels.append(level)
+            kept = materialize(self._candidates(pairs, level, margin_km), "zone-cells")
+            last = level == FINEST_LEVEL or kept.where("crowded").isEmpty()
+            settled = kept if last else kept.where("not crowded")
+            done = settled if done is None else done.unionByName(settled)
+            if last:
+                break
+            eighths = F.explode(F.sequence(F.lit(0), F.lit(7)))
+            pairs = kept.where("crowded").withColumn("part", eighths).withColumns(
+                {axis: F.col(axis) * 2 + F.shiftright("part", n).bitwiseAND(1) for n, axis in enumerate("ijk")}
+            ).where(_on_surface(level + 1))
+            level += 1
+        self.cells = done.join(zones, "zone_id").groupBy(F.col("cube").alias("_cube")).agg(
+            F.collect_list(F.struct(*ZoneCatalog.COLUMNS)).alias("_candidates")
         )
+        if len(levels) > 1:
+            # The plan of several levels is long; every search would run it again.
+            self.cells = materialize(self.cells, "zone-cells")
+            levels = sorted(r[0] for r in self.cells.select(F.col("_cube") % 32).distinct().collect())
+        self.levels = levels
 
     @staticmethod
-    def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-        """The point as a unit vector ``(x, y, z)`` (latitude and longitude in degrees)."""
-        p, lam = F.radians(lat), F.radians(lon)
-        return F.cos(p) * F.cos(lam), F.cos(p) * F.sin(lam), F.sin(p)
-
-    def index_from_vector(self, x: Column, y: Column, zc: Column) -> Column:
-        """0-based position (in zone-id order) of the zone nearest to unit vector ``(x, y, z)``.
-
-        Great-circle distance grows as the dot product of the two unit vectors
-        shrinks, so the search compares five multiply-adds per zone instead of
-        a full haversine; equal products go to the lower position, that is the
-        lower zone id.
+    def _candidates(pairs: DataFrame, level: int, margin_km: float) -> DataFrame:
+        """The pairs of cube and zone in which the zone is a candidate, and whether the cube is ``crowded``.
+
+        No point of a cube is farther from its centre than a corner is, so a zone that is farther from the
+        centre than the nearest one by more than a diagonal is nearest to no point of the cube.
         """
-        vecs = self._unit_vectors()
-        if len(vecs) <= INLINE_ZONE_LIMIT:
-            cands = [
-                F.struct(_rank_key(x * F.lit(ux) + y * F.lit(uy) + zc * F.lit(uz)).alias("k"), F.lit(i).alias("i"))
-                for i, (ux, uy, uz) in enumerate(vecs)
-            ]
-            return cands[0]["i"] if len(cands) == 1 else F.least(*cands)["i"]
-        table = F.array(*[F.array(F.lit(ux), F.lit(uy), F.lit(uz)) for ux, uy, uz in vecs])
-        scored = F.transform(
-            table, lambda v, i: F.struct(_rank_key(x * v[0] + y * v[1] + zc * v[2]).alias("k"), i.alias("i"))
+        side = 2.0 / (1 << level)
+        apart = F.sqrt(sum(F.pow((F.col(axis) + 0.5) * side - 1 - F.col(c), 2) for axis, c in zip("ijk", "xyz")))
+        placed = pairs.withColumn("cube", _cube_id(F.col("i"), F.col("j"), F.col("k"), level)).repartition("cube")
+        cube = Window.partitionBy("cube")
+        diagonal = math.sqrt(3) * side
+        near = placed.withColumn("apart", apart).withColumn("least", F.min("apart").over(cube)).where(
+            F.col("apart") <= F.col("least") + diagonal + margin_km / EARTH_RADIUS_KM + SLACK
         )
-        return F.array_min(scored)["i"]
+        # Smaller cubes tell zones apart only if their distances differ by something like a cube's size.
+        crowded = (F.count("*").over(cube) > CANDIDATES) & (F.max("apart").over(cube) - F.col("least") > diagonal / 4)
+        return near.select("cube", "i", "j", "k", "x", "y", "z", "zone_id", crowded.alias("crowded"))
+
+    def with_distances(self, df: DataFrame, lat: str, lon: str) -> DataFrame:
+        """Adds ``_scored``: ``distance_km, zone_id, city, timezone`` of every candidate of the row's position."""
+        # An infinite coordinate has no place; it is searched at 0 so that its row stays.
+        vector = _unit_vector(*[F.when(F.abs(c) < float("inf"), F.col(c)).otherwise(0.0) for c in (lat, lon)])
+        step = df.withColumns(dict(zip(("_x", "_y", "_z"), vector)))
+        # Exactly one of the levels has the position in a cube that was not cut further.
+        cubes = [_cube_of([F.col("_x"), F.col("_y"), F.col("_z")], level) for level in self.levels]
+        placed = step.withColumn("_cube", cubes[0] if len(cubes) == 1 else F.explode(F.array(*cubes)))
+        return placed.join(self.cells, "_cube").withColumn("_scored", F.transform("_candidates", lambda z: F.struct(
+            haversine_km(F.col(lat), F.col(lon), z["zone_lat"], z["zone_lon"]).alias("distance_km"),
+            z["zone_id"].alias("zone_id"), z["city"].alias("city"), z["timezone"].alias("timezone"),
+        ))).drop("_cube", "_candidates", "_x", "_y", "_z")
 
-    def zone_at(self, lat: Column, lon: Column, index: Column) -> Column:
-        """Struct ``(distance_km, zone_id, city, timezone)`` of the zone at ``index`` (in zone-id order).
 
-        ``index`` must not be NULL: ``element_at`` over a literal array does
-        not return NULL for a NULL index.
+class ZoneCatalog:
+    """A validated zone table of any size, with nearest-zone search and lookups by zone id."""
 
-        ``distance_km`` is the haversine distance from the point to the centre.
-        Struct ordering (distance, then zone id) makes the minimum of several
-        such structs the nearest zone over all of their points.
-        """
-        zone = F.element_at(self._zone_array(), index + 1)
-        return F.struct(
-            haversine_km(lat, lon, zone["zone_lat"], zone["zone_lon"]).alias("distance_km"),
-            zone["zone_id"].alias("zone_id"),
-            zone["city"].alias("city"),
-            zone["timezone"].alias("timezone"),
-        )
+    COLUMNS = ("zone_id", "city", "zone_lat", "zone_lon", "timezone")
+
+    def __init__(self, zones: DataFrame):
+        """From an already validated zone frame (``load_zones`` output)."""
+        # Written once, so that no search parses the table's texts again.
+        self.frame = materialize(zones.select(*self.COLUMNS), "zones")
+        self.count = self.frame.count()
+        if not self.count:
+            raise InvalidZoneTable("the zone table is empty")
+        self._wider: dict[float, ZoneCells] = {}
+
+    @classmethod
+    def load(cls, raw: DataFrame) -> ZoneCatalog:
+        """Validates a raw city table."""
+        return cls(load_zones(raw))
+
+    @cached_property
+    def _index(self) -> ZoneCells:
+        return ZoneCells(self.frame, self.count)
 
     def with_nearest(self, df: DataFrame, lat: str = "lat", lon: str = "lon", name: str = "near") -> DataFrame:
-        """Adds struct column ``name`` with the nearest zone, searching once per row.
+        """Adds struct column ``name``: ``distance_km, zone_id, city, timezone`` of the nearest zone.
 
-        Three projections: the point's unit vector, the zone index, the zone
-        struct.  Each later one reads the earlier columns several times, so
-        Catalyst keeps them apart instead of inlining the trigonometry into
-        every candidate or the search into every field.
+        The distance is the haversine distance to the centre; equal distances go to the lower zone id.
+        Structs order by distance, then zone id, so the minimum of several is the nearest zone over all
+        of their points.  Positions must not be NULL.
         """
-        vx, vy, vz, idx = f"_{name}_x", f"_{name}_y", f"_{name}_z", f"_{name}_index"
-        x, y, zc = self.unit_vector(F.col(lat), F.col(lon))
-        step = df.withColumns({vx: x, vy: y, vz: zc})
-        step = step.withColumn(idx, self.index_from_vector(F.col(vx), F.col(vy), F.col(vz))).drop(vx, vy, vz)
-        return step.withColumn(name, self.zone_at(F.col(lat), F.col(lon), F.col(idx))).drop(idx)
-
-    def with_nearest_two(self, df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-        """Adds ``first`` and ``second``: the nearest and second-nearest zone structs (see ``zone_at``).
-
-        Both come from one sorted ``transform`` of (negated dot product,
-        position) pairs: a single compact expression, so filters that Catalyst
-        pushes below the projection copy little, and the second search never
-        refers back to the first.  Products are rounded, so equal distances go
-        by zone id.  ``second`` is NULL with a single zone.
+        return self._index.with_distances(df, lat, lon).withColumn(name, F.array_min("_scored")).drop("_scored")
+
+    def with_nearest_two(self, df: DataFrame, margin_km: float, lat: str = "lat", lon: str = "lon") -> DataFrame:
+        """Adds ``first`` and ``second``, the nearest and second-nearest zone as in :meth:`with_nearest`.
+
+        Rows stay only if the second zone is less than ``margin_km`` farther than the first.
         """
-        la, lo = F.col(lat), F.col(lon)
-        p, lam = F.radians(la), F.radians(lo)
-        x, y, zc = F.cos(p) * F.cos(lam), F.cos(p) * F.sin(lam), F.sin(p)
-        table = F.array(*[F.array(F.lit(u[0]), F.lit(u[1]), F.lit(u[2])) for u in self._unit_vectors()])
-        ranked = F.sort_array(F.transform(
-            table, lambda v, i: F.struct(_rank_key(x * v[0] + y * v[1] + zc * v[2]).alias("k"), i.alias("i"))))
-        step = df.withColumn("_two", F.slice(ranked, 1, 2))
-        second = F.when(F.size("_two") > 1, self.zone_at(la, lo, F.element_at("_two", -1)["i"]))
-        return step.withColumn("first", self.zone_at(la, lo, F.element_at("_two", 1)["i"])).withColumn(
-            "second", second
-        ).drop("_two")
-
-    def scored(self, lat: Column, lon: Column) -> Column:
-        """All zones with their haversine distance, in zone-id order.
-
-        A ``transform`` over the literal zone array: the plan holds the
-        distance formula once, whatever the number of zones.
+        if margin_km not in self._wider:
+            self._wider[margin_km] = ZoneCells(self.frame, self.count, margin_km, per_place=2)
+        ranked = self._wider[margin_km].with_distances(df, lat, lon).withColumn("_two", F.slice(F.sort_array("_scored"), 1, 2))
+        both = ranked.withColumns({"first": F.get("_two", F.lit(0)), "second": F.get("_two", F.lit(1))})
+        return both.where(F.col("second.distance_km") - F.col("first.distance_km") < margin_km).drop("_scored", "_two")
+
+    def with_every_zone(self, df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+        """One row per row of ``df`` and zone, with ``zone_id`` and the haversine ``distance_km``.
+
+        The zones are dealt over blocks and each row is copied once to every block.
         """
-        return self._scored_array(lat, lon)
-
-    def timezone_of(self, zone_id: Column) -> Column:
-        """Time zone of a zone id, looked up in a literal map."""
-        pairs = []
-        for z in self.zones:
-            pairs += [F.lit(z.zone_id), F.lit(z.timezone)]
-        return F.element_at(F.create_map(*pairs), zone_id)
-
-    def centre(self, zone_id: Column) -> tuple[Column, Column]:
-        """Latitude and longitude of a zone id's centre."""
-        lat_pairs, lon_pairs = [], []
-        for z in self.zones:
-            lat_pairs += [F.lit(z.zone_id), F.lit(z.zone_lat)]
-            lon_pairs += [F.lit(z.zone_id), F.lit(z.zone_lon)]
-        return F.element_at(F.create_map(*lat_pairs), zone_id), F.element_at(F.create_map(*lon_pairs), zone_id)
+        blocks = -(-self.count // BLOCK_ZONES)
+        zones = self.frame.select("zone_id", "zone_lat", "zone_lon",
+                                  F.pmod(F.xxhash64("zone_id"), F.lit(blocks)).cast("int").alias("_block"))
+        copies = df.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return copies.join(zones, "_block").withColumn(
+            "distance_km", haversine_km(F.col(lat), F.col(lon), "zone_lat", "zone_lon")
+        ).drop("_block", "zone_lat", "zone_lon")
+
+    def with_fields(self, df: DataFrame, zone_id: str, **fields: str) -> DataFrame:
+        """Adds fields of the zone that column ``zone_id`` names: ``new_name="field"``; NULL for an unknown id."""
+        zones = self.frame.select(
+            F.col("zone_id").alias("_key"), *[F.col(field).alias(name) for name, field in fields.items()]
+        )
+        return df.join(zones, F.col(zone_id) == F.col("_key"), "left").drop("_key")

@@ -24,7 +24,7 @@ OUT_SYDNEY = (-33.8790, 151.21)
 
 def zone_catalog(spark, rows=HAND_ZONES) -> ZoneCatalog:
     raw = spark.createDataFrame(rows, "id STRING, city STRING, lat STRING, lng STRING, timezone STRING")
-    return ZoneCatalog.from_frame(load_zones(raw))
+    return ZoneCatalog(load_zones(raw))
 
 
 def event(kind, when=None, pos=None, date=None, message_from=None, message_to=None, message_id=None,

@@ -21,9 +21,10 @@ def test_marts_stay_on_the_jvm(spark, data_root):
             assert word not in plan, (job.__name__, word)
 
 
-def test_locating_needs_no_join(spark, data_root):
+def test_locating_shuffles_no_events(spark, data_root):
+    """The zones of each cube are sent to the events, or tiny event tables to them; nothing is sorted to be joined."""
     plan = _plan(jobs.locate_events_job(spark, os.path.join(data_root, "sf0.001")))
-    assert "Join" not in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_position_filter_and_pruning_reach_the_scan(spark, data_root):

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from geomarts.operators import (activity_sql, channels_sql, mobility_sql, quality_sql, reactions_sql, social_sql,
+from geomarts.operators import (activity_sql, channels_sql, mobility_sql, movements_sql, quality_sql, reactions_sql, social_sql,
                                 zones_sql)
 from geomarts.plans import jobs, marts_sql
 from geomarts.sources import zones_sql as zone_table_sql
@@ -16,7 +16,9 @@ CASES = [
     (mobility_sql, ["message_points", "user_locations", "current_city", "city_stays", "home_city", "travel_count",
                     "travel_array", "travel_array_newest_first", "user_local_time", "user_mart",
                     "city_transitions", "stay_stats_by_city", "home_city_population", "current_city_population",
-                    "users_away_from_home", "distance_rounded", "user_travel_distance"]),
+                    "users_away_from_home", "distance_rounded", "user_travel_distance",
+                    "zone_pair_co_presence", "user_home_distance_profile", "user_mart_changes"]),
+    (movements_sql, ["user_encounters", "impossible_moves"]),
     (zones_sql, ["locate_events", "normalize_events", "zone_event_counts", "zone_registrations",
                  "user_registrations", "zone_mart", "zone_daily_activity", "zone_weekly_active_users",
                  "zone_hourly_local_activity", "top_zones_monthly", "top_senders_by_zone", "message_local_times",
@@ -25,9 +27,9 @@ CASES = [
                   "last_datetime_per_sender", "friend_recommendations", "recommendations_per_zone",
                   "shared_channel_counts", "user_contact_degree", "contact_pair_strength", "inactive_users",
                   "contact_components", "recommendations_per_user"]),
-    (channels_sql, ["channel_sizes", "channel_zone_audience", "channel_weekly_new_subscribers"]),
+    (channels_sql, ["channel_sizes", "channel_zone_audience", "channel_weekly_new_subscribers", "channel_geo_spread"]),
     (reactions_sql, ["reactions_per_message", "reaction_reach"]),
-    (activity_sql, ["user_activity_summary"]),
+    (activity_sql, ["user_activity_summary", "weekly_retention"]),
     (quality_sql, ["event_quality_profile", "quarantine_bad_events"]),
     (zone_table_sql, ["load_zones"]),
 ]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from geomarts.operators import quality
 from geomarts.plans import marts
 from geomarts.sources import store
+from geomarts.sources.store import resume_ingest, store_rows, write_store
 
-from helpers import event, events_frame
+from helpers import CENTRES, event, events_frame
 
 D = dt.date
 
@@ -136,3 +138,26 @@ def test_quality_profile_hand_case(spark):
     ]
     got = quality.event_quality_profile(events_frame(spark, rows)).collect()
     assert [tuple(r) for r in got] == [(d, "message", 6, 2, 1, 2, 2, 4, 3)]
+
+
+def test_resumed_copy_loses_and_repeats_nothing(spark, tmp_path):
+    """Equal rows are matched one by one, with missing and NaN values; a second run adds nothing."""
+    day, other = dt.date(2022, 5, 1), dt.date(2022, 3, 1)
+    twice = event("message", pos=(float("nan"), None), date=day, message_from=1, message="a")
+    once = event("reaction", pos=CENTRES["Sydney"], date=day, reaction_from="7")
+    outside = event("message", date=other, message_from=3)
+    only_stored = event("message", date=day, message_from=9)
+    staging, ods = str(tmp_path / "staging"), str(tmp_path / "ods")
+    events_frame(spark, [twice, twice, twice, once, outside]).write.parquet(staging)
+    write_store(events_frame(spark, [twice, once, once, only_stored]), ods)
+    for _ in range(2):
+        resume_ingest(spark, staging, ods, day, depth=3)
+        got = Counter((r.event_type, r.message_from) for r in store_rows(spark, ods).collect())
+        assert got == {("message", 1): 3, ("reaction", None): 2, ("message", 9): 1}
+
+
+def test_resumed_copy_into_a_new_store(spark, tmp_path):
+    staging, ods = str(tmp_path / "staging"), str(tmp_path / "ods")
+    events_frame(spark, [event("message", date=dt.date(2022, 5, 1), message_from=k) for k in range(5)]).write.parquet(staging)
+    resume_ingest(spark, staging, ods, dt.date(2022, 5, 1))
+    assert store_rows(spark, ods).count() == 5

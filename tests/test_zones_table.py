@@ -1,9 +1,12 @@
 """Validation of the city table and the nearest-zone search."""
 
+import random
+
+import numpy as np
 import pytest
 
 from geomarts.operators.locate import attach_nearest_zone, locate_events
-from geomarts.sources.zones import InvalidZoneTable, load_zones
+from geomarts.sources.zones import InvalidZoneTable, ZoneCatalog, load_zones
 
 from helpers import CENTRES, HAND_ZONES, event, events_frame, zone_catalog
 
@@ -57,36 +60,66 @@ def test_copies_at_different_positions_stay_apart(spark):
     assert got == [1, 4]
 
 
-def test_dot_product_search_matches_exhaustive_haversine(spark):
-    """Random points, many zones: the chosen zone is the one with the smallest haversine distance."""
-    import random
-
-    from pyspark.sql import functions as F
-
-    from geomarts.functions.geo import haversine_km
-
-    rnd = random.Random(7)
-    rows = [(str(i), f"z{i}", f"{rnd.uniform(-89, 89):.4f}".replace(".", ","),
-             f"{rnd.uniform(-179, 179):.4f}".replace(".", ","), "UTC") for i in range(1, 41)]
-    for inline in (True, False):
-        zones = zone_catalog(spark, rows)
-        if not inline:
-            import geomarts.sources.zones as zmod
-            limit, zmod.INLINE_ZONE_LIMIT = zmod.INLINE_ZONE_LIMIT, 10
-        try:
-            pts = spark.createDataFrame([(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(2000)],
-                                        "lat double, lon double")
-            got = attach_nearest_zone(pts, zones)
-            best = None
-            for z in zones.zones:
-                d = F.struct(haversine_km("lat", "lon", F.lit(z.zone_lat), F.lit(z.zone_lon)).alias("d"),
-                             F.lit(z.zone_id).alias("z"))
-                best = d if best is None else F.least(best, d)
-            check = got.withColumn("b", best)
-            assert check.where(F.col("b.z") != F.col("zone_id")).count() == 0
-        finally:
-            if not inline:
-                zmod.INLINE_ZONE_LIMIT = limit
+def _brute_force(points, rows):
+    """Nearest zone id per point by measuring every zone."""
+    lat, lon, ids = (np.array([float(r[k].replace(",", ".")) for r in rows]) for k in (2, 3, 0))
+    p, q = np.radians(lat), np.radians(lon)
+    out = []
+    for a, b in np.radians(points):
+        h = np.sin((p - a) / 2) ** 2 + np.cos(a) * np.cos(p) * np.sin((q - b) / 2) ** 2
+        out.append(int(ids[np.lexsort((ids, h))[0]]))
+    return out
+
+
+def _random_zones(rnd, count, south=-90.0, north=90.0, west=-180.0, east=180.0):
+    return [(str(i), f"z{i}", f"{rnd.uniform(south, north):.6f}", f"{rnd.uniform(west, east):.6f}", "UTC")
+            for i in range(1, count + 1)]
+
+
+@pytest.mark.parametrize("count,crowd", [(1, 0), (40, 0), (30, 60)])
+def test_search_matches_measuring_every_zone(spark, count, crowd):
+    """Points all over the globe, the poles, the antimeridian and zones crowded into one place included."""
+    rnd = random.Random(count)
+    rows = _random_zones(rnd, count)
+    rows += [(str(1000 + i), *r[1:]) for i, r in enumerate(_random_zones(rnd, crowd, 10, 10.3, 20, 20.3))]
+    zones = zone_catalog(spark, rows)
+    points = [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(1500)]
+    points += [(rnd.uniform(9.9, 10.4), rnd.uniform(19.9, 20.4)) for _ in range(500)]
+    points += [(90.0, 0.0), (-90.0, 33.0), (0.0, 180.0), (0.0, -180.0), (45.0, 180.0)]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "i long, lat double, lon double")
+    got = [r.zone_id for r in attach_nearest_zone(df, zones).orderBy("i").collect()]
+    assert got == _brute_force(points, rows)
+
+
+def test_zones_a_few_metres_apart(spark):
+    """The nearer of two close centres wins, whichever has the lower id."""
+    zones = zone_catalog(spark, [("1", "A", "0,0", "0,0", "UTC"), ("2", "B", "0,0", "0,00008", "UTC")])
+    row = attach_nearest_zone(spark.createDataFrame([(0.0, 0.00006)], "lat double, lon double"), zones).first()
+    assert row.zone_id == 2 and row.distance_km == pytest.approx(0.002224, rel=1e-3)
+
+
+def test_positions_off_the_usual_range(spark):
+    """Longitude 541 is longitude -179, and latitude 95 is latitude 85 across the pole; infinity loses no row."""
+    zones = zone_catalog(spark, [("1", "A", "0", "-179", "UTC"), ("2", "B", "85", "10", "UTC"), ("3", "C", "0", "0", "UTC")])
+    df = spark.createDataFrame([(0.0, 541.0), (95.0, -170.0), (float("inf"), 0.0)], "lat double, lon double")
+    got = [r.zone_id for r in attach_nearest_zone(df, zones).collect()]
+    assert got[:2] == [1, 2] and len(got) == 3
+
+
+def test_more_zones_than_a_search_could_measure_one_by_one(spark):
+    rnd = random.Random(3)
+    places = _random_zones(rnd, 200)
+    rows = [(str(i), *places[i % 200][1:]) for i in range(50_001)]
+    points = [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(300)]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "i long, lat double, lon double")
+    got = attach_nearest_zone(df, zone_catalog(spark, rows)).orderBy("i").collect()
+    assert [r.zone_id for r in got] == _brute_force(points, rows)
+
+
+def test_many_zones_at_one_place(spark):
+    rows = spark.range(1, 50_002).selectExpr("cast(id as string) id", "'A' city", "'1,5' lat", "'2,5' lng", "'UTC' timezone")
+    df = spark.createDataFrame([(50.0, 60.0)], "lat double, lon double")
+    assert attach_nearest_zone(df, ZoneCatalog.load(rows)).first().zone_id == 1
 
 
 def test_city_csv_with_and_without_time_zones(spark, tmp_path):
@@ -103,4 +136,4 @@ def test_city_csv_with_and_without_time_zones(spark, tmp_path):
     typed = tmp_path / "typed.csv"
     typed.write_text("id;city;lat;lng;timezone\n2;Melbourne;-37,81;144,96;Australia/Melbourne\n", encoding="utf-8")
     lake = Lake(spark, events_path=str(tmp_path / "none.parquet"), zones_path=str(typed))
-    assert [(z.zone_id, z.timezone) for z in lake.zones.zones] == [(2, "Australia/Melbourne")]
+    assert [(z.zone_id, z.timezone) for z in lake.zones.frame.collect()] == [(2, "Australia/Melbourne")]
