@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import decontamination, licenses, packing, quality_model, quality_rules, simhash, substring_dedup
+from geomarts.llm import decontamination, embedding_links, licenses, packing, quality_model, quality_rules, simhash, substring_dedup
 from geomarts.llm import token_counts, token_files, toxicity
 from geomarts.llm.tokens import default_tokenizer
 from geomarts.runtime import new_run_folder
@@ -75,3 +75,8 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once strings of 200 bytes that occur elsewhere are cut."""
     left = substring_dedup.without_repeats(_table(spark, folder, "documents"), window=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, group and verdict of every vector in ``embeddings.parquet``: cosine of 0.95 or more."""
+    return embedding_links.embedding_links(_table(spark, folder, "embeddings"), least=0.95)
