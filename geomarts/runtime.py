@@ -95,6 +95,15 @@ class Scratch:
             delete_folder(self.spark, self.path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps now.
+
+    Spark keeps them until the garbage collector of its driver finds their plans unused, which can be
+    much later than a job with many steps has disk for.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder that the calling job created earlier in the same run."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
