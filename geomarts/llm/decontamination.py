@@ -4,9 +4,10 @@ A seed hashes the words of a short window that a mask selects and ignores the
 others, so a passage is still hit when the ignored words were changed.  The
 masks are chosen so that, whichever words of a passage were changed, one of
 them fits between the changes.  Seeds of the benchmark are joined with the
-seeds at every word of every document.  Around each hit the words of both
-sides are compared on the same alignment, and the passage counts when enough of
-a longer stretch agree.
+seeds at every word of every document.  The words of both sides are then
+compared on the alignment of the hit, and the passage counts when enough of a
+longer stretch agree.  Hits that follow each other on one alignment are one: only
+the first of them is compared, so repetitive texts cost no more than others.
 
 The benchmark's seeds are broadcast in blocks of a bounded number of words, so
 a benchmark of any size fits; documents are never shuffled.
@@ -111,52 +112,65 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, agree
     )
     sizes = items.groupBy("window", "needed").agg(F.sum(F.size("item"))).collect()  # one row per length up to a stretch
     masks = _masks_in_use(sorted((window, needed) for window, needed, _ in sizes) or [(stretch, stretch)])
-    placed = texts.select("doc_id", "words", F.explode(_positions(F.col("words"))).alias("at"))
-    seeded = placed.select("doc_id", "words", "at", F.explode(F.array(*[
-        _seed(F.col("words"), F.col("at"), mask) for mask in masks
-    ])).alias("seed"))
+    seeded = _seeds(texts, "words", {mask: F.lit(True) for mask in masks}).select(
+        "doc_id", "words", "at", "s.*"
+    )
 
     blocks = max(ceil(sum(words for _, _, words in sizes) / WORDS_PER_BROADCAST), 1)
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        starts = part.select("*", F.explode(_positions(F.col("item"))).alias("item_at"))
-        seeds = starts.select("item_id", "item_at", F.explode(F.array(*[
-            F.when(uses, F.struct(_seed(F.col("item"), F.col("item_at"), mask).alias("seed"), F.lit(len(mask)).alias("span")))
-            for mask, uses in masks.items()
-        ])).alias("s")).select("item_id", "item_at", "s.seed", "s.span").where("seed is not null")
-        hits = seeded.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "item_id")
+        seeds = _seeds(part, "item", masks).select(
+            "item_id", F.col("at").alias("item_at"), F.col("s.seed").alias("seed"), F.col("s.before").alias("item_before")
+        )
+        # The same seed one word earlier on both sides means that the alignment was met there already.
+        first = F.col("before").isNull() | F.col("item_before").isNull() | (F.col("before") != F.col("item_before"))
+        hits = seeded.join(F.broadcast(seeds), "seed").where(first).join(F.broadcast(part), "item_id")
         verified = _verified(hits)
         found = verified if found is None else found.unionByName(verified)
     return found.groupBy("doc_id", "item_id").agg(
         F.min("first_word").alias("first_word"), F.max("agreeing").alias("agreeing")
-    )
+    ).where("first_word is not null")
+
+
+def _seeds(texts: DataFrame, words: str, masks: dict[str, Column]) -> DataFrame:
+    """One row per word of each text and mask that applies to it: ``at``, and ``s`` with ``seed`` and ``before``.
+
+    ``before`` is the seed of the same mask one word earlier, null at the first word.
+    """
+    placed = texts.withColumn("at", F.explode(_positions(F.col(words))))
+    seeds = [F.when(uses, F.struct(
+        _seed(F.col(words), F.col("at"), mask).alias("seed"),
+        F.when(F.col("at") > 0, _seed(F.col(words), F.col("at") - 1, mask)).alias("before"),
+    )) for mask, uses in masks.items()]
+    return placed.withColumn("s", F.explode(F.array(*seeds))).where("s.seed is not null")
 
 
 def _verified(hits: DataFrame) -> DataFrame:
-    """Hits around which a long enough stretch agrees, with its place and its number of equal words."""
-    reach = F.col("window") - F.col("span")
-    left = F.least("at", "item_at", reach)
-    right = F.least(
-        F.size("words") - F.col("at") - F.col("span"), F.size("item") - F.col("item_at") - F.col("span"), reach
-    )
+    """The first stretch of each alignment that agrees enough (null: none does) and its most equal words."""
+    left = F.least("at", "item_at")
+    right = F.least(F.size("words") - F.col("at"), F.size("item") - F.col("item_at"))
     around = hits.select(
         "doc_id", "item_id", "window", "needed", (F.col("at") - left).alias("from"),
         F.zip_with(
-            F.slice("words", F.col("at") - left + 1, left + F.col("span") + right),
-            F.slice("item", F.col("item_at") - left + 1, left + F.col("span") + right),
+            F.slice("words", F.col("at") - left + 1, left + right), F.slice("item", F.col("item_at") - left + 1, left + right),
             lambda a, b: (a == b).cast("int"),
         ).alias("equal"),
     ).where(F.size("equal") >= F.col("window"))
-    counted = around.select("doc_id", "item_id", "needed", "from", F.transform(
-        F.sequence(F.lit(0), F.size("equal") - F.col("window")),
-        lambda s: F.struct(
-            F.aggregate(F.slice("equal", s + 1, F.col("window")), F.lit(0), lambda n, e: n + e).alias("agreeing"),
-            (-s).alias("place"),
-        ),
-    ).alias("stretches"))
-    best = counted.select("doc_id", "item_id", "needed", "from", F.array_max("stretches").alias("best"))
-    return best.where(F.col("best.agreeing") >= F.col("needed")).select(
-        "doc_id", "item_id", (F.col("from") - F.col("best.place")).cast("long").alias("first_word"),
-        F.col("best.agreeing").cast("long").alias("agreeing"),
+
+    def step(seen: Column, equal: Column) -> Column:
+        """One word on: the equal words of the stretch that ends here, the most so far, and the first passing place."""
+        count = seen["count"] + equal - F.coalesce(F.get("equal", seen["at"] - F.col("window")), F.lit(0))
+        passes = (seen["at"] + 1 >= F.col("window")) & (count >= F.col("needed"))
+        return F.struct(
+            (seen["at"] + 1).alias("at"), count.alias("count"),
+            F.when(passes, F.greatest(seen["most"], count)).otherwise(seen["most"]).alias("most"),
+            F.when(seen["place"].isNull() & passes, seen["at"] + 1 - F.col("window")).otherwise(seen["place"]).alias("place"),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("count"), F.lit(0).alias("most"), F.lit(None).cast("int").alias("place"))
+    best = around.withColumn("best", F.aggregate("equal", start, step))
+    return best.select(
+        "doc_id", "item_id", (F.col("from") + F.col("best.place")).cast("long").alias("first_word"),
+        F.col("best.most").cast("long").alias("agreeing"),
     )

@@ -1,3 +1,4 @@
+import time
 import hashlib
 import random
 import re
@@ -139,6 +140,16 @@ def cut(rows, window):
     return out
 
 
+def test_decontamination_of_repetitive_texts(spark, documents):
+    """Equal words on both sides meet at every pair of places; each alignment is compared once."""
+    items = spark.createDataFrame([(1, "very " * 300), (2, "tick tock " * 100)], "item_id long, text string")
+    rows = [(1, "very " * 2000), (2, "so tick " + "tock tick " * 900), (3, "one two " * 900)]
+    began = time.monotonic()
+    got = {(r.doc_id, r.item_id): (r.first_word, r.agreeing) for r in contaminated(documents(rows), items).collect()}
+    assert got == {(1, 1): (0, 13), (2, 2): (0, 13)}
+    assert time.monotonic() - began < 60
+
+
 def test_repeated_text_against_all_windows(documents):
     rng = random.Random(5)
     sources = ["".join(rng.choice(["ab", "cd", "e ", "fgh", "é"]) for _ in range(700)) for _ in range(4)]
