@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geomarts.llm.decontamination import contaminated
 from geomarts.llm.packing import pack_documents
 from geomarts.llm.quality_model import train_quality_model, with_quality_score
-from geomarts.llm.simhash import fingerprint, near_duplicate_rows
+from geomarts.llm.simhash import near_duplicate_rows, text_hash
 from geomarts.llm.substring_dedup import without_repeats
 from geomarts.llm.tokens import default_tokenizer
 from geomarts.runtime import Scratch, materialize
@@ -27,7 +27,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; null, empty and repeated texts are scored like any other."""
     docs = docs.select(*COLUMNS)
     model = train_quality_model(docs, _table(spark, sf_dir, "labels"))
     return with_quality_score(docs, model).where("quality_score >= 0.7").select(*COLUMNS)
@@ -36,24 +36,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; a repeated row stays once.
 
-    Different texts under one id are judged each for itself.
+    Different texts under one id are judged each for itself.  Null and blank texts are copies of each
+    other; rows with a null id stay as they are; an empty table gives an empty one.
     """
     docs = docs.select(*COLUMNS)
     groups = near_duplicate_rows(docs, shingle_words=3, max_distance=2)
     rows = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("is_first").alias("any_first"))
     copies = rows.where("not any_first").select("doc_id")
     repeated = rows.where("any_first and rows > 1").select("doc_id")
-    firsts = groups.where("is_first").join(repeated, "doc_id", "left_semi").select("doc_id", "fingerprint").distinct()
-    once = docs.join(repeated, "doc_id", "left_semi").withColumn("fingerprint", fingerprint(F.col("text"))).join(
-        firsts, ["doc_id", "fingerprint"], "left_semi"
-    ).dropDuplicates(["doc_id", "fingerprint"]).select(*COLUMNS)
+    # Of several texts with one id and fingerprint any may stay; it is the one with the smallest hash.
+    firsts = groups.where("is_first").join(repeated, "doc_id", "left_semi").groupBy("doc_id", "fingerprint").agg(
+        F.min("text_hash").alias("text_hash")
+    )
+    name = ["doc_id", "text_hash"]
+    once = docs.join(repeated, "doc_id", "left_semi").withColumn("text_hash", text_hash(F.col("text"))).join(
+        firsts, name, "left_semi"
+    ).dropDuplicates(name).select(*COLUMNS)
     return docs.join(copies.unionByName(repeated), "doc_id", "left_anti").select(*COLUMNS).unionByName(once)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the strings of 200 bytes that occur elsewhere; those left blank by it go.
 
-    A character of which only a part was cut goes whole.
+    A character of which only a part was cut goes whole.  Null and empty texts stay, as empty ones.
     """
     left = without_repeats(docs.select(*COLUMNS), window=200, carried=("lang", "source", "n_chars"))
     # Cuts can split a character; what is left of it is no valid text and reads as U+FFFD.
@@ -66,7 +71,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item; null and empty texts have none."""
     docs = docs.select(*COLUMNS)
     leaks = contaminated(docs, _table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)

@@ -66,17 +66,23 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, simhash`` (the 64 bits as a signed long) of every document; a null text counts as empty."""
+    """``doc_id, text_hash, simhash`` (the 64 bits as a signed long) of every document; a null text counts as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([simhash(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
+            values = np.array([simhash(t.as_py(), shingle_words) for t in batch.column(2)], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(values.view(np.int64))], names=["doc_id", "simhash"]
+                [batch.column(0), batch.column(1), pa.array(values.view(np.int64))], names=["doc_id", "text_hash", "simhash"]
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(hashed, "doc_id long, simhash long")
+    texts = docs.select(F.col("doc_id").cast("long"), text_hash(F.col("text")).alias("text_hash"),
+                        F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(hashed, "doc_id long, text_hash long, simhash long")
+
+
+def text_hash(text: Column) -> Column:
+    """Tells the texts under one ``doc_id`` apart; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
 def correlated_parts(together: np.ndarray, ones: np.ndarray, total: int, parts: int) -> list[list[int]]:
@@ -236,12 +242,6 @@ def verified_links(keys: DataFrame, max_distance: int) -> DataFrame:
     return hubs.where("a != b").distinct()
 
 
-def fingerprint(text: Column, shingle_words: int = 3) -> Column:
-    """The fingerprint of a text as ``near_duplicates`` returns it; a null text counts as empty."""
-    hashed = F.udf(lambda t: f"{simhash(bytes(t or b''), shingle_words):016x}", "string")
-    return hashed(text.cast("binary"))
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parts: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
@@ -253,11 +253,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     A null or blank text has fingerprint zero and links like any other.  Rows with a null
     ``doc_id`` are left out; repeated rows each return a row.  Other columns are ignored.
     """
-    return near_duplicate_rows(docs, shingle_words, max_distance, parts).drop("is_first")
+    return near_duplicate_rows(docs, shingle_words, max_distance, parts).drop("text_hash", "is_first")
 
 
 def near_duplicate_rows(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parts: int = 2) -> DataFrame:
-    """``near_duplicates`` with ``is_first``: whether the row has the id and fingerprint that stand for its group."""
+    """``near_duplicates`` with each row's ``text_hash`` and ``is_first``.
+
+    ``is_first`` tells whether the row has the id and fingerprint that stand for its group.
+    """
     if max_distance % 2 or max_distance < 0:
         raise ValueError("max_distance must be an even number of bits")
     prints = materialize(fingerprints(docs.where("doc_id is not null"), shingle_words), "simhash")
@@ -275,7 +278,7 @@ def near_duplicate_rows(docs: DataFrame, shingle_words: int = 3, max_distance: i
             "simhash-classes",
         )
     return prints.join(classes, "simhash").select(
-        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
+        "doc_id", "text_hash", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),
         ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.simhash") == F.col("simhash"))).alias("is_first"),
     )
