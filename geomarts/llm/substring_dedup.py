@@ -13,7 +13,10 @@ whole length is exactly the repeated windows.  The passes are:
 4. for blocks that are left, each window itself.
 
 Every pass groups by hashes, with partial counts before the shuffle, so a
-passage in a third of all documents costs a task no more than any other.
+passage in a third of all documents costs a task no more than any other.  Stretches
+count as equal if they agree on the gram, on its place, on their length and on the
+hash of all their bytes, so a hash decides only among texts that share a gram.
+Tables and shuffle files are deleted as soon as the next pass has read them.
 """
 
 from __future__ import annotations
@@ -26,12 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.llm.repeated_windows import GRAM, LONGEST, HashedBytes, anchored_runs
-from geomarts.runtime import Scratch, materialize
+from geomarts.runtime import Scratch, materialize, release_shuffles
 
 WINDOW_BYTES = 200
 BLOCK_WINDOWS = 32
 BATCH_BYTES = 1 << 19
 KEY = ["doc_id", "text_hash"]
+RUN = ["gram", "content", "more", "anchor"]  # what equal runs have in common
 NO_ID = -(1 << 63)  # stands for a null id, so that such rows join like any other
 
 
@@ -88,12 +92,12 @@ def window_runs(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def repeated_values(rows: DataFrame, column: str, scratch: Scratch) -> DataFrame:
-    """Values of a column that occur more than once.
+def repeated_values(rows: DataFrame, columns: list[str], scratch: Scratch) -> DataFrame:
+    """Values of some columns that occur more than once.
 
     They are written first: a join with a plain table lets Spark split a value that very many rows hold.
     """
-    return scratch.keep(rows.groupBy(column).agg(F.count("*").alias("n")).where("n > 1").select(column))
+    return scratch.keep(rows.groupBy(*columns).agg(F.count("*").alias("n")).where("n > 1").select(*columns))
 
 
 def unsettled_windows(texts: DataFrame, runs: DataFrame, scratch: Scratch, window: int) -> DataFrame:
@@ -101,25 +105,26 @@ def unsettled_windows(texts: DataFrame, runs: DataFrame, scratch: Scratch, windo
 
     ``runs`` holds one run per distinct content.
     """
-    places = runs.groupBy(*KEY).agg(F.collect_list(F.struct("first", "more", "anchor", "content")).alias("runs"))
+    places = runs.groupBy(*KEY).agg(F.collect_list(F.struct("first", *RUN)).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, found in zip(batch.column(0), batch.column(1)):
                 data = text.as_py()
-                rows += [(r["content"], r["more"], r["anchor"], data[r["first"] : r["first"] + r["more"] + window])
+                rows += [(r["gram"], r["content"], r["more"], r["anchor"], data[r["first"] : r["first"] + r["more"] + window])
                          for r in found.as_py()]
-            content, more, anchor, data = zip(*rows) if rows else ((), (), (), ())
+            gram, content, more, anchor, data = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(content, pa.int64()), pa.array(more, pa.int32()), pa.array(anchor, pa.int32()),
-                 pa.array(data, pa.binary())], names=["content", "more", "anchor", "data"],
+                [pa.array(gram, pa.int64()), pa.array(content, pa.int64()), pa.array(more, pa.int32()),
+                 pa.array(anchor, pa.int32()), pa.array(data, pa.binary())], names=[*RUN, "data"],
             )
 
     # The bytes under each run, so that the two passes below need no text.
     held = scratch.keep(texts.join(places, KEY).select("text", "runs").mapInArrow(
-        cut, "content long, more int, anchor int, data binary"
+        cut, "gram long, content long, more int, anchor int, data binary"
     ))
+    release_shuffles(texts.sparkSession)
 
     def digits(block: int, chosen: bool):
         """Hashes of the bytes that all windows of a block have in common; blocks count back from the anchor."""
@@ -129,15 +134,15 @@ def unsettled_windows(texts: DataFrame, runs: DataFrame, scratch: Scratch, windo
                 size = batch.num_rows
                 for at in range(0, size, 2048):
                     part = batch.slice(at, 2048)
-                    content, more, anchor = (part.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1, 2))
-                    data = part.column(3).to_pylist()
+                    more, anchor = (part.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (2, 3))
+                    data = part.column(4).to_pylist()
                     base = np.cumsum([0, *map(len, data)])[:-1]
                     count = more + 1
                     owner = np.repeat(np.arange(len(data)), count)
                     start = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
                     back = anchor[owner] - start  # from the anchor back to the window's start
                     if chosen:
-                        blocks = part.column(4).to_pylist()
+                        blocks = part.column(5).to_pylist()
                         alive = np.zeros((len(data), window // BLOCK_WINDOWS + 1), np.bool_)
                         for k, kept in enumerate(blocks):
                             alive[k, kept] = True
@@ -150,24 +155,30 @@ def unsettled_windows(texts: DataFrame, runs: DataFrame, scratch: Scratch, windo
                     low = base[owner] + anchor[owner] - group * block
                     digit = HashedBytes(b"".join(data)).at(low, low - (block - 1) + window) + group.astype(np.uint64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(content[owner]), pa.array(group.astype(np.int32)), pa.array(digit.view(np.int64))],
-                        names=["content", "back", "digit"],
+                        [*(part.column(k).take(pa.array(owner)) for k in range(4)),
+                         pa.array(group.astype(np.int32)), pa.array(digit.view(np.int64))], names=[*RUN, "back", "digit"],
                     )
 
         return hashed
 
-    schema = "content long, back int, digit long"
+    schema = "gram long, content long, more int, anchor int, back int, digit long"
+    same = ["gram", "back", "digit"]
     blocks = scratch.keep(held.mapInArrow(digits(BLOCK_WINDOWS, False), schema))
-    alive = blocks.join(repeated_values(blocks, "digit", scratch), "digit").groupBy("content").agg(F.collect_list("back").alias("blocks"))
-    left = held.join(alive, "content").select("content", "more", "anchor", "data", "blocks")
+    alive = blocks.join(repeated_values(blocks, same, scratch), same).groupBy(*RUN).agg(F.collect_list("back").alias("blocks"))
+    left = held.join(alive, RUN).select(*RUN, "data", "blocks")
     windows = scratch.keep(left.mapInArrow(digits(1, True), schema))
-    found = windows.join(repeated_values(windows, "digit", scratch), "digit").groupBy("content").agg(
+    scratch.drop(held)
+    scratch.drop(blocks)
+    release_shuffles(texts.sparkSession)
+    found = windows.join(repeated_values(windows, same, scratch), same).groupBy(*RUN).agg(
         F.collect_list("back").alias("backs")  # at most the windows of one run
     )
-    return runs.join(found, "content").select(*KEY, F.explode("backs").alias("back"), "first", "anchor").select(
-        *KEY, (F.col("first") + F.col("anchor") - F.col("back")).alias("start"),
-        (F.col("first") + F.col("anchor") - F.col("back") + window).alias("stop"),
-    )
+    start = F.col("first") + F.col("anchor") - F.col("back")
+    edges = scratch.keep(runs.join(found, RUN).select(*KEY, F.explode("backs").alias("back"), "first", "anchor").select(
+        *KEY, start.alias("start"), (start + window).alias("stop")
+    ))
+    scratch.drop(windows)
+    return edges
 
 
 def repeated_spans(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -179,19 +190,23 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         raise ValueError(f"a window needs at least {GRAM + BLOCK_WINDOWS} bytes")
     with Scratch(texts.sparkSession, "repeats") as scratch:
         runs = scratch.keep(window_runs(texts, window))
-        shared = scratch.keep(runs.join(repeated_values(runs, "gram", scratch), "gram"))
+        shared = scratch.keep(runs.join(repeated_values(runs, ["gram"], scratch), "gram"))
         scratch.drop(runs)
-        contents = scratch.keep(shared.groupBy("content").agg(
-            F.count("*").alias("n"), F.min(F.struct(*KEY, "first", "more", "anchor", "gram")).alias("run")
-        ).select("content", "n", "run.*"))
-        settled = shared.join(contents.where("n > 1").select("content"), "content").select(
+        contents = scratch.keep(shared.groupBy(*RUN).agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "first")).alias("run")))
+        repeated = scratch.keep(contents.where("n > 1").select(*RUN))
+        settled = scratch.keep(shared.join(repeated, RUN).select(
             *KEY, F.col("first").alias("start"), (F.col("first") + F.col("more") + window).alias("stop")
-        )
+        ))
+        scratch.drop(shared)
         # One run per distinct content, where several contents share a gram: only these need finer digits.
-        several = contents.join(repeated_values(contents, "gram", scratch), "gram")
+        several = scratch.keep(contents.join(repeated_values(contents, ["gram"], scratch), "gram").select(*RUN, "run.*"))
+        scratch.drop(contents)
+        release_shuffles(texts.sparkSession)
         edges = unsettled_windows(texts, several, scratch, window)
         spans = settled.unionByName(edges).groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-        return materialize(spans, "repeated-spans")
+        result = materialize(spans, "repeated-spans")
+    release_shuffles(texts.sparkSession)
+    return result
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
