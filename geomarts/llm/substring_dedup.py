@@ -132,8 +132,8 @@ def unsettled_windows(texts: DataFrame, runs: DataFrame, scratch: Scratch, windo
         def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 size = batch.num_rows
-                for at in range(0, size, 2048):
-                    part = batch.slice(at, 2048)
+                for at in range(0, size, 512):
+                    part = batch.slice(at, 512)
                     more, anchor = (part.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (2, 3))
                     data = part.column(4).to_pylist()
                     base = np.cumsum([0, *map(len, data)])[:-1]
