@@ -165,7 +165,8 @@ class ZoneCells:
         while True:
             levels.append(level)
             kept = materialize(self._candidates(pairs, level, margin_km), "zone-cells")
-            last = level == FINEST_LEVEL or kept.where("crowded").isEmpty()
+            # So few zones crowd no cube; then nothing needs to be read to know it.
+            last = level == FINEST_LEVEL or count <= CANDIDATES or kept.where("crowded").isEmpty()
             settled = kept if last else kept.where("not crowded")
             done = settled if done is None else done.unionByName(settled)
             if last:
