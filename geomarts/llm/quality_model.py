@@ -50,6 +50,24 @@ def ngram_features(text: bytes | None) -> np.ndarray:
     return np.append(np.int32(size * NOVELTY_STEPS + novelty), grams)
 
 
+def pack_features(features: np.ndarray) -> bytes:
+    """A shape and its n-grams in at most ``FEATURES / 8`` bytes and a few: a list, or one bit per n-gram if shorter."""
+    shape, grams = features[:1], features[1:]
+    if len(grams) * 4 < FEATURES // 8:
+        return features.astype("<i4").tobytes()
+    present = np.zeros(FEATURES, np.bool_)
+    present[grams] = True
+    return (-1 - shape).astype("<i4").tobytes() + np.packbits(present).tobytes()
+
+
+def unpack_features(packed: bytes) -> np.ndarray:
+    """The features that :func:`pack_features` was given."""
+    shape = np.frombuffer(packed, "<i4", 1)
+    if shape[0] >= 0:
+        return np.frombuffer(packed, "<i4")
+    return np.append(-1 - shape, np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8, offset=4))).astype(np.int32))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights per hashed n-gram, a bias per text shape, and the logistic curve ``slope * margin + offset``."""
@@ -68,37 +86,38 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(features) + self.offset, -30, 30))))
 
 
-def log_count_ratios(rows: list[np.ndarray], good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
+def log_count_ratios(rows: list[bytes], good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """Per n-gram: log of its smoothed share of good documents' n-grams over that of bad ones."""
     counts = np.full((2, FEATURES), smoothing)
-    for features, label in zip(rows, good):
-        counts[int(label), features[1:]] += 1
+    for packed, label in zip(rows, good):
+        counts[int(label), unpack_features(packed)[1:]] += 1
     shares = counts / counts.sum(axis=1, keepdims=True)
     return np.log(shares[1] / shares[0])
 
 
-def dual_coordinate_descent(rows: list[np.ndarray], scale: np.ndarray, signs: np.ndarray, cost: np.ndarray,
+def dual_coordinate_descent(rows: list[bytes], scale: np.ndarray, signs: np.ndarray, cost: np.ndarray,
                             epochs: int = 12, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Minimises half the squared weights plus the cost-weighted hinge losses, one dual variable at a time.
 
     A row's input is ``scale`` at its n-grams divided by the root of their number, a constant 1 for the
-    common bias and a 1 for the bias of its shape.  Returns the weights already multiplied by ``scale``,
-    and the bias of each shape.
+    common bias and a 1 for the bias of its shape.  Rows stay packed and are opened one at a time, so memory
+    does not follow the length of the texts.  Returns the weights already multiplied by ``scale``, and the
+    bias of each shape.
     """
     weights, common, own, duals = np.zeros(FEATURES), 0.0, np.zeros(SHAPES), np.zeros(len(rows))
-    shapes, rows = [int(f[0]) for f in rows], [f[1:] for f in rows]
-    inputs = [(scale[f] / np.sqrt(max(len(f), 1))).astype(np.float32) for f in rows]
-    norms = np.array([float(x @ x) + 2 for x in inputs])
     order = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in order.permutation(len(rows)):
-            slack = 1 - signs[i] * (float(weights[rows[i]] @ inputs[i]) + common + own[shapes[i]])
-            new = min(max(duals[i] + slack / norms[i], 0.0), cost[i])
+            features = unpack_features(rows[i])
+            shape, grams = int(features[0]), features[1:]
+            inputs = (scale[grams] / np.sqrt(max(len(grams), 1))).astype(np.float32)
+            slack = 1 - signs[i] * (float(weights[grams] @ inputs) + common + own[shape])
+            new = min(max(duals[i] + slack / (float(inputs @ inputs) + 2), 0.0), cost[i])
             step = (new - duals[i]) * signs[i]
             if step:
-                weights[rows[i]] += step * inputs[i]
+                weights[grams] += step * inputs
                 common += step
-                own[shapes[i]] += step
+                own[shape] += step
                 duals[i] = new
     return weights * scale, own + common
 
@@ -115,8 +134,8 @@ def fit_logistic(margins: np.ndarray, good: np.ndarray, rounds: int = 50) -> tup
     return float(max(theta[0], 1e-3)), float(theta[1])
 
 
-def fit_quality_model(rows: list[np.ndarray], labels: np.ndarray) -> QualityModel:
-    """The model of labelled feature sets; with one class only, every document gets that class's share."""
+def fit_quality_model(rows: list[bytes], labels: np.ndarray) -> QualityModel:
+    """The model of labelled, packed feature sets; with one class only, every document gets that class's share."""
     good = labels > 0
     if len(rows) < 8 or good.all() or not good.any():
         share = (good.sum() + 1) / (len(rows) + 2)
@@ -130,16 +149,19 @@ def fit_quality_model(rows: list[np.ndarray], labels: np.ndarray) -> QualityMode
     weights, bias = dual_coordinate_descent(train, log_count_ratios(train, y), np.where(y, 1.0, -1.0), cost)
     model = QualityModel(weights, bias, 1.0, 0.0)
     checked = np.flatnonzero(kept_back) if kept_back.any() else fitted
-    margins = np.array([model.margin(rows[i]) for i in checked])
+    margins = np.array([model.margin(unpack_features(rows[i])) for i in checked])
     return QualityModel(weights, bias, *fit_logistic(margins, good[checked].astype(float)))
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
-    """Fits on at most ``max_rows`` labelled documents outside the held-out fold (``labels.quality``: 1 good, 0 bad)."""
+    """Fits on at most ``max_rows`` labelled documents outside the held-out fold (``labels.quality``: 1 good, 0 bad).
+
+    Spark's driver receives at most 16 KB per document, whatever the length of its text.
+    """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_features(t.as_py()).tobytes() for t in batch.column(1)]
+            sets = [pack_features(ngram_features(t.as_py())) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.binary()), batch.column(2)], names=["doc_id", "features", "label"]
             )
@@ -147,9 +169,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     rows = training_rows(docs, labels, "quality", max_rows).select("doc_id", "text", "label")
     sample = sorted(rows.mapInArrow(features, "doc_id long, features binary, label int").collect(),
                     key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
-    return fit_quality_model(
-        [np.frombuffer(r.features, np.int32) for r in sample], np.array([r.label for r in sample], np.int64)
-    )
+    return fit_quality_model([bytes(r.features) for r in sample], np.array([r.label for r in sample], np.int64))
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -171,7 +191,8 @@ def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
 def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document; ``predicted`` is 1 when the score reaches ``threshold``.
 
-    Repeated rows and null ids each return a row; other columns are ignored.
+    An empty or null text has a score like any other.  Repeated rows and null ids each return a row; an empty
+    table returns none; other columns are ignored.
     """
     return with_quality_score(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), model).select(
         "doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"),

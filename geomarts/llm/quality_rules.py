@@ -5,6 +5,8 @@ words of different documents never compare equal, so repeats stay inside a
 document.  The longest common prefix of neighbours in suffix order gives, for
 each word, the longest repeat that starts there.  Their spans are united, and a
 document fails when repeats cover too much of it or a single one is too long.
+Short repeats, such as a heading or a refrain, may cover more of a text than
+passages longer than a usual sentence, which are rarely repeated on purpose.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST_REPEAT = 5
+PASSAGE_WORDS = 16
 BATCH_WORDS = 150_000
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -78,14 +81,15 @@ def covered(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
-def quality_rules(docs: DataFrame, max_covered: float = 0.2, max_repeat: int = 100) -> DataFrame:
+def quality_rules(docs: DataFrame, max_covered: float = 0.1, max_repeat: int = 50) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
-    longest_repeat``.  ``base_failed`` marks texts under 10 words and those with over a fifth of their words
-    in repeated five-word windows.  ``kept`` also asks that repeats cover at most ``max_covered`` of the words
-    and that none is longer than ``max_repeat`` words.  A null or empty text has no words and fails.
-    Repeated rows and null ids each return a row; other columns are ignored.
+    n_passage_words, longest_repeat``.  ``base_failed`` marks texts under 10 words and those with over a fifth
+    of their words in repeated five-word windows.  ``kept`` also asks that repeats of ``PASSAGE_WORDS`` words or
+    more cover at most ``max_covered`` of the text (``n_passage_words``) and that none is longer than
+    ``max_repeat`` words.  A null or empty text has no words and fails; texts of any length are read whole.
+    Repeated rows and null ids each return a row; an empty table returns none; other columns are ignored.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +98,11 @@ def quality_rules(docs: DataFrame, max_covered: float = 0.2, max_repeat: int = 1
 
             def with_repeats() -> Iterator[tuple[int, ...]]:
                 lengths = longest_repeats(np.array(numbers, np.int64))
-                inside = covered(lengths)
+                inside, in_passages = covered(lengths), covered(np.where(lengths >= PASSAGE_WORDS, lengths, 0))
                 ends = np.cumsum(sizes)
                 for row, end, size in zip(rows, ends.tolist(), sizes):
                     part = slice(end - size, end)
-                    yield (*row, int(inside[part].sum()), int(lengths[part].max(initial=0)))
+                    yield (*row, int(inside[part].sum()), int(in_passages[part].sum()), int(lengths[part].max(initial=0)))
 
             done: list[tuple[int, ...]] = []
             for text in batch.column(1):
@@ -120,20 +124,21 @@ def quality_rules(docs: DataFrame, max_covered: float = 0.2, max_repeat: int = 1
                     done += with_repeats()
                     rows, numbers, sizes, known = [], [], [], 0
             done += with_repeats()
-            columns = zip(*done) if done else [()] * 6
+            columns = zip(*done) if done else [()] * 7
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns)],
-                names=["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"],
+                names=["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_passage_words",
+                       "longest_repeat"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
     counted = texts.mapInArrow(
         measured, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                  "n_repeat_words long, longest_repeat long"
+                  "n_repeat_words long, n_passage_words long, longest_repeat long"
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    fine = (F.col("n_repeat_words") <= max_covered * F.col("n_words")) & (F.col("longest_repeat") <= max_repeat)
+    fine = (F.col("n_passage_words") <= max_covered * F.col("n_words")) & (F.col("longest_repeat") <= max_repeat)
     return counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & fine).alias("kept"), "longest_repeat",
+        failed.alias("base_failed"), (~failed & fine).alias("kept"), "n_passage_words", "longest_repeat",
     )

@@ -16,12 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.llm.labelled import held_out, training_rows
+from geomarts.runtime import Scratch
 
 MAX_TRAINING_ROWS = 8000
+MAX_TRAINING_SENTENCES = 250  # of one document, counting only those that differ in their telling words
+COUNTED_FEATURES = 500_000
 STEM_BYTES = (4, 5, 6, 7, 8)
 REMEMBERED_WORDS = 200_000
 
@@ -93,46 +96,54 @@ def noisy_or(probabilities: list[float]) -> float:
     return float(-np.expm1(np.log1p(-np.minimum(probabilities, 1 - 1e-12)).sum())) if probabilities else 0.0
 
 
-def telling_features(bags: list[list[bytes]], toxic: np.ndarray, least: int = 4, ratio: float = 6.0) -> list[bytes]:
-    """Word features in at least ``least`` toxic documents and ``ratio`` times as frequent there as in clean ones."""
-    seen = (Counter(), Counter())
-    for bag, label in zip(bags, toxic):
-        words = {w for s in bag for w in s.split()}
-        seen[int(label)].update({f for w in words for f in word_features(w)})
-    clean, bad = max(int((~toxic).sum()), 1), max(int(toxic.sum()), 1)
-    return sorted(f for f, n in seen[1].items() if n >= least and n / bad >= ratio * (seen[0][f] + 0.5) / clean)
+def text_features(text: bytes | None) -> set[bytes]:
+    """All word features of a text."""
+    return {f for word in {w for s in sentences(text) for w in s.split()} for f in word_features(word)}
 
 
-def fit_toxicity_model(texts: list[bytes | None], labels: np.ndarray, steps: int = 300,
+def is_telling(toxic: Column | int, clean: Column | int, toxic_docs: int, clean_docs: int,
+               least: int = 4, ratio: float = 6.0) -> Column | bool:
+    """Whether a feature is in at least ``least`` toxic documents and ``ratio`` times as frequent there as in clean ones."""
+    return (toxic >= least) & (toxic / max(toxic_docs, 1) >= ratio * (clean + 0.5) / max(clean_docs, 1))
+
+
+def evidence(text: bytes | None, index: dict[bytes, int]) -> list[tuple[int, ...]]:
+    """The telling features of each sentence that has any: every different set once, with its number of sentences in front.
+
+    Of more than ``MAX_TRAINING_SENTENCES`` sets those with the smallest CRC-32 are taken, a random sample.
+    """
+    found = Counter(
+        tuple(sorted({index[f] for w in s.split() for f in word_features(w) if f in index})) for s in sentences(text)
+    )
+    found.pop((), None)
+    chosen = sorted(found, key=lambda hits: (zlib.crc32(repr(hits).encode()), hits))[:MAX_TRAINING_SENTENCES]
+    return [(found[hits], *hits) for hits in chosen]
+
+
+def fit_toxicity_model(names: list[bytes], bags: list[list[tuple[int, ...]]], labels: np.ndarray, steps: int = 300,
                        rate: float = 0.3, ridge: float = 1e-3) -> ToxicityModel:
     """Fits word weights to document labels through the noisy-or of sentence probabilities.
 
-    Full-batch gradient descent with per-weight step sizes on the log loss.  Weights stay at or above
-    zero: words give evidence of toxicity, never against it.
+    ``bags`` holds the :func:`evidence` of each document, by places in ``names``.  Full-batch gradient descent
+    with per-weight step sizes on the log loss.  Weights stay at or above zero: words give evidence of
+    toxicity, never against it.
     """
     toxic = labels > 0
-    bags = [sentences(t) for t in texts]
-    names = telling_features(bags, toxic)
-    if not names:
+    sizes = [len(hits) - 1 for bag in bags for hits in bag]
+    if not sizes:
         return ToxicityModel({}, 0.0)
-    index = {f: k for k, f in enumerate(names)}
-    rows, columns, owners = [], [], []
-    for d, bag in enumerate(bags):
-        for s in bag:
-            hits = {index[f] for w in s.split() for f in word_features(w) if f in index}
-            if hits:
-                rows += [len(owners)] * len(hits)
-                columns += hits
-                owners.append(d)
-    row, column, owner = np.array(rows), np.array(columns), np.array(owners)
+    row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    column = np.fromiter((k for bag in bags for hits in bag for k in hits[1:]), np.int32, len(row))
+    times = np.fromiter((hits[0] for bag in bags for hits in bag), np.float64, len(sizes))
+    owner = np.repeat(np.arange(len(bags), dtype=np.int32), [len(bag) for bag in bags])
     weights, bias = np.full(len(names), 1.0), -1.0
     squares, bias_square = np.full(len(names), 1e-8), 1e-8
     missed = 1e-3  # chance that a document is labelled toxic for another reason; keeps the loss finite
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[column], len(owner)) + bias, -30, 30)))
-        clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-9)), len(bags))) * (1 - missed)
+        clean = np.exp(np.bincount(owner, times * np.log1p(-np.minimum(p, 1 - 1e-9)), len(bags))) * (1 - missed)
         # The loss falls by p * clean / (1 - clean) per unit of a toxic document's sentence, and rises by p of a clean one's.
-        pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-9), 1.0)[owner] * p
+        pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-9), 1.0)[owner] * p * times
         slope = np.bincount(column, pull[row], len(names)) / len(bags) + ridge * weights / len(names)
         squares += slope**2
         weights = np.maximum(weights - rate * slope / np.sqrt(squares), 0)
@@ -142,20 +153,56 @@ def fit_toxicity_model(texts: list[bytes | None], labels: np.ndarray, steps: int
     return ToxicityModel({f: float(w) for f, w in zip(names, weights) if w > 1e-3}, float(bias))
 
 
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents per word feature, toxic and clean, added up within the task while they fit in memory."""
+    seen: tuple[Counter[bytes], Counter[bytes]] = (Counter(), Counter())
+
+    def counted() -> pa.RecordBatch:
+        names = sorted(seen[0].keys() | seen[1].keys())
+        columns = [pa.array(names, pa.binary()), *(pa.array([seen[k][f] for f in names], pa.int64()) for k in (1, 0))]
+        return pa.RecordBatch.from_arrays(columns, names=["feature", "toxic", "clean"])
+
+    for batch in batches:
+        for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            seen[int(label > 0)].update(text_features(text.as_py()))
+            if len(seen[0]) + len(seen[1]) > COUNTED_FEATURES:
+                yield counted()
+                seen[0].clear()
+                seen[1].clear()
+    yield counted()
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Fits on at most ``max_rows`` labelled documents outside the held-out fold (``labels.toxic``: 1 toxic, 0 clean)."""
-    sample = sorted(training_rows(docs, labels, "toxic", max_rows).collect(),
-                    key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
-    return fit_toxicity_model(
-        [None if r.text is None else bytes(r.text) for r in sample], np.array([r.label for r in sample], np.int64)
-    )
+    """Fits on at most ``max_rows`` labelled documents outside the held-out fold (``labels.toxic``: 1 toxic, 0 clean).
+
+    Executors count the words of the sample and find its telling sentences.  Spark's driver receives the telling
+    words and at most ``MAX_TRAINING_SENTENCES`` short lists of numbers per document, never texts.
+    """
+    with Scratch(docs.sparkSession, "toxicity") as scratch:
+        sample = scratch.keep(training_rows(docs, labels, "toxic", max_rows).select("doc_id", "text", "label"))
+        toxic_docs, all_docs = sample.agg(F.count_if(F.col("label") > 0), F.count("*")).first()
+        counts = sample.select("text", "label").mapInArrow(_feature_counts, "feature binary, toxic long, clean long")
+        counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        telling = counts.where(is_telling(F.col("toxic"), F.col("clean"), toxic_docs, all_docs - toxic_docs))
+        names = sorted(bytes(r.feature) for r in telling.select("feature").collect())
+        shared = docs.sparkSession.sparkContext.broadcast({f: k for k, f in enumerate(names)})
+
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bags = pa.array([evidence(t.as_py(), shared.value) for t in batch.column(1)], pa.list_(pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays([batch.column(0), bags, batch.column(2)], names=["doc_id", "bag", "label"])
+
+        rows = sorted(sample.mapInArrow(found, "doc_id long, bag array<array<int>>, label int").collect(),
+                      key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
+    return fit_toxicity_model(names, [r.bag for r in rows], np.array([r.label for r in rows], np.int64))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """``doc_id, held_out, score, predicted, offending`` of every document, from its text alone.
 
     ``offending`` lists the sentences whose own probability reaches ``threshold``, as byte offsets
-    into the UTF-8 text.  An empty or null text scores 0.
+    into the UTF-8 text.  An empty or null text scores 0.  Repeated rows and null ids each return a row; an
+    empty table returns none; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the words of the training rows
     spans = "array<struct<start:long,end:long,score:double>>"

@@ -52,6 +52,22 @@ def test_quality_rules_count_and_keep(documents):
     assert kept[20] and not kept[21] and not kept[1] and not kept[9]
 
 
+def test_repeated_passages_fail_texts_that_repeat_few_words(documents):
+    words = [f"w{i}" for i in range(300)]
+    rows = [
+        (1, " ".join(words + words[:20])),  # a passage of 20 words twice: 12.5 % of the text
+        (2, " ".join(words + words[:8] + ["x"] + words[50:58] + ["y"] + words[90:98])),  # three short refrains: 14.7 %
+        (3, " ".join(words * 5 + [f"v{i}" for i in range(9000)])),  # a fifth of a long text, in long repeats
+        (4, " ".join(words + [f"v{i}" for i in range(900)] + words[:51])),  # one long passage: 8.2 %
+        (5, " ".join(words + [f"v{i}" for i in range(900)] + words[:50])),
+    ]
+    got = {r.doc_id: r for r in quality_rules(documents(rows)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i: r.kept for i, r in got.items()} == {1: False, 2: True, 3: False, 4: False, 5: True}
+    assert (got[1].n_passage_words, got[2].n_passage_words, got[4].longest_repeat) == (40, 0, 51)
+    assert quality_rules(documents(rows).where("false")).count() == 0
+
+
 def phrases(text):
     lower = "".join(c.lower() if c.isascii() else c for c in text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
