@@ -86,6 +86,27 @@ def test_counts_equal_library(documents, tokenizer, library):
     got = token_counts(documents(ODD), tokenizer, chunk_chars=1000).collect()
     expected = [(i, len((t or "").encode()), len(library(t)), len(library(t)) > 512) for i, t in ODD]
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
+    assert token_counts(documents(ODD[:1]).where("false"), tokenizer).count() == 0
+
+
+def test_count_is_right_after_every_character(tokenizer, library):
+    machine, rng = CountingTransducer(tokenizer), random.Random(5)
+    # Made-up strings of signs at which the tokenizer's split pattern and merges turn.
+    alphabet = ["'", "s", "re", "ll", "v", "e", " ", "  ", "\n", "\t", "a", "aa", "the", "ing", "7", "00", "!", "--", "é", "　", "\x1c", "中", "😀"]
+    for _ in range(3000):
+        text = "".join(rng.choices(alphabet, k=rng.randrange(1, 14)))
+        assert machine.count(text) == len(library(text)), text
+    for text in ("they're 'really' we'll've ''s ''s 's", "a" * 70, "=" * 200, " " * 90 + "x", "x<|endoftext|>  <|endoftext|>'s"):
+        for end in range(len(text) + 1):
+            assert machine.count(text[:end]) == len(library(text[:end])), text[:end]
+
+
+def test_counts_after_states_were_forgotten(tokenizer, library, monkeypatch):
+    monkeypatch.setattr("geomarts.llm.token_counts.REMEMBERED_STATES", 20)
+    machine = CountingTransducer(tokenizer)
+    for _, text in ODD * 2:
+        assert machine.count((text or "")[:3000]) == len(library((text or "")[:3000]))
+    assert len(machine.states) <= 20
 
 
 def test_chunk_maps_compose_at_any_cut(tokenizer):
@@ -93,7 +114,7 @@ def test_chunk_maps_compose_at_any_cut(tokenizer):
     for _, text in [(i, t[:300]) for i, t in ODD if t] * 10:
         cuts = sorted(rng.sample(range(1, len(text)), min(len(text) - 1, 8))) if len(text) > 1 else []
         maps = [machine.chunk(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)])]
-        assert machine.total(reduce(machine.compose, maps)) == machine.count(text)
+        assert machine.total(maps) == machine.total([reduce(machine.compose, maps)]) == machine.count(text)
         if len(maps) > 3:  # any grouping gives the same
             left, right = reduce(machine.compose, maps[:2]), reduce(machine.compose, maps[2:])
-            assert machine.total(machine.compose(left, right)) == machine.count(text)
+            assert machine.total([machine.compose(left, right)]) == machine.count(text)
