@@ -219,7 +219,9 @@ def with_candidates(keys: DataFrame, scratch: Scratch, max_distance: int, parts:
                         )
 
     probed = keys.select("simhash").mapInArrow(probes, "simhash long, part int, value long, own long")
-    found = probed.join(owners, ["part", "value"]).where(F.col("owners") > F.col("own")).select("simhash").distinct()
+    # One fingerprint makes many probes.  Spark estimates their size by that of the fingerprints, so
+    # without the hint it would broadcast all of them for a corpus of middling size.
+    found = probed.hint("merge").join(owners, ["part", "value"]).where(F.col("owners") > F.col("own")).select("simhash").distinct()
     return keys.join(found, "simhash")
 
 

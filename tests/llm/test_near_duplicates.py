@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from geomarts.llm.simhash import allocate, near_duplicates, simhash
+from geomarts.llm.simhash import allocate, near_duplicates, simhash, with_candidates
+from geomarts.runtime import Scratch
 from odd_texts import ODD, PROSE
 
 
@@ -61,3 +62,10 @@ def test_thresholds_add_up_and_cost_least():
 def test_no_pairs_within_a_group(documents):
     docs = documents([(i, PROSE) for i in range(500)])
     assert near_duplicates(docs).agg(F.max("component_id")).first()[0] == 0
+
+
+def test_probes_are_not_broadcast(spark):
+    keys = spark.range(100).select(F.xxhash64("id").alias("simhash"), F.col("id").alias("doc_id"))
+    with Scratch(spark, "probes") as scratch:
+        plan = with_candidates(scratch.keep(keys), scratch, 2, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [part" in plan
