@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from geomarts.functions.geo import unit_cube_cell, unit_cube_reach
 from geomarts.operators import activity, channels, mobility, movements
 from geomarts.operators.normalize import distinct_flat_events, normalize_events
 
@@ -43,6 +44,17 @@ def test_encounters_need_nearness_in_space_and_time(spark):
     }
 
 
+def test_encounters_copy_few_sightings(spark):
+    """Cells of four radii: a point is copied to some three of them, and a neighbour's cell is always among them."""
+    here = spark.range(2000).select((F.rand(1) * 180 - 90).alias("lat"), (F.rand(2) * 360 - 180).alias("lon"))
+    cells = here.select(F.array(*unit_cube_cell(F.col("lat") + 0.0089, "lon", 4.0)).alias("cell"),
+                        F.array(*unit_cube_reach("lat", "lon", 4.0, 1.0)).alias("reach"))
+    held = F.forall(F.zip_with("cell", "reach", lambda c, r: F.array_contains(r, c)), lambda x: x)
+    copies = F.size(F.col("reach")[0]) * F.size(F.col("reach")[1]) * F.size(F.col("reach")[2])
+    row = cells.select(F.min(held).alias("held"), F.avg(copies).alias("copies")).first()
+    assert row.held and row.copies < 4
+
+
 def test_encounters_across_the_antimeridian(spark):
     rows = [_msg(1, T(2022, 5, 1, 12), (0.0, 179.999)), _msg(2, T(2022, 5, 1, 12), (0.0, -179.999))]
     assert movements.user_encounters(_seen(spark, rows)).count() == 1
