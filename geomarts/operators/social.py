@@ -1,31 +1,26 @@
 """Contacts between users and friend recommendations for nearby co-subscribers.
 
 The radius join is the expensive step.  Instead of forming every pair of
-subscribers of a channel and measuring each, points are placed in 3-D cubes
-whose side is the radius; only points of the same channel in the same or a
-neighbouring cube are paired, and the exact distance filter runs on those.
+subscribers of a channel and measuring each, points are placed in 3-D cubes;
+only points of the same channel whose cubes are within the radius are paired,
+and the exact distance filter runs on those.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import haversine_km, unit_cube_cell
+from geomarts.functions.geo import haversine_km, unit_cube_cell, unit_cube_reach
 from geomarts.functions.timefmt import utc_to_local
 from geomarts.operators.locate import attach_nearest_zone
 from geomarts.sources.zones import ZoneCatalog
 
 RADIUS_KM = 1.0
-# Cube side slightly above the radius, so rounding in the Cartesian
-# coordinates can never push a pair under the radius two cubes apart.
-_CELL_SLACK = 1.0 + 1e-9
-# The own cube and the 13 neighbours that come after it in lexicographic
-# order: every unordered pair of neighbouring cubes is visited exactly once.
-_FORWARD_NEIGHBOURS = [d for d in itertools.product((-1, 0, 1), repeat=3) if d >= (0, 0, 0)]
+# Side of a cube in radii.  Larger cubes copy fewer points to neighbouring cubes, smaller ones form fewer pairs.
+_CUBE_RADII = 4
 
 
 def located_subscriptions(flat: DataFrame, *more: str) -> DataFrame:
@@ -53,41 +48,35 @@ def co_subscribers(points: DataFrame) -> DataFrame:
     return per.select("channel", "subscribers", (F.col("subscribers") * (F.col("subscribers") - 1) / 2).cast("long").alias("pairs"))
 
 
-def nearby_point_pairs(points: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+def nearby_point_pairs(points: DataFrame, radius_km: float = RADIUS_KM, carried: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of points on one channel, ``user_left < user_right``, strictly closer than ``radius_km``.
 
     Columns: ``channel, user_left, user_right, zone_id`` (the zone of
-    ``user_left``'s point).  One side is replicated to its own cube and the 13
-    forward neighbours only, so each pair of cubes is joined once; the pair is
-    then ordered by user id.  Two points in the same cube meet in both
-    directions, so rows may repeat; callers take distinct rows.
+    ``user_left``'s point) and the ``carried`` columns of that point.  The left user's point is looked for in its own
+    cube, the right user's in every cube within the radius, so two points are
+    compared once.  Users with several points can meet several times; callers
+    take distinct rows.
     """
-    side = radius_km * _CELL_SLACK
-    cx, cy, cz = unit_cube_cell(F.col("lat"), F.col("lon"), side)
-    cells = points.select("channel", "user_id", "lat", "lon", "zone_id", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
-    a = cells.select(
-        "channel", F.col("user_id").alias("a_user"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
-        F.col("zone_id").alias("a_zone"), "cx", "cy", "cz",
+    side = radius_km * _CUBE_RADII
+
+    def filed(name: str, *cube: Column) -> list[Column]:
+        # One number stands for a channel's cube; should two share it, the channels are compared below.
+        return [F.xxhash64("channel", *cube).alias("cube"),
+                *[F.col(c).alias(f"{name}_{c}") for c in ("channel", "user_id", "lat", "lon")]]
+
+    a = points.select(*filed("a", *unit_cube_cell("lat", "lon", side)), "zone_id", *carried)
+    near = points.select("channel", "user_id", "lat", "lon")
+    for name, cubes in zip(("cx", "cy", "cz"), unit_cube_reach("lat", "lon", side, radius_km)):
+        near = near.withColumn(name, F.explode(cubes))
+    b = near.select(*filed("b", F.col("cx"), F.col("cy"), F.col("cz")))
+    # Spark estimates the copied points at the size of the table; the hint keeps them from being broadcast.
+    close = a.join(b.hint("merge"), "cube").where(
+        (F.col("a_user_id") < F.col("b_user_id")) & (F.col("a_channel") == F.col("b_channel"))
+        & (haversine_km("a_lat", "a_lon", "b_lat", "b_lon") < radius_km)
     )
-    offsets = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.lit(k).alias("c"))
-                        for i, j, k in _FORWARD_NEIGHBOURS])
-    b = cells.select(
-        "channel", F.col("user_id").alias("b_user"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
-        F.col("zone_id").alias("b_zone"), "cx", "cy", "cz", F.explode(offsets).alias("o"),
-    ).select(
-        "channel", "b_user", "b_lat", "b_lon", "b_zone",
-        (F.col("cx") + F.col("o.a")).alias("cx"),
-        (F.col("cy") + F.col("o.b")).alias("cy"),
-        (F.col("cz") + F.col("o.c")).alias("cz"),
-    )
-    joined = a.join(b, ["channel", "cx", "cy", "cz"]).where(F.col("a_user") != F.col("b_user"))
-    close = joined.where(haversine_km("a_lat", "a_lon", "b_lat", "b_lon") < radius_km)
-    a_first = F.col("a_user") < F.col("b_user")
     return close.select(
-        "channel",
-        F.least("a_user", "b_user").alias("user_left"),
-        F.greatest("a_user", "b_user").alias("user_right"),
-        F.when(a_first, F.col("a_zone")).otherwise(F.col("b_zone")).alias("zone_id"),
+        F.col("a_channel").alias("channel"), F.col("a_user_id").alias("user_left"),
+        F.col("b_user_id").alias("user_right"), "zone_id", *carried,
     )
 
 
@@ -152,9 +141,10 @@ def friend_recommendations(flat: DataFrame, zones: ZoneCatalog, radius_km: float
     """
     if points is None:
         points = subscription_points(flat, zones)
-    fresh = _without_contacts(nearby_subscribers(points, radius_km), flat)
-    last = last_message_time(flat).withColumnRenamed("user_id", "user_left")
-    recs = zones.with_fields(fresh.join(last, "user_left", "left"), "zone_id", timezone="timezone")
+    # There are far fewer points than pairs, so the left user's last message is looked up before pairing.
+    timed = points.join(last_message_time(flat), "user_id", "left")
+    near = nearby_point_pairs(timed, radius_km, carried=("last_ts",)).drop("channel").distinct()
+    recs = zones.with_fields(_without_contacts(near, flat), "zone_id", timezone="timezone")
     run_date: Column = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
     local = F.date_format(utc_to_local(F.col("last_ts"), "timezone"), "HH:mm:ss")
     return recs.select(

@@ -106,3 +106,9 @@ def test_shared_channels_of_pairs_without_contact(spark):
     flat = normalize_events(events_frame(spark, [event("message", when=T(2022, 5, 1), message_from=12, message_to=10)]))
     got = {tuple(r) for r in social.shared_channel_counts(flat, points, 1.0).collect()}
     assert got == {(10, 11, 2), (11, 12, 1)}
+
+
+def test_copied_points_are_not_broadcast(spark):
+    points = spark.createDataFrame([(1, 1, 0.0, 0.0, 7)], "channel long, user_id long, lat double, lon double, zone_id int")
+    plan = social.nearby_point_pairs(points)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
