@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km, unit_cube_cell, unit_cube_reach
@@ -210,16 +210,12 @@ def inactive_users(last: DataFrame, as_of: dt.date | str, quiet_days: int = 14)
 
 def recommendations_per_user(recs: DataFrame) -> DataFrame:
     """Per user in a recommendation: rows naming them (on either side) and distinct partners and zones."""
-    sides = recs.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("user_left").alias("user_id"), F.col("user_right").alias("partner"), "zone_id"),
-                F.struct(F.col("user_right").alias("user_id"), F.col("user_left").alias("partner"), "zone_id"),
-            )
-        ).alias("s")
-    ).select("s.*")
-    return sides.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("recommendations"),
-        F.count_distinct("partner").alias("partners"),
-        F.count_distinct("zone_id").alias("zones"),
+    # Counting one row of each pair counts partners without gathering every user's partners.
+    pair = Window.partitionBy("user_left", "user_right").orderBy("zone_id")
+    sides = recs.select("user_left", "user_right", "zone_id", (F.row_number().over(pair) == 1).alias("first")).select(
+        F.explode(F.array("user_left", "user_right")).alias("user_id"), "zone_id", "first"
+    )
+    per_zone = sides.groupBy("user_id", "zone_id").agg(F.count("*").alias("n"), F.count_if("first").alias("partners"))
+    return per_zone.groupBy("user_id").agg(
+        F.sum("n").alias("recommendations"), F.sum("partners").alias("partners"), F.count("zone_id").alias("zones")
     )

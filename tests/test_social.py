@@ -108,6 +108,14 @@ def test_shared_channels_of_pairs_without_contact(spark):
     assert got == {(10, 11, 2), (11, 12, 1)}
 
 
+def test_recommendations_per_user_counts_a_partner_once(spark):
+    recs = spark.createDataFrame([(1, 2, 7), (1, 2, 8), (1, 3, 7)], "user_left long, user_right long, zone_id int")
+    per_user = social.recommendations_per_user(recs)
+    assert {tuple(r) for r in per_user.collect()} == {(1, 3, 2, 2), (2, 2, 1, 2), (3, 1, 1, 1)}
+    # Distinct counts of two columns would copy every pair for each of them.
+    assert "Expand" not in per_user._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copied_points_are_not_broadcast(spark):
     points = spark.createDataFrame([(1, 1, 0.0, 0.0, 7)], "channel long, user_id long, lat double, lon double, zone_id int")
     plan = social.nearby_point_pairs(points)._jdf.queryExecution().executedPlan().toString()
