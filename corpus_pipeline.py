@@ -50,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     )
     name = ["doc_id", "text_hash"]
     once = docs.join(repeated, "doc_id", "left_semi").withColumn("text_hash", text_hash(F.col("text"))).join(
-        firsts, name, "left_semi"
+        firsts.hint("merge"), name, "left_semi"
     ).dropDuplicates(name).select(*COLUMNS)
     return docs.join(copies.unionByName(repeated), "doc_id", "left_anti").select(*COLUMNS).unionByName(once)
 

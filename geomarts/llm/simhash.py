@@ -222,7 +222,7 @@ def with_candidates(keys: DataFrame, scratch: Scratch, max_distance: int, parts:
     # One fingerprint makes many probes.  Spark estimates their size by that of the fingerprints, so
     # without the hint it would broadcast all of them for a corpus of middling size.
     found = probed.hint("merge").join(owners, ["part", "value"]).where(F.col("owners") > F.col("own")).select("simhash").distinct()
-    return keys.join(found, "simhash")
+    return keys.join(found.hint("merge"), "simhash")
 
 
 def verified_links(keys: DataFrame, max_distance: int) -> DataFrame:
@@ -274,12 +274,14 @@ def near_duplicate_rows(docs: DataFrame, shingle_words: int = 3, max_distance: i
         links = verified_links(near.withColumn("node", node), max_distance)
         components = connected_components(undirected_edges(links, "a", "b"))
         classes = materialize(
-            keys.withColumn("user_id", node).join(components, "user_id", "left").select(
+            # Sorted, as a broadcast table keyed by more than one number takes 64 MB of Spark's driver at least.
+            keys.withColumn("user_id", node).join(components.hint("merge"), "user_id", "left").select(
                 "simhash", F.coalesce("component_id", "user_id").alias("first")
             ),
             "simhash-classes",
         )
-    return prints.join(classes, "simhash").select(
+    # Sorted too: compressed on disk, the classes look small enough to broadcast when they are not.
+    return prints.join(classes.hint("merge"), "simhash").select(
         "doc_id", "text_hash", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),
         ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.simhash") == F.col("simhash"))).alias("is_first"),

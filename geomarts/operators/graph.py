@@ -7,6 +7,9 @@ decrease and stay inside the component, so at the fixed point each user holds
 its component's smallest id.  Each round is a few joins and one aggregation;
 its result is checkpointed to the shared folder so lineage stays one round
 long and a lost executor costs one round at most.
+
+The joins sort both sides.  A broadcast of even a few labels takes up to 64 MB
+in Spark's driver, and the tables of many rounds would pile up there.
 """
 
 from __future__ import annotations
@@ -36,16 +39,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ))
         moved = True
         while moved:
-            offered = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+            offered = edges.join(labels.withColumnRenamed("node", "src").hint("merge"), "src").groupBy("dst").agg(
                 F.min("label").alias("offer")
             ).withColumnRenamed("dst", "node")
-            stepped = scratch.keep(labels.join(offered, "node", "left").select(
+            stepped = scratch.keep(labels.join(offered.hint("merge"), "node", "left").select(
                 "node",
                 F.col("label").alias("old"),
                 F.least("label", F.coalesce("offer", "label")).alias("label"),
             ))
             target = stepped.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-            jumped = scratch.keep(stepped.join(target, stepped.label == target.t_node, "left").select(
+            jumped = scratch.keep(stepped.join(target.hint("merge"), stepped.label == target.t_node, "left").select(
                 "node", "old", F.least("label", F.coalesce("t_label", "label")).alias("label")
             ))
             moved = not jumped.where(F.col("label") != F.col("old")).isEmpty()

@@ -2,7 +2,10 @@
 
 import os
 
+from geomarts.llm import simhash
+from geomarts.operators import graph
 from geomarts.plans import jobs
+from geomarts.runtime import Scratch
 
 
 def _plan(df) -> str:
@@ -34,3 +37,20 @@ def test_position_filter_and_pruning_reach_the_scan(spark, data_root):
     assert "message:string" not in plan.split("ReadSchema:")[1].split("\n")[0]
     plan = _plan(jobs.locate_events_job(spark, lake))
     assert "IsNotNull(lat)" in plan and "IsNotNull(lon)" in plan
+
+
+def test_near_duplicate_groups_are_joined_without_broadcasts(spark, monkeypatch):
+    """A broadcast table per round would fill the memory of Spark's driver."""
+    plans, keep = [], Scratch.keep
+
+    def recorded(self, df):
+        plans.append(_plan(df))
+        return keep(self, df)
+
+    monkeypatch.setattr(Scratch, "keep", recorded)
+    links = graph.undirected_edges(spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a long, b long"), "a", "b")
+    assert {tuple(r) for r in graph.connected_components(links).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)}
+    docs = spark.createDataFrame([(1, "one two three"), (2, "one two three"), (3, "four")], "doc_id long, text string")
+    plans.append(_plan(simhash.near_duplicates(docs)))
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("BroadcastHashJoin" in p for p in plans)
