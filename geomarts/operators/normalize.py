@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geomarts.functions.geo import is_position
 from geomarts.functions.ids import digits_to_long
@@ -69,6 +70,24 @@ def distinct_events(raw: DataFrame) -> DataFrame:
     return row_identity(raw).dropDuplicates()
 
 
+def row_digest(raw: DataFrame) -> Column:
+    """16 bytes that are equal for exact copies only: the first half of a SHA-256 over every field.
+
+    Each value is preceded by its length, so no two different rows read the same.
+    """
+    fields = [
+        (F.col(f"{column.name}.{f.name}"), f.dataType)
+        for column in raw.schema if isinstance(column.dataType, T.StructType)
+        for f in column.dataType.fields
+    ] + [(F.col(c.name), c.dataType) for c in raw.schema if not isinstance(c.dataType, T.StructType)]
+    parts = []
+    for value, kind in fields:
+        # Adding zero turns -0.0 into the 0.0 that it equals.
+        text = (value + F.lit(0.0) if isinstance(kind, T.DoubleType) else value).cast("string")
+        parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
+
+
 def with_position(raw: DataFrame) -> DataFrame:
     """Raw rows whose latitude and longitude are both present and not NaN."""
     return raw.where(is_position("lat", "lon"))

@@ -1,6 +1,6 @@
 """Data-quality checks of the staged log: profiles and a quarantine split.
 
-Both start from one aggregation over whole raw rows, which counts exact
+Both start from one aggregation over raw rows, which counts exact
 copies map-side, so a row delivered many times is counted, not carried, into
 the shuffle.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.ids import digits_to_long
 from geomarts.functions.timefmt import parse_event_time
-from geomarts.operators.normalize import row_identity
+from geomarts.operators.normalize import row_digest
 from geomarts.schemas import EVENT_TYPES
 
 
@@ -26,30 +26,32 @@ def _bad_text(c: Column) -> Column:
     return c.isNotNull() & parse_event_time(c).isNull()
 
 
-def copy_counts(raw: DataFrame, keep_body: bool = False) -> DataFrame:
-    """Distinct raw rows with ``n``, the number of times each was delivered.
+def copy_counts(raw: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` of each distinct raw row with ``n``, the number of times it was delivered.
 
-    Unless ``keep_body``, the message body is compared by its SHA-256 digest
-    (``row_identity``), which keeps the shuffle narrow.
+    Rows are told apart by their digest (``row_digest``), so only it and ``columns`` are
+    held in memory and shuffled.  Without ``columns`` the rows are compared and returned whole.
     """
-    rows = raw if keep_body else row_identity(raw)
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    if not columns:
+        return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = raw.select(*columns, row_digest(raw).alias("_digest"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n")).drop("_digest")
 
 
 def event_quality_profile(raw: DataFrame) -> DataFrame:
     """Per staging date and event type: rows, copies, missing and bad times, missing positions, late arrivals."""
-    g = copy_counts(raw)
     ts = _event_ts()
     lag_days = F.datediff(F.col("date"), F.to_date(ts))
     no_pos = F.col("lat").isNull() | F.col("lon").isNull() | F.isnan("lat") | F.isnan("lon")
-    flags = g.select(
-        "date", "event_type", "n",
+    flags = copy_counts(
+        raw, F.col("date"), F.col("event_type"),
         ts.isNull().alias("no_time"),
         (_bad_text(F.col("event.datetime")) | _bad_text(F.col("event.message_ts"))).alias("bad_time"),
         no_pos.alias("no_position"),
         (ts.isNotNull() & (lag_days > 0)).alias("late"),
         F.when(ts.isNotNull(), F.greatest(lag_days, F.lit(0))).alias("late_days"),
     )
+
     def w(cond: Column) -> Column:
         return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("long")
 
@@ -115,7 +117,7 @@ def quarantine_split(raw: DataFrame, keep: Callable[[DataFrame], DataFrame] = la
     from the count (``expand_copies``), never gathered.  ``keep`` may write the
     grouped rows, which both results read, so the log is scanned once.
     """
-    g = keep(copy_counts(raw, keep_body=True).withColumn("reason", failure_reason()))
+    g = keep(copy_counts(raw).withColumn("reason", failure_reason()))
     data_cols = raw.columns
     passing = g.where(F.col("reason").isNull()).select(*data_cols)
     first_fail = g.where(F.col("reason").isNotNull()).select(*data_cols, "reason")
@@ -124,7 +126,7 @@ def quarantine_split(raw: DataFrame, keep: Callable[[DataFrame], DataFrame] = la
 
 def quarantine_report(raw: DataFrame) -> DataFrame:
     """Failing rows per staging date, event type and reason, computed from copy counts without expanding them."""
-    g = copy_counts(raw).withColumn("reason", failure_reason())
+    g = copy_counts(raw, F.col("date"), F.col("event_type"), failure_reason().alias("reason"))
     firsts = g.where(F.col("reason").isNotNull()).select("date", "event_type", "reason", F.lit(1).cast("long").alias("k"))
     copies = g.where(F.col("n") > 1).select("date", "event_type", F.lit("copy").alias("reason"), (F.col("n") - 1).alias("k"))
     return firsts.unionByName(copies).groupBy("date", "event_type", "reason").agg(F.sum("k").cast("long").alias("rows"))

@@ -1,9 +1,13 @@
 """Physical plans: no Python evaluation, no cartesian products, filters and pruning in the scan."""
 
+import datetime as dt
 import os
 
+from helpers import event, events_frame
+
 from geomarts.llm import simhash
 from geomarts.operators import graph
+from geomarts.operators.quality import event_quality_profile
 from geomarts.plans import jobs
 from geomarts.runtime import Scratch
 
@@ -39,6 +43,31 @@ def test_position_filter_and_pruning_reach_the_scan(spark, data_root):
     assert "IsNotNull(lat)" in plan and "IsNotNull(lon)" in plan
 
 
+def test_copies_are_found_without_shuffling_payloads(spark):
+    """Whole payloads as grouping keys fill the memory of a task and the shuffle."""
+    raw = events_frame(spark, [event("message", dt.datetime(2022, 5, 1, 12), message_from=1)])
+    plan = _plan(event_quality_profile(raw))
+    keys = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert keys and not any("event#" in line for line in keys)
+
+
+def test_rows_that_differ_in_any_field_are_no_copies(spark):
+    day = dt.datetime(2022, 5, 1, 12)
+    rows = [
+        event("message", day, (0.0, 1.0), message_from=1, message=None),
+        event("message", day, (-0.0, 1.0), message_from=1, message=None),  # equal to the first
+        event("message", day, (0.0, 1.0), message_from=1, message=""),
+        event("message", day, (0.0, 1.0), message_from=1, message="-"),
+        event("message", day, (0.0, 1.0), message_from=1, message_to=1, message=None),
+        event("message", day, (0.0, 1.0), message_from=1, message=None, user="1"),
+        event("message", day, (0.0, 1.0), message_from=1, message=None, user="01"),
+        event("message", day, (float("nan"), 1.0), message_from=1, message=None),
+        event("message", day, (float("nan"), 1.0), message_from=1, message=None),
+    ]
+    profile = event_quality_profile(events_frame(spark, rows)).first()
+    assert (profile.rows, profile.copies, profile.no_position) == (9, 2, 2)
+
+
 def test_near_duplicate_groups_are_joined_without_broadcasts(spark, monkeypatch):
     """A broadcast table per round would fill the memory of Spark's driver."""
     plans, keep = [], Scratch.keep
