@@ -176,12 +176,12 @@ class ZoneCells:
                 {axis: F.col(axis) * 2 + F.shiftright("part", n).bitwiseAND(1) for n, axis in enumerate("ijk")}
             ).where(_on_surface(level + 1))
             level += 1
-        self.cells = done.join(zones, "zone_id").groupBy(F.col("cube").alias("_cube")).agg(
+        # Every search would run this plan again.  Spark also knows the size of a written table, so it sends
+        # a small one to the events instead of shuffling them by cube, where a large city fills one task.
+        self.cells = materialize(done.join(zones, "zone_id").groupBy(F.col("cube").alias("_cube")).agg(
             F.collect_list(F.struct(*ZoneCatalog.COLUMNS)).alias("_candidates")
-        )
+        ), "zone-cells")
         if len(levels) > 1:
-            # The plan of several levels is long; every search would run it again.
-            self.cells = materialize(self.cells, "zone-cells")
             levels = sorted(r[0] for r in self.cells.select(F.col("_cube") % 32).distinct().collect())
         self.levels = levels
 

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from geomarts.functions.geo import is_position
 from geomarts.operators import social, zones
 from geomarts.operators.locate import attach_nearest_zone
-from geomarts.operators.normalize import normalize_events, row_identity
-from geomarts.runtime import tune_session
+from geomarts.operators.normalize import normalize_events, row_digest
+from geomarts.runtime import Scratch, tune_session
 from geomarts.schemas import RAW_EVENTS
 from geomarts.sources.zones import ZoneCatalog
 from geomarts.streaming import tables
@@ -38,6 +38,12 @@ ZONE_COUNT_COLUMNS = [
     "month", "week", "zone_id", "week_message", "week_reaction", "week_subscription",
     "month_message", "month_reaction", "month_subscription",
 ]
+# Keeps state on the executors' disks instead of their heaps, with one bounded cache for all stores of an executor.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def staged_stream(spark: SparkSession, staging_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,25 +56,31 @@ def staged_stream(spark: SparkSession, staging_path: str, max_files_per_trigger:
 
 
 def _run(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool, name: str,
-         state_partitions: int | None = None) -> StreamingQuery:
-    """Starts the query; ``state_partitions`` sets the partitions of its state store.
+         state_partitions: int | None = None, settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Starts the query; ``state_partitions`` sets the partitions of its state store, ``settings`` more of Spark's.
 
     Spark fixes the number of state partitions when a query first starts and
-    keeps it in the checkpoint, so the session setting is changed only while
+    keeps it in the checkpoint, so session settings are changed only while
     the query starts and restored afterwards.
     """
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).queryName(name).foreachBatch(sink)
     if available_now:
         w = w.trigger(availableNow=True)
     spark = df.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    changed = dict(settings or {})
     if state_partitions:
-        spark.conf.set(key, str(state_partitions))
+        changed["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key, None) for key in changed}
     try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
         q = w.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     if available_now:
         q.awaitTermination()
     return q
@@ -137,15 +149,15 @@ def zone_event_counts_stream(spark: SparkSession, staging_path: str, table_path:
     """Keeps the weekly and monthly event counts per zone current as staged rows arrive.
 
     Exact copies are dropped across batches by streaming ``dropDuplicates``
-    on the row identity (the message body by its SHA-256).  Counts per
+    on a digest of the row, the only thing their state keeps.  Counts per
     (zone, month, week) are a stateful aggregation; each batch's changed
     buckets replace their previous values, and the week and month sums are
     recomputed over the small bucket table.  Without a watermark the copy
-    state keeps every row identity; use the RocksDB state store at scale.
+    state grows with the log, so it is kept on disk (RocksDB).
     """
     raw = staged_stream(spark, staging_path, max_files_per_trigger).where(is_position("lat", "lon"))
-    unique = row_identity(raw).dropDuplicates()
-    located = attach_nearest_zone(normalize_events(unique), zone_catalog)
+    rows = raw.select(row_digest(raw).alias("digest"), "event_type", "date", "lat", "lon")
+    located = attach_nearest_zone(rows.dropDuplicates(["digest"]), zone_catalog)
     buckets = zones.bucket_counts(located)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -153,12 +165,14 @@ def zone_event_counts_stream(spark: SparkSession, staging_path: str, table_path:
         base = (spark.read.parquet(tables.version_path(table_path, prev)).select(*BUCKET_COUNT_SCHEMA.fieldNames())
                 if prev is not None else spark.createDataFrame([], BUCKET_COUNT_SCHEMA))
         keys = ["zone_id", "month", "week"]
-        changed = batch.select(*BUCKET_COUNT_SCHEMA.fieldNames())
-        current = base.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        counts = zones.zone_event_counts_from_buckets(current)
-        tables.write_version(counts.join(current, keys), table_path, batch_id)
-
-    return _run(buckets, "update", checkpoint, merge, available_now, "zone_event_counts", state_partitions)
+        with Scratch(spark, "zone-counts") as scratch:
+            # Read several times below, while a batch's state may be read only once.
+            changed = scratch.keep(batch.select(*BUCKET_COUNT_SCHEMA.fieldNames()))
+            current = base.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+            counts = zones.zone_event_counts_from_buckets(current)
+            tables.write_version(counts.join(current, keys), table_path, batch_id)
+
+    return _run(buckets, "update", checkpoint, merge, available_now, "zone_event_counts", state_partitions, DISK_STATE)
 
 
 def read_zone_event_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -61,3 +61,25 @@ def test_zone_event_counts_stream_counts_copies_once(spark, tmp_path):
     table = _run_in_two_steps(spark, tmp_path, lambda s, t, c: jobs.zone_event_counts_stream(spark, s, t, c, catalog))
     expected = zone_ops.zone_event_counts(locate_events(events_frame(spark, ROWS), catalog))
     assert rows_of(jobs.read_zone_event_counts(spark, table)) == rows_of(expected)
+
+
+def test_zone_search_does_not_shuffle_events(spark):
+    catalog = zone_catalog(spark)
+    rows = spark.range(10).selectExpr("id", "-33.0 + id as lat", "151.0 as lon")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream, which cannot change its plan
+    try:
+        plan = catalog.with_nearest(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
+def test_zone_counts_keep_their_state_on_disk(spark, tmp_path):
+    before = {key: spark.conf.get(key, None) for key in jobs.DISK_STATE}
+    catalog = zone_catalog(spark)
+    _stage(spark, str(tmp_path / "staging"), ROWS)
+    jobs.zone_event_counts_stream(spark, *[str(tmp_path / name) for name in ("staging", "table", "ckpt")], catalog)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert {key: spark.conf.get(key, None) for key in jobs.DISK_STATE} == before
