@@ -100,6 +100,15 @@ def distinct_flat_events(raw: DataFrame, located_only: bool = False,
     return normalize_events(distinct_events(src), extra)
 
 
+def distinct_flat_columns(raw: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the flat events with exact copies once; rows that differ elsewhere only stay apart.
+
+    Only ``columns`` and a digest of the whole row are shuffled.
+    """
+    rows = normalize_events(raw, {"_digest": row_digest(raw)}).select(*columns, "_digest")
+    return rows.dropDuplicates().drop("_digest")
+
+
 def actor(flat: DataFrame | None = None) -> Column:
     """The user behind a row: sender of a message, reactor of a reaction, subscriber of a subscription."""
     return (

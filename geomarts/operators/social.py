@@ -119,6 +119,16 @@ def last_message_time(flat: DataFrame, ts_col: str = "event_ts") -> DataFrame:
     return m.groupBy(F.col("message_from").alias("user_id")).agg(F.max(ts_col).alias("last_ts"))
 
 
+def _distinct_by_pair(pairs: DataFrame) -> DataFrame:
+    """Distinct rows that start with ``user_left, user_right``, dealt and sorted by these two.
+
+    Later steps on pairs need neither shuffle nor sort them again, and no task holds a hash table of its pairs.
+    """
+    same = Window.partitionBy(*pairs.columns).orderBy("user_left")
+    dealt = pairs.repartition("user_left", "user_right")
+    return dealt.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
+
+
 def _without_contacts(pairs: DataFrame, flat: DataFrame) -> DataFrame:
     """Rows of ``pairs`` whose two users never exchanged a message."""
     contacts = undirected_contacts(flat)
@@ -143,7 +153,7 @@ def friend_recommendations(flat: DataFrame, zones: ZoneCatalog, radius_km: float
         points = subscription_points(flat, zones)
     # There are far fewer points than pairs, so the left user's last message is looked up before pairing.
     timed = points.join(last_message_time(flat), "user_id", "left")
-    near = nearby_point_pairs(timed, radius_km, carried=("last_ts",)).drop("channel").distinct()
+    near = _distinct_by_pair(nearby_point_pairs(timed, radius_km, carried=("last_ts",)).drop("channel"))
     recs = zones.with_fields(_without_contacts(near, flat), "zone_id", timezone="timezone")
     run_date: Column = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
     local = F.date_format(utc_to_local(F.col("last_ts"), "timezone"), "HH:mm:ss")
@@ -167,7 +177,7 @@ def shared_channel_counts(flat: DataFrame, points: DataFrame, radius_km: float =
     A recommended pair is a nearby pair without contact, so one radius join
     gives both the pairs and their channels.
     """
-    shared = nearby_point_pairs(points, radius_km).select("user_left", "user_right", "channel").distinct()
+    shared = _distinct_by_pair(nearby_point_pairs(points, radius_km).select("user_left", "user_right", "channel"))
     counts = shared.groupBy("user_left", "user_right").agg(F.count(F.lit(1)).alias("channels"))
     return _without_contacts(counts, flat)
 

@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import mobility, quality, social, zones
-from geomarts.operators.normalize import distinct_flat_events
+from geomarts.operators.normalize import distinct_flat_columns
 from geomarts.plans.lake import Lake
 from geomarts.runtime import Scratch, materialize
 from geomarts.sources.layout import write_partitioned
 from geomarts.sources.zones import ZoneCatalog
 
+# Columns of the flat event that the marts read.
+MART_COLUMNS = ("event_type", "date", "event_ts", "message_from", "message_to", "subscriber", "channel", "lat", "lon")
+
 
 def write_mart(df: DataFrame, path: str) -> None:
     """Replaces the content of an unpartitioned Parquet mart folder."""
@@ -68,7 +71,7 @@ def refresh_marts(spark: SparkSession, events_path: str, zones_path: str, out_di
     lake = Lake(spark, events_path=events_path, zones_path=zones_path)
     catalog = lake.zones
     with Scratch(spark, "refresh") as scratch:
-        shared = scratch.keep(located_log(distinct_flat_events(lake.raw()), catalog))
+        shared = scratch.keep(located_log(distinct_flat_columns(lake.raw(), *MART_COLUMNS), catalog))
         built = build_marts(shared, catalog, as_of=as_of, keep=scratch.keep)
         paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in built}
         # The marts are independent: submitting the three writes together lets

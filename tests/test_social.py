@@ -120,3 +120,19 @@ def test_copied_points_are_not_broadcast(spark):
     points = spark.createDataFrame([(1, 1, 0.0, 0.0, 7)], "channel long, user_id long, lat double, lon double, zone_id int")
     plan = social.nearby_point_pairs(points)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_pairs_are_shuffled_once(spark):
+    """Pairs outnumber all other rows, so taking distinct ones and leaving out contacts must share a shuffle."""
+    rows = [event("subscription", T(2022, 5, 1), IN_SYDNEY, user=str(k), channel=1) for k in (1, 2)]
+    flat, zones = normalize_events(events_frame(spark, rows)), zone_catalog(spark)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        recs = social.friend_recommendations(flat, zones, as_of="2022-06-01")
+        plan = recs._jdf.queryExecution().executedPlan().toString()
+        assert recs.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(user_left" in line]
+    assert len(shuffles) == 1
