@@ -1,16 +1,18 @@
 """Data-quality checks of the staged log: profiles and a quarantine split.
 
-Both start from one aggregation over raw rows, which counts exact
-copies map-side, so a row delivered many times is counted, not carried, into
-the shuffle.
+Both start by counting exact copies before the shuffle, so a row delivered many
+times is counted, not carried, into it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geomarts.functions.ids import digits_to_long
 from geomarts.functions.timefmt import parse_event_time
@@ -26,14 +28,36 @@ def _bad_text(c: Column) -> Column:
     return c.isNotNull() & parse_event_time(c).isNull()
 
 
+def _whole_copy_counts(raw: DataFrame) -> DataFrame:
+    """All columns of each distinct raw row with ``n``, the number of times it was delivered.
+
+    A hash table of all rows of a large file would fill a task's memory.  Copies are counted batch by batch
+    instead, so a row delivered very often stays cheap, and then among rows sorted by digest.
+    """
+    rows = raw.withColumn("_digest", row_digest(raw))
+    counted = T.StructType([*rows.schema.fields, T.StructField("n", T.LongType())])
+
+    def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch.column("_digest").dictionary_encode().indices.to_numpy()
+            _, first, n = np.unique(digests, return_index=True, return_counts=True)
+            yield batch.take(pa.array(first)).append_column("n", pa.array(n, pa.int64()))
+
+    same = Window.partitionBy("_digest").orderBy("_digest")
+    everywhere = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.mapInArrow(count_in_batches, counted).withColumns({
+        "n": F.sum("n").over(everywhere), "_copy": F.row_number().over(same)
+    }).where("_copy = 1").drop("_digest", "_copy")
+
+
 def copy_counts(raw: DataFrame, *columns: Column) -> DataFrame:
     """``columns`` of each distinct raw row with ``n``, the number of times it was delivered.
 
     Rows are told apart by their digest (``row_digest``), so only it and ``columns`` are
-    held in memory and shuffled.  Without ``columns`` the rows are compared and returned whole.
+    held in memory and shuffled.  Without ``columns`` the rows are returned whole.
     """
     if not columns:
-        return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+        return _whole_copy_counts(raw)
     rows = raw.select(*columns, row_digest(raw).alias("_digest"))
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n")).drop("_digest")
 

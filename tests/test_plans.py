@@ -7,7 +7,7 @@ from helpers import event, events_frame
 
 from geomarts.llm import simhash
 from geomarts.operators import graph
-from geomarts.operators.quality import event_quality_profile
+from geomarts.operators.quality import copy_counts, event_quality_profile
 from geomarts.plans import jobs
 from geomarts.runtime import Scratch
 
@@ -68,6 +68,22 @@ def test_rows_that_differ_in_any_field_are_no_copies(spark):
     assert (profile.rows, profile.copies, profile.no_position) == (9, 2, 2)
 
 
+def test_whole_rows_are_counted_without_a_table_of_them(spark):
+    """A hash table of whole rows grows with the file that a task reads."""
+    noon = dt.datetime(2022, 5, 1, 12)
+    often, twice, once = (event("message", noon, message_from=k, message="x" * k) for k in (1, 2, 3))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        raw = events_frame(spark, [often] * 9 + [twice, once, twice] + [often] * 8)
+        counts = copy_counts(raw)
+        assert {(r.event.message_from, r.event.message, r.n) for r in counts.collect()} == {
+            (1, "x", 17), (2, "xx", 2), (3, "xxx", 1)}
+        assert counts.columns == [*raw.columns, "n"] and "HashAggregate" not in _plan(counts)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_near_duplicate_groups_are_joined_without_broadcasts(spark, monkeypatch):
     """A broadcast table per round would fill the memory of Spark's driver."""
     plans, keep = [], Scratch.keep
